@@ -28,6 +28,8 @@ FILE_SPELLINGS = {
 }
 # The headers under which the accident number has been published.
 ID_HEADERS = ("Num_Acc", "Accident_Id")
+# Published headers that are type names in SQL, and the names that the jobs after Bronze know them by.
+RESERVED_HEADERS = {"int": "inter", "long": "lon"}
 
 PROVENANCE = ("line_no", "source_file", "ingested_at", "millesime")
 PROFILE_SCHEMA = (
@@ -101,7 +103,7 @@ def read_bronze(spark: SparkSession, lake_root: str, years: Iterable[int]) -> di
     """The four stored tables with their years united by column name."""
     years = list(years)
     frames = map_concurrently(spark, lambda table: union_all(read_layouts(spark, lake_root, table, years)), TABLES)
-    return dict(zip(TABLES, frames, strict=True))
+    return {table: frame.withColumnsRenamed(RESERVED_HEADERS) for table, frame in zip(TABLES, frames, strict=True)}
 
 
 def profile(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from crashlake.concurrency import map_concurrently, run_concurrently
 from crashlake.functions.text import strip, to_decimal, to_integer
 from crashlake.operators.dedup import first_per_key
 from crashlake.operators.joins import union_all
-from crashlake.plans.lake.bronze import read_layouts
+from crashlake.plans.lake.bronze import RESERVED_HEADERS, read_layouts
 from crashlake.plans.lake.layout import ACCIDENT, TABLES, Tables, layer_table, require_known_table, require_years
 from crashlake.sources.literal import literal_frame
 from crashlake.sources.partitioned import PartitionedTable
@@ -43,9 +43,6 @@ IDENTIFYING = {
     "usagers": ("an_nais",),
 }
 
-# Published headers that are type names in SQL, and the names they have here.
-RESERVED_HEADERS = {"int": "inter", "long": "lon"}
-
 NOT_GIVEN = -1
 # Error values of the publisher's spreadsheet that turn up as a number of lanes.
 SPREADSHEET_ERRORS = ("#ERREUR", "#VALEURMULTI")

@@ -74,7 +74,10 @@ class Forest:
 
     def estimator(self, training: TrainingSet) -> Estimator:
         shape = _tree_parameters(training, self.max_depth, self.min_leaf, MAX_LEAVES_IN_FOREST)
-        return RandomForestClassifier(numTrees=self.trees, featureSubsetStrategy=self.features_per_split, **shape)
+        # With each row's node cached, the growing trees need not be sent to the tasks again for every level.
+        return RandomForestClassifier(
+            numTrees=self.trees, featureSubsetStrategy=self.features_per_split, cacheNodeIds=True, **shape
+        )
 
 
 @dataclass(frozen=True)

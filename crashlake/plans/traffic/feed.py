@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.concurrency import run_concurrently
@@ -57,23 +57,26 @@ def _measurement_texts(payload: str) -> Column:
     return measurement_texts(payload)
 
 
-def measurements(snapshots: DataFrame, unreadable: Observation | None = None) -> DataFrame:
-    """One row per measurement of each readable snapshot. ``unreadable`` receives the count of other ``documents``."""
+def _elements(snapshots: DataFrame) -> DataFrame:
+    """One row per measurement, and one with a null ``seq`` for each snapshot that has none or is ``unreadable``."""
     documents = snapshots.select("snapshot_id", _measurement_texts("payload").alias("texts"))
-    if unreadable is not None:
-        documents = documents.observe(unreadable, F.count_if(F.isnull("texts")).alias("documents"))
-    # A plain posexplode would add a filter on the array's size, and with it a second run of the parser.
-    rows = documents.select("snapshot_id", F.posexplode_outer("texts").alias("index", "text")).where("index >= 0")
-    return rows.select(
+    flagged = documents.withColumn("unreadable", F.isnull("texts"))
+    return flagged.select("*", F.posexplode_outer("texts").alias("index", "text")).select(
         "snapshot_id",
         (F.col("index") + 1).alias("seq"),
         F.col("text.site").alias("site_id"),
         parse_iso_utc("text.time").alias("measured_at"),
         to_decimal("text.flow").alias("flow_veh_per_h"),
         to_decimal("text.speed").alias("avg_speed_kmh"),
+        "unreadable",
     )
 
 
+def measurements(snapshots: DataFrame) -> DataFrame:
+    """One row per measurement of each readable snapshot, numbered by ``seq`` in document order."""
+    return _elements(snapshots).where(F.isnotnull("seq")).drop("unreadable")
+
+
 def has_plausible_speed() -> Column:
     """False or null where the site measured no speed."""
     return F.col("avg_speed_kmh") < NO_MEASUREMENT_FROM_KMH
@@ -108,20 +111,25 @@ def site_coverage(snapshots: DataFrame, site_lines: DataFrame) -> Coverage:
 
     Measurements are counted per site before the site list is joined, so a chatty site is one row in the join.
     """
-    unreadable = Observation()
-    counts = F.count("*").alias("n"), F.count("flow_veh_per_h").alias("flows"), F.count("avg_speed_kmh").alias("speeds")
+    counts = _elements(snapshots).groupBy("site_id").agg(
+        F.count("seq").alias("n"),
+        F.count("flow_veh_per_h").alias("flows"),
+        F.count("avg_speed_kmh").alias("speeds"),
+        F.count_if("unreadable").alias("unreadable"),
+    )
     per_site, bad_lines = run_concurrently(
         snapshots.sparkSession,
-        lambda: materialize(measurements(snapshots, unreadable).groupBy("site_id").agg(*counts), "site-counts"),
+        lambda: materialize(counts, "site-counts"),
         data_lines(site_lines).where("NOT usable").count,
     )
-    bad_documents = unreadable.get["documents"]
+    bad_documents = per_site.agg(F.sum("unreadable")).first()[0] or 0
     if bad_documents or bad_lines:
         logger.warning("skipped %d unreadable snapshots and %d unreadable site lines", bad_documents, bad_lines)
 
     total, located = F.sum("n"), sum_if(F.isnotnull("x_l93") & F.isnotnull("y_l93"), F.col("n"))
     by_operator = (
-        per_site.join(site_reference(site_lines), "site_id", "left")
+        per_site.where("n > 0")
+        .join(site_reference(site_lines), "site_id", "left")
         .groupBy(F.coalesce("gestionnaire", F.lit(UNKNOWN_OPERATOR)).alias("gestionnaire"))
         .agg(
             total.alias("measurements"),
