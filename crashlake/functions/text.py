@@ -8,10 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space. Spark's own trim knows only the blank, and the files also use tabs and no-break spaces.
-WHITE_SPACE = r"[ \t-\r\x{85}\p{Z}]"
+SPACES = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?"
+# Nearly all cells have these forms. They need no trimming and no check for infinity, which halves their cost.
+_USUAL_INTEGER = r" ?-?[0-9]+"
+_USUAL_DECIMAL = r" ?-?[0-9]{1,18}+[.,]?[0-9]{0,18}"
 
 
 def as_column(value: Column | str) -> Column:
@@ -24,30 +31,46 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_exactly(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text matches the pattern. Unlike ``$`` this does not overlook a final line break."""
+    return as_column(text).rlike(rf"^(?:{pattern})\z")
+
+
+def if_exactly(text: Column | str, pattern: str) -> Column:
+    """The text if all of it matches the pattern, else null."""
+    return F.when(is_exactly(text, pattern), as_column(text))
+
+
 def extract(text: Column | str, pattern: str) -> Column:
     """The first group of ``pattern`` if the whole text matches it, else null."""
     return null_if_empty(F.regexp_extract(text, rf"^(?:{pattern})\z", 1))
 
 
-def extract_padded(text: Column | str, pattern: str) -> Column:
-    """Like ``extract``, but white space around the text is allowed."""
-    return extract(text, f"{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+")
+def padded(pattern: str) -> str:
+    """The pattern with white space allowed around it."""
+    return f"{SPACE_PATTERN}*+(?:{pattern}){SPACE_PATTERN}*+"
 
 
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.regexp_replace(text, rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(SPACES))
 
 
 def to_integer(text: Column | str, data_type: str = "int") -> Column:
     """An optional sign and ASCII digits that fit ``data_type``. ``' -1'`` is -1, ``'1.5'`` is null."""
-    return extract_padded(text, f"({_INTEGER})").try_cast(data_type)
+    text = as_column(text)
+    digits = F.when(is_exactly(text, _USUAL_INTEGER), text).when(is_exactly(text, padded(_INTEGER)), strip(text))
+    return digits.try_cast(data_type)
 
 
 def to_decimal(text: Column | str) -> Column:
     """A finite number with a decimal point or comma. Unlike a plain cast it refuses ``'7d'`` and ``'NaN'``."""
-    digits = F.replace(extract_padded(text, f"({_DECIMAL})"), F.lit(","), F.lit("."))
-    return finite(digits.try_cast("double"))
+
+    def number(digits: Column | str) -> Column:
+        return F.replace(digits, F.lit(","), F.lit(".")).try_cast("double")
+
+    usual = F.when(is_exactly(text, _USUAL_DECIMAL), number(text))
+    return usual.when(is_exactly(text, padded(_DECIMAL)), finite(number(strip(text))))
 
 
 def finite(number: Column | str) -> Column:

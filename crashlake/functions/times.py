@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlake.functions.text import as_column, extract
+from crashlake.functions.text import as_column, if_exactly
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -44,17 +44,17 @@ def calendar_hour(year: Column, month: Column, day: Column, hour: Column | int =
 
 def parse_local_time(text: Column | str) -> Column:
     """Exactly a real ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return extract(text, f"({_DATE} {_CLOCK})").try_cast("timestamp_ntz")
+    return if_exactly(text, f"{_DATE} {_CLOCK}").try_cast("timestamp_ntz")
 
 
 def parse_iso_wall_clock(text: Column | str) -> Column:
     """An ISO 8601 time as written, to the second. An offset is allowed and ignored."""
-    return extract(text, f"({_DATE}T{_CLOCK}){_FRACTION}{_OFFSET}?").try_cast("timestamp_ntz")
+    return F.substring(if_exactly(text, f"{_DATE}T{_CLOCK}{_FRACTION}{_OFFSET}?"), 1, 19).try_cast("timestamp_ntz")
 
 
 def parse_iso_utc(text: Column | str) -> Column:
     """An ISO 8601 time that has ``Z`` or an offset, converted to UTC. Without either it is null."""
-    instant = extract(text, f"({_DATE}T{_CLOCK}{_FRACTION}{_OFFSET})").try_cast("timestamp")
+    instant = if_exactly(text, f"{_DATE}T{_CLOCK}{_FRACTION}{_OFFSET}").try_cast("timestamp")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
 
 

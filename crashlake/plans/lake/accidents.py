@@ -99,10 +99,11 @@ def persons_per_accident(usagers: DataFrame) -> DataFrame:
 
 def accident_frame(silver: Tables) -> DataFrame:
     """Every accident that has a label and a usable line, with no null anywhere."""
-    usable = silver["caracteristiques"].where(_line_defect().isNull())
+    # Sorting defective lines last, instead of filtering them first, spares parsing their dates a second time.
+    lines = silver["caracteristiques"].withColumn("defective", _line_defect().isNotNull())
+    usable = first_per_key(lines, ACCIDENT, ["defective", "line_no"]).where("NOT defective")
     labelled = persons_per_accident(silver["usagers"]).where(F.col("is_grave").isNotNull())
-    accidents = first_per_key(usable, ACCIDENT, ["line_no"]).join(labelled, ACCIDENT)
-    return _with_road_and_vehicles(accidents, silver).select(*_gold_columns())
+    return _with_road_and_vehicles(usable.join(labelled, ACCIDENT), silver).select(*_gold_columns())
 
 
 def rejected_lines(caracteristiques: DataFrame, usagers: DataFrame) -> DataFrame:

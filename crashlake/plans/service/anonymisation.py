@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.functions.text import extract
+from crashlake.functions.text import if_exactly
 from crashlake.functions.times import month_label, time_literal
 from crashlake.plans.service.requests import BOOLEAN_FIELDS, INTEGER_FIELDS, parse_requests
 from crashlake.sources.partitioned import PartitionedTable
@@ -53,5 +53,5 @@ class RequestArchive:
 
 def _residue() -> Column:
     """The valid codes and flags as JSON, for statistics. No time and no free text is kept."""
-    department = extract("departement", "([0-9]{1,3}|2[AB])").alias("departement")
+    department = if_exactly("departement", "[0-9]{1,3}|2[AB]").alias("departement")
     return F.nullif(F.to_json(F.struct(department, *INTEGER_FIELDS, *BOOLEAN_FIELDS)), F.lit("{}"))

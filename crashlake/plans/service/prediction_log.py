@@ -40,12 +40,9 @@ def parse_predictions(lines: DataFrame) -> DataFrame:
     """
     declared = {"event": "string", "timestamp": "string"} | dict.fromkeys(PREDICTION_FIELDS, "variant")
     entries = lines.select("line_no", "raw_line", computed_once({"entry": parse_object("raw_line", declared)}))
-    events = entries.where(F.col("entry.event") == "prediction").select(
-        "line_no",
-        F.unhex(F.sha2("raw_line", 256)).alias("line_digest"),
-        parse_iso_utc("entry.timestamp").alias("logged_at"),
-        *(read(F.col(f"entry.{name}")).alias(name) for name, read in PREDICTION_FIELDS.items()),
-    )
+    typed = {name: read(F.col(f"entry.{name}")) for name, read in PREDICTION_FIELDS.items()}
+    typed |= {"logged_at": parse_iso_utc("entry.timestamp"), "line_digest": F.unhex(F.sha2("raw_line", 256))}
+    events = entries.where(F.col("entry.event") == "prediction").select("line_no", computed_once(typed))
     distinct = events.where(F.isnotnull("logged_at")).groupBy("line_digest", "logged_at", *PREDICTION_FIELDS)
     return distinct.agg(F.min("line_no").alias("line_no")).select(*COLUMNS, "line_digest")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.functions.text import WHITE_SPACE, decode, extract_padded, to_decimal, to_integer, zero_pad
+from crashlake.functions.text import SPACE_PATTERN, decode, extract, padded, to_decimal, to_integer, zero_pad
 from crashlake.operators.joins import interval_join, lookup
 from crashlake.plans.lake.layout import ACCIDENT
 from crashlake.plans.traffic.located import first_lines
@@ -14,7 +14,7 @@ from crashlake.plans.traffic.located import first_lines
 ROUTE_LETTERS = {1: "A", 2: "N"}
 
 # The road field is free text. Only a bare number, such as "7", "A 63" or "N104bi", is trusted.
-ROAD_NUMBER = rf"[AN]?{WHITE_SPACE}*+([0-9]{{1,4}})[A-Za-z]{{0,2}}"
+ROAD_NUMBER = rf"[AN]?{SPACE_PATTERN}*+([0-9]{{1,4}})[A-Za-z]{{0,2}}"
 
 
 def route_codes(lieux: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def route_codes(lieux: DataFrame) -> DataFrame:
         "line_no",
         *ACCIDENT,
         to_integer("catr").alias("catr"),
-        extract_padded("voie", ROAD_NUMBER).alias("voie_num"),
+        extract("voie", padded(ROAD_NUMBER)).alias("voie_num"),
         to_integer("pr").alias("pr"),
     )
     route = F.concat(decode("catr", ROUTE_LETTERS), F.lpad("voie_num", 4, "0"))
