@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.concurrency import map_concurrently
+from crashlake.concurrency import map_concurrently, run_concurrently
 from crashlake.functions.times import time_literal
 from crashlake.operators.joins import union_all
 from crashlake.operators.reshape import one_row_each
 from crashlake.plans.lake.layout import TABLES, layer_table, require_known_table, require_years
 from crashlake.sources import files
-from crashlake.sources.delimited import files_with_multiline_cells, read_delimited
+from crashlake.sources.delimited import file_shapes, read_delimited
 from crashlake.sources.literal import empty_frame
 
 # The spellings that the publisher has used in "<spelling>-<year>.csv", in order of preference.
@@ -64,27 +65,26 @@ def ingest_files(spark: SparkSession, source_dir: str, lake_root: str, wanted: I
     All files are found and their headers checked before anything is written.
     """
     ingested_at = time_literal(datetime.now(UTC))
-    sources = [(table, year, find_source(spark, source_dir, table, year)) for table, year in sorted(set(wanted))]
-    multiline = files_with_multiline_cells(spark, [f"{source_dir}/{name}" for _, _, name in sources])
+    names = {(table, year): find_source(spark, source_dir, table, year) for table, year in sorted(set(wanted))}
+    shapes = dict(zip(names, file_shapes(spark, [f"{source_dir}/{name}" for name in names.values()]), strict=True))
 
-    def read(source: tuple[str, int, str]) -> DataFrame:
-        _, year, name = source
-        lines = read_delimited(spark, f"{source_dir}/{name}", name in multiline)
+    def read(file: tuple[str, int]) -> DataFrame:
+        lines = read_delimited(spark, f"{source_dir}/{names[file]}", shapes[file].multiline)
         id_header = next((header for header in ID_HEADERS if header in lines.columns), None)
         if id_header is None:
-            raise ValueError(f"{name} has neither of the id headers {' and '.join(ID_HEADERS)}")
-        provenance = {"ingested_at": ingested_at, "millesime": F.lit(year)}
+            raise ValueError(f"{names[file]} has neither of the id headers {' and '.join(ID_HEADERS)}")
+        provenance = {"ingested_at": ingested_at, "millesime": F.lit(file[1])}
         return lines.withColumnRenamed(id_header, "num_acc").withColumns(provenance)
 
     # Files with the same header are written by one job, and each year keeps exactly its own columns.
     by_header = defaultdict(list)
-    for (table, _, _), lines in zip(sources, map_concurrently(spark, read, sources), strict=True):
-        by_header[table, tuple(lines.columns)].append(lines)
-
-    def write(group: tuple[str, tuple[str, ...]]) -> None:
-        layer_table(spark, lake_root, "bronze", group[0]).rewrite(union_all(by_header[group]))
-
-    map_concurrently(spark, write, by_header)
+    for (table, year), lines in zip(names, map_concurrently(spark, read, names), strict=True):
+        target = layer_table(spark, lake_root, "bronze", table)
+        if shapes[table, year].has_data:
+            by_header[target, tuple(lines.columns)].append(lines)
+        else:
+            target.mark_empty(year, lines)
+    run_concurrently(spark, *(partial(target.rewrite, union_all(alike)) for (target, _), alike in by_header.items()))
 
 
 def read_layouts(spark: SparkSession, lake_root: str, table: str, years: Iterable[int]) -> list[DataFrame]:

@@ -115,7 +115,8 @@ def store(
     """Clean the Bronze frames of each table and replace their years in Silver.
 
     Returns, per table and year, the lines read, the blank and repeated ones dropped, and the rows read back.
-    A year that has no rows left, or that is among ``years`` and has no lines at all, is stored as empty.
+    A year that has no rows left, or that is among ``years`` and has no lines at all, is stored as empty, unless
+    Silver already has rows for it; that is an error.
     """
     years = set(years)
     cleaned = {table: union_all(clean_table(table, frame) for frame in frames) for table, frames in bronze.items()}
@@ -128,7 +129,7 @@ def store(
 
         filled = {year for year, lines, blank in read if lines > blank}
         for year in years.union(row.millesime for row in read) - filled:
-            cleaned[table].drop("millesime").limit(0).write.mode("overwrite").parquet(target.folder(year))
+            target.mark_empty(year, cleaned[table])
         written = dict(target.read(filled).groupBy("millesime").count().collect())
 
         account = []

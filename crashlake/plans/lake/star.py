@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.concurrency import map_concurrently, run_concurrently
+from crashlake.operators.fingerprint import fingerprints
 from crashlake.plans.lake.accidents import BAD_DATE, accident_frame, rejected_lines
 from crashlake.plans.lake.dimensions import DIMENSIONS, PLACE, DimensionTable
 from crashlake.plans.lake.layout import Tables
@@ -75,25 +76,18 @@ class Star:
         year is either old or new and no fact lacks its dimension rows. A year whose stored facts came from the
         very same accidents is left alone. The frame is read several times, so pass a materialized one.
         """
-        fingerprints = _fingerprints(accidents)
+        delivered = fingerprints(accidents, "millesime")
         if years is not None:
-            fingerprints = {year: fingerprints.get(year, "empty") for year in years}
-        stored = self.fact_table.manifest().notes
-        changed = [year for year, fingerprint in fingerprints.items() if stored.get(str(year)) != fingerprint]
+            delivered = {year: delivered.get(year, "empty") for year in map(str, years)}
+        changed = dict(delivered.items() - self.fact_table.manifest().notes.items())
         if not changed:
             return
 
-        facts = accidents.where(F.col("millesime").isin(changed))
+        facts = accidents.where(F.col("millesime").isin(*map(int, changed)))
         map_concurrently(self.spark, lambda table: table.add_new(facts), self.dimensions.values())
         for table in self.dimensions.values():
             facts = table.with_key(facts)
-        self.fact_table.replace(facts, changed, {str(year): fingerprints[year] for year in changed})
-
-
-def _fingerprints(accidents: DataFrame) -> dict[int, str]:
-    checksum = F.sum(F.xxhash64(*sorted(accidents.columns)).cast("decimal(28,0)"))
-    per_year = accidents.groupBy("millesime").agg(F.concat_ws(":", F.count("*"), checksum))
-    return dict(per_year.collect())
+        self.fact_table.replace(facts, changed, notes=changed)
 
 
 @dataclass(frozen=True)

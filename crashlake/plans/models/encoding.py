@@ -29,10 +29,7 @@ class TrainingSet:
     encoder: PipelineModel
     rows: DataFrame
     size: int
-
-    @property
-    def most_levels(self) -> int:
-        return max(map(len, self.encoder.stages[0].labelsArray))
+    most_levels: int
 
 
 def slot_features(features: FeatureSet) -> list[str]:
@@ -84,4 +81,8 @@ def prepare(train: DataFrame, features: FeatureSet, one_hot: bool) -> TrainingSe
     weight = F.when(F.col(LABEL), size / (2 * severe)).otherwise(size / (2 * (size - severe)))
     encoded = encoder.transform(placed.sortWithinPartitions("_hash"))
     rows = encoded.select("features", F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
-    return TrainingSet(features, encoder, checkpoint(rows), size)
+    most_levels = max(map(len, encoder.stages[0].labelsArray))
+    if size <= most_levels:
+        # Spark's trees insist on one row per index, including that of unseen levels. A weightless row will do.
+        rows = rows.union(rows.limit(1).withColumn("weight", F.lit(0.0)))
+    return TrainingSet(features, encoder, checkpoint(rows), size, most_levels)

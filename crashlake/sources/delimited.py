@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,13 +32,23 @@ def place_in_file() -> Column:
     return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) + 1
 
 
-def files_with_multiline_cells(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The names of those files in which some line leaves a quote open."""
+@dataclass(frozen=True)
+class FileShape:
+    """Whether a file has lines after its header, and whether some line leaves a quote open."""
+
+    has_data: bool = False
+    multiline: bool = False
+
+
+def file_shapes(spark: SparkSession, paths: Sequence[str]) -> list[FileShape]:
+    """The shape of each file, from one parallel scan of them all. The files must have different names."""
     if not paths:
-        return set()
+        return []
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    open_lines = spark.read.text(list(paths)).where(quotes % 2 == 1)
-    return {unquote(name) for (name,) in open_lines.select("_metadata.file_name").distinct().collect()}
+    per_file = spark.read.text(list(paths)).groupBy("_metadata.file_name")
+    found = per_file.agg(F.count_if(F.trim("value") != "") > 1, F.bool_or(quotes % 2 == 1)).collect()
+    shapes = {unquote(name): FileShape(*shape) for name, *shape in found}
+    return [shapes.get(path.rpartition("/")[2], FileShape()) for path in paths]
 
 
 def read_delimited(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlake.operators.joins import union_all
 from crashlake.sources import files
-from crashlake.sources.delimited import files_with_multiline_cells, read_delimited
+from crashlake.sources.delimited import file_shapes, read_delimited
 from crashlake.sources.literal import empty_frame
 from crashlake.sources.tables import SCHEMAS
 
@@ -19,7 +19,7 @@ SENSOR_ID_HEADER = "Identifiant arc"
 
 def read_sensors(spark: SparkSession, path: str) -> DataFrame:
     """The city's sensor list."""
-    lines = read_delimited(spark, path, multiline=bool(files_with_multiline_cells(spark, [path])))
+    lines = read_delimited(spark, path, file_shapes(spark, [path])[0].multiline)
     return lines.withColumnRenamed(SENSOR_ID_HEADER, "iu_ac").select("line_no", "iu_ac", "geo_point_2d")
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from random import Random
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,3 +70,26 @@ def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
         return [(0, 0) if cell is None else (1, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
     return sorted(map(tuple, rows), key=key)
+
+
+def haversine_m(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """The great-circle distance in plain Python."""
+    north, east = math.sin(math.radians(lat2 - lat1) / 2), math.sin(math.radians(lon2 - lon1) / 2)
+    half_chord = math.sqrt(north**2 + east**2 * math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)))
+    return 2 * 6_371_000 * math.asin(min(1.0, half_chord))
+
+
+def stored_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+def deliver_in_pieces(data_dir: str, folder: Path, table: str, labels: Sequence) -> Iterator:
+    """Put a table into ``folder`` in shuffled, overlapping pieces, yielding one label after each piece."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    order = Random(5).sample(range(len(rows)), len(rows))
+    (folder / f"{table}.parquet").mkdir()
+    for index, label in enumerate(labels):
+        piece = order[index :: len(labels)] + order[: len(order) // 10]
+        pq.write_table(rows.take(piece), folder / f"{table}.parquet" / f"piece-{index}.parquet")
+        yield label
