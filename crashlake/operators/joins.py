@@ -24,8 +24,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     just aggregated by the same keys breaks the first condition, a later grouping the second. Packing the keys
     into one column restores both. A table that turns out small at run time is broadcast instead.
     """
-    packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    packed_rows, packed_table = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (rows, table))
+    unpacked = (f"_key.{name}" if name in keys else name for name in rows.columns)
+    looked_up = (name for name in table.columns if name not in keys)
+    return packed_rows.join(packed_table, "_key", how).select(*unpacked, *looked_up)
 
 
 def interval_join(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,69 +15,39 @@ from crashlake.operators.reshape import one_row_each
 
 @dataclass(frozen=True)
 class Rule:
-    """An expectation on one column. Except for ``NotNull``, nulls are neither checked nor offending.
+    """An expectation on one column. ``holds`` is a SQL predicate; rows for which it is null are not checked.
 
     ``per_thousand`` is the tolerated share of offenders. ``since`` is the first partition the rule applies to.
+    A rule ``on_copies`` sees each distinct value once, with the number of rows that have it as ``copies``.
     """
 
     column: str
-    per_thousand: int = field(default=0, kw_only=True)
-    since: int | None = field(default=None, kw_only=True)
+    description: str
+    holds: str
+    per_thousand: int = 0
+    since: int | None = None
+    on_copies: bool = False
 
-    def checked(self) -> Column:
-        return F.col(self.column).isNotNull()
 
-    def offends(self) -> Column:
-        raise NotImplementedError
+def not_null(column: str, since: int | None = None) -> Rule:
+    """Every row has a value."""
+    return Rule(column, "not null", f"`{column}` IS NOT NULL", since=since)
 
-    def describe(self) -> str:
-        raise NotImplementedError
 
+def between(column: str, low: int, high: int, per_thousand: int = 0) -> Rule:
+    """Every value lies in the range, ends included."""
+    return Rule(column, f"between {low} and {high}", f"`{column}` BETWEEN {low} AND {high}", per_thousand)
 
-@dataclass(frozen=True)
-class NotNull(Rule):
-    def checked(self) -> Column:
-        return F.lit(True)
-
-    def offends(self) -> Column:
-        return F.col(self.column).isNull()
-
-    def describe(self) -> str:
-        return "not null"
-
-
-@dataclass(frozen=True)
-class Between(Rule):
-    low: int
-    high: int
-
-    def offends(self) -> Column:
-        return ~F.col(self.column).between(self.low, self.high)
-
-    def describe(self) -> str:
-        return f"between {self.low} and {self.high}"
 
+def one_of(column: str, values: Sequence[int | str]) -> Rule:
+    """Every value is in the list."""
+    listed = ", ".join(map(repr, values))
+    return Rule(column, f"one of {listed}", f"`{column}` IN ({listed})")
 
-@dataclass(frozen=True)
-class OneOf(Rule):
-    values: tuple
-
-    def offends(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
-
-    def describe(self) -> str:
-        return f"one of {', '.join(map(str, self.values))}"
-
-
-@dataclass(frozen=True)
-class Unique(Rule):
-    """Every row that shares its value with another row of the partition offends."""
-
-    def offends(self) -> Column:
-        return self.checked() & (F.col("_copies") > 1)
 
-    def describe(self) -> str:
-        return "unique"
+def unique(column: str) -> Rule:
+    """No value occurs twice. All rows that share a value offend."""
+    return Rule(column, "unique", f"if(`{column}` IS NULL, NULL, copies = 1)", on_copies=True)
 
 
 def evaluate_rules(frame: DataFrame, rules: Sequence[Rule], partition: str) -> DataFrame:
@@ -86,32 +56,31 @@ def evaluate_rules(frame: DataFrame, rules: Sequence[Rule], partition: str) -> D
     All row rules share one scan and shuffle only their counters. A uniqueness rule also shuffles its column,
     after counting equal values within each task.
     """
-    row_rules = [rule for rule in rules if not isinstance(rule, Unique)]
-    tallies = [_tally(frame, row_rules, partition, F.lit(1))] if row_rules else []
+    row_rules = [rule for rule in rules if not rule.on_copies]
+    tallies = [_tally(frame, row_rules, partition, "1")] if row_rules else []
     for rule in rules:
-        if isinstance(rule, Unique):
-            values = frame.groupBy(partition, rule.column).agg(F.count("*").alias("_copies"))
-            tallies.append(_tally(values, [rule], partition, F.col("_copies")))
+        if rule.on_copies:
+            values = frame.groupBy(partition, rule.column).agg(F.count("*").alias("copies"))
+            tallies.append(_tally(values, [rule], partition, "copies"))
 
-    applicable = union_all(tallies).where(F.col("since").isNull() | (F.col(partition) >= F.col("since")))
+    applicable = union_all(tallies).where(F.isnull("since") | (F.col(partition) >= F.col("since")))
     success = F.col("unexpected") * 1000 <= F.col("checked") * F.col("per_thousand")
     return applicable.withColumn("success", success).drop("since", "per_thousand")
 
 
-def _tally(frame: DataFrame, rules: Sequence[Rule], partition: str, rows: Column) -> DataFrame:
-    counters = frame.groupBy(partition).agg(
-        *(sum_if(rule.checked(), rows).alias(f"checked_{index}") for index, rule in enumerate(rules)),
-        *(sum_if(rule.offends(), rows).alias(f"unexpected_{index}") for index, rule in enumerate(rules)),
-    )
-    records = (
-        {
-            "column_name": rule.column,
-            "rule": rule.describe(),
-            "checked": F.col(f"checked_{index}"),
-            "unexpected": F.col(f"unexpected_{index}"),
-            "per_thousand": rule.per_thousand,
-            "since": F.lit(rule.since).cast("int"),
-        }
-        for index, rule in enumerate(rules)
-    )
-    return counters.select(partition, one_row_each(records))
+def _tally(frame: DataFrame, rules: Sequence[Rule], partition: str, rows: str) -> DataFrame:
+    counters, records = [], []
+    for index, rule in enumerate(rules):
+        counters.append(F.expr(f"sum(if(({rule.holds}) IS NULL, 0, {rows})) AS checked_{index}"))
+        counters.append(F.expr(f"sum(if(({rule.holds}) IS FALSE, {rows}, 0)) AS unexpected_{index}"))
+        records.append(
+            {
+                "column_name": rule.column,
+                "rule": rule.description,
+                "checked": F.col(f"checked_{index}"),
+                "unexpected": F.col(f"unexpected_{index}"),
+                "per_thousand": rule.per_thousand,
+                "since": rule.since,
+            }
+        )
+    return frame.groupBy(partition).agg(*counters).select(partition, one_row_each(records))

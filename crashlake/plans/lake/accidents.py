@@ -6,6 +6,8 @@ are then one to one on a partitioning that already exists, so no accident number
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +132,7 @@ def _outcomes(caracteristiques: DataFrame, usagers: DataFrame) -> DataFrame:
     return kept.join(persons_per_accident(usagers), ACCIDENT, "left")
 
 
+@cache
 def _line_defect() -> Column:
     return (
         F.when(calendar_hour(F.col("an"), F.col("mois"), F.col("jour")).isNull(), BAD_DATE)
@@ -144,6 +147,7 @@ def _reason() -> Column:
     return F.coalesce(unlabelled, _line_defect(), repeated).alias("reason")
 
 
+@cache
 def _gold_columns() -> list[Column | str]:
     return [
         "millesime",

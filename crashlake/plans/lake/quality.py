@@ -8,59 +8,59 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.operators.joins import union_all
-from crashlake.operators.rules import Between, NotNull, OneOf, Rule, Unique, evaluate_rules
+from crashlake.operators.rules import Rule, between, evaluate_rules, not_null, one_of, unique
 from crashlake.plans.lake.layout import Tables, require_known_table
 from crashlake.plans.lake.silver import AGE_BANDS, UNKNOWN_AGE, read_silver
 
 # The code lists and ranges of the published data dictionary; -1 is "not given".
 RULES: dict[str, tuple[Rule, ...]] = {
     "caracteristiques": (
-        Unique("num_acc"),
-        NotNull("dep"),
-        Between("jour", 1, 31),
-        Between("mois", 1, 12),
-        Between("an", 2005, 2030),
-        OneOf("lum", (-1, 1, 2, 3, 4, 5)),
-        OneOf("agg", (1, 2)),
-        Between("inter", -1, 9),
-        Between("atm", -1, 9),
-        Between("col", -1, 7),
+        unique("num_acc"),
+        not_null("dep"),
+        between("jour", 1, 31),
+        between("mois", 1, 12),
+        between("an", 2005, 2030),
+        one_of("lum", (-1, 1, 2, 3, 4, 5)),
+        one_of("agg", (1, 2)),
+        between("inter", -1, 9),
+        between("atm", -1, 9),
+        between("col", -1, 7),
     ),
     "lieux": (
-        Unique("num_acc"),
-        OneOf("catr", (1, 2, 3, 4, 5, 6, 7, 9)),
-        OneOf("circ", (-1, 1, 2, 3, 4)),
-        OneOf("prof", (-1, 1, 2, 3, 4)),
-        OneOf("plan", (-1, 1, 2, 3, 4)),
-        Between("vosp", -1, 3),
-        Between("surf", -1, 9),
-        Between("infra", -1, 9),
-        OneOf("situ", (-1, 1, 2, 3, 4, 5, 6, 8)),
+        unique("num_acc"),
+        one_of("catr", (1, 2, 3, 4, 5, 6, 7, 9)),
+        one_of("circ", (-1, 1, 2, 3, 4)),
+        one_of("prof", (-1, 1, 2, 3, 4)),
+        one_of("plan", (-1, 1, 2, 3, 4)),
+        between("vosp", -1, 3),
+        between("surf", -1, 9),
+        between("infra", -1, 9),
+        one_of("situ", (-1, 1, 2, 3, 4, 5, 6, 8)),
         # Lanes and speed limits are typed in by hand, and every delivery has a few slips.
-        Between("nbv", -1, 20, per_thousand=1),
-        Between("vma", -1, 200, per_thousand=1),
+        between("nbv", -1, 20, per_thousand=1),
+        between("vma", -1, 200, per_thousand=1),
     ),
     "vehicules": (
-        NotNull("num_acc"),
-        NotNull("id_vehicule"),
-        Between("senc", -1, 3),
-        Between("catv", -1, 99),
-        Between("obs", -1, 17),
-        OneOf("obsm", (-1, 0, 1, 2, 4, 5, 6, 9)),
-        Between("choc", -1, 9),
-        Between("manv", -1, 26),
-        Between("motor", -1, 6),
+        not_null("num_acc"),
+        not_null("id_vehicule"),
+        between("senc", -1, 3),
+        between("catv", -1, 99),
+        between("obs", -1, 17),
+        one_of("obsm", (-1, 0, 1, 2, 4, 5, 6, 9)),
+        between("choc", -1, 9),
+        between("manv", -1, 26),
+        between("motor", -1, 6),
     ),
     "usagers": (
-        NotNull("num_acc"),
-        NotNull("id_usager", since=2021),
-        Between("place", -1, 10),
-        OneOf("catu", (1, 2, 3)),
-        OneOf("grav", (-1, 1, 2, 3, 4)),
-        OneOf("sexe", (-1, 1, 2)),
-        OneOf("trajet", (-1, 0, 1, 2, 3, 4, 5, 9)),
-        OneOf("etatp", (-1, 1, 2, 3)),
-        OneOf("tranche_age", (*AGE_BANDS, UNKNOWN_AGE)),
+        not_null("num_acc"),
+        not_null("id_usager", since=2021),
+        between("place", -1, 10),
+        one_of("catu", (1, 2, 3)),
+        one_of("grav", (-1, 1, 2, 3, 4)),
+        one_of("sexe", (-1, 1, 2)),
+        one_of("trajet", (-1, 0, 1, 2, 3, 4, 5, 9)),
+        one_of("etatp", (-1, 1, 2, 3)),
+        one_of("tranche_age", (*AGE_BANDS, UNKNOWN_AGE)),
     ),
 }
 

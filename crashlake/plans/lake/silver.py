@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,7 @@ def clean_table(table: str, bronze: DataFrame) -> DataFrame:
     return first_per_key(typed, ACCIDENT, ["line_no"]) if table == "lieux" else typed
 
 
+@cache
 def _typed(name: str, data_type: str) -> Column:
     if data_type == "string" or name in ("line_no", "millesime"):
         return F.col(name)

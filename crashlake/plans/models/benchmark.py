@@ -29,7 +29,9 @@ def run_benchmark(
     """Tune every family on the training years, then ``compare`` the winners."""
     features = feature_set(feature_set_name)
     folded = materialize(time_ordered_folds(matrix), "folds")
-    winners = [search(folded, features, draw_recipes(family, draws)).best for family in FAMILIES.values()]
+    winners = map_concurrently(
+        registry.spark, lambda family: search(folded, features, draw_recipes(family, draws)).best, FAMILIES.values()
+    )
     return compare(matrix, registry, winners, feature_set_name, promote)
 
 

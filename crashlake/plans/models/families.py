@@ -99,7 +99,7 @@ class Boosting:
 
     def estimator(self, training: TrainingSet) -> Estimator:
         shape = _tree_parameters(training, self.max_depth, self.min_leaf, MAX_LEAVES_IN_BOOSTING)
-        return GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, checkpointInterval=5, **shape)
+        return GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, **shape)
 
 
 Recipe = Logistic | Forest | Boosting

@@ -74,7 +74,8 @@ class PredictionTable:
         """
         cutoff = time_literal(as_of) - F.make_ym_interval(months=F.lit(RETENTION_MONTHS))
         expired = F.col("logged_at") < cutoff
-        due = self.table.read().where((F.col("log_day") <= cutoff.cast("date")) & expired)
+        last_day = str(self.spark.range(1).select(cutoff.cast("date")).first()[0])
+        due = self.table.read(day for day in self.table.partitions() if day <= last_day).where(expired)
         days = [day for (day,) in due.select("log_day").distinct().collect()]
         if not days:
             return

@@ -113,12 +113,12 @@ def test_row_numbers_and_quantiles_are_exact_across_many_blocks(spark, configure
 def test_rules_ignore_nulls_and_tolerate_only_what_they_say(spark):
     frame = spark.range(1001).selectExpr("2020 AS year", "nullif(id, 0) AS a", "least(id, 998) AS b", "int(NULL) AS c")
     suite = [
-        rules.Between("a", 1, 999, per_thousand=1),
-        rules.Between("a", 1, 998, per_thousand=1),
-        rules.NotNull("a"),
-        rules.Unique("b"),
-        rules.OneOf("c", (1,)),
-        rules.NotNull("c", since=2021),
+        rules.between("a", 1, 999, per_thousand=1),
+        rules.between("a", 1, 998, per_thousand=1),
+        rules.not_null("a"),
+        rules.unique("b"),
+        rules.one_of("c", (1,)),
+        rules.not_null("c", since=2021),
     ]
     assert rows_of(rules.evaluate_rules(frame, suite, "year"), "rule", "checked", "unexpected", "success") == [
         ("between 1 and 998", 1000, 2, False),

@@ -36,7 +36,11 @@ class TestDeliveredFiles:
         path.write_text("Identifiant arc;Libelle;geo_point_2d\nnear;x;48.8501, 2.35\nfar;x;48.851, 2.35\n")
         return traffic_files.read_sensors(spark, str(path))
 
-    def test_overlapping_weeks_give_the_usable_reading_of_the_nearest_sensor(self, spark, accidents, sensor_list, tmp_path):
+    @pytest.mark.parametrize("broadcast_limit", [city.MAX_BROADCAST_SLOTS, 0])
+    def test_overlapping_weeks_give_the_usable_reading_of_the_nearest_sensor(
+        self, spark, accidents, sensor_list, tmp_path, monkeypatch, broadcast_limit
+    ):
+        monkeypatch.setattr(city, "MAX_BROADCAST_SLOTS", broadcast_limit)
         (tmp_path / "weeks").mkdir()
         header = "iu_ac;libelle;t_1h;q;k;etat_trafic\n"
         (tmp_path / "weeks/w1.txt").write_text(f"{header}near;x;2023-01-02 08:00:00;;;0\nfar;x;2023-01-02 09:00:00;5;1;1\n")
