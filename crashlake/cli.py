@@ -145,13 +145,16 @@ def monitor(spark: SparkSession, tables: str, out: str, interval: str | None) ->
 
 def follow_feed(spark: SparkSession, tables: str, out: str, interval: str | None) -> None:
     """Keep each national site's latest measurement up to date."""
+    # Spark reads 4,096 rows at a time by default, which would be gigabytes of XML.
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", 128)
     latest = LatestMeasurements(spark, out, site_reference(read_table(spark, tables, "site_lines")))
     latest.start(stream_table(spark, tables, "site_snapshots"), interval).awaitTermination()
 
 
 def follow_readings(spark: SparkSession, tables: str, out: str, interval: str | None) -> None:
     """Attach sensor readings to the known city accidents as they arrive."""
-    enriched = AccidentTraffic(spark, out, *(read_table(spark, tables, name) for name in ("caracteristiques", "sensors")))
+    known = (read_table(spark, tables, name) for name in ("caracteristiques", "sensors"))
+    enriched = AccidentTraffic(spark, out, *known)
     enriched.start(stream_table(spark, tables, "sensor_hours"), interval).awaitTermination()
 
 

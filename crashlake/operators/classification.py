@@ -79,14 +79,15 @@ def class_report(outcomes: DataFrame, by: Sequence[str], positive_name: str, neg
     positives, negatives = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")
     total = positives + negatives
     plain = {name: (positive[name] + negative[name]) / 2 for name in positive}
-    weighted = {name: ratio_or_zero(positive[name] * positives + negative[name] * negatives, total) for name in positive}
+    weighted = {name: ratio_or_zero(positive[name] * positives + negative[name] * negatives, total) for name in plain}
     records = (
         {"label": positive_name, **positive, "support": positives},
         {"label": negative_name, **negative, "support": negatives},
         {"label": "macro_avg", **plain, "support": total},
         {"label": "weighted_avg", **weighted, "support": total},
     )
-    return outcomes.select(*by, one_row_each(records), ratio_or_zero(F.col("tp") + F.col("tn"), total).alias("accuracy"))
+    accuracy = ratio_or_zero(F.col("tp") + F.col("tn"), total)
+    return outcomes.select(*by, one_row_each(records), accuracy.alias("accuracy"))
 
 
 def average_precision(frame: DataFrame, columns: ScoreColumns, by: Sequence[str]) -> DataFrame:

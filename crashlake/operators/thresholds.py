@@ -54,7 +54,8 @@ def _positives_per_step(frame: DataFrame, columns: ScoreColumns, by: Sequence[st
 
 def _with_recall(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*by)
-    totals = {"positives": F.sum("at_step").over(group), "detected": F.sum("at_step").over(group.orderBy(F.desc("step")))}
+    from_the_top = group.orderBy(F.desc("step"))
+    totals = {"positives": F.sum("at_step").over(group), "detected": F.sum("at_step").over(from_the_top)}
     return steps.withColumns(totals).withColumn("recall", ratio_or_zero("detected", "positives"))
 
 

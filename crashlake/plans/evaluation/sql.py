@@ -38,7 +38,8 @@ departments AS (
                 ELSE 'global' END AS basis,
            CASE basis WHEN 'department' THEN own.step WHEN 'zone' THEN zones.step
                 ELSE (SELECT step FROM country) END AS department_step
-    FROM (SELECT departement, count(*) FILTER (agglomeration) > count(*) FILTER (NOT agglomeration) AS main_agglomeration
+    FROM (SELECT departement,
+                 count(*) FILTER (agglomeration) > count(*) FILTER (NOT agglomeration) AS main_agglomeration
           FROM test GROUP BY departement)
     LEFT JOIN ({_chosen_step("departement")}) own ON own.grp = departement
     LEFT JOIN zones ON zones.grp = main_agglomeration)

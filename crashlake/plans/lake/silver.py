@@ -139,7 +139,10 @@ def store(
             if blank:
                 logger.warning("%s %d: dropped %d blank lines", table, year, blank)
             rows_out = written.get(year, 0)
-            account.append((table, year, lines, blank, lines - blank - rows_out, rows_out))
+            repeats = lines - blank - rows_out
+            if repeats and table != "lieux":
+                raise RuntimeError(f"{table} {year}: stored {rows_out} rows instead of {lines - blank}")
+            account.append((table, year, lines, blank, repeats, rows_out))
         return account
 
     accounts = map_concurrently(spark, store_table, bronze)

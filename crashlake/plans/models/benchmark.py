@@ -58,7 +58,8 @@ def judge(runs: DataFrame) -> DataFrame:
     """Select one run. A missed severe accident costs most, so recall comes first and macro F1 decides after it."""
     enough_recall = F.col("recall") >= TARGET_RECALL
     merit = F.when(enough_recall, F.col("f1_macro")).otherwise(F.col("recall"))
-    preference = Window.orderBy(enough_recall.desc(), merit.desc(), F.array_position(F.lit(list(FAMILIES)), F.col("family")))
+    listed = F.array_position(F.lit(list(FAMILIES)), F.col("family"))
+    preference = Window.orderBy(enough_recall.desc(), merit.desc(), listed)
     promotion = (
         F.when(~F.col("selected"), "not_selected")
         .when(~F.col("meets_gates"), "below_gates")

@@ -99,7 +99,8 @@ class Boosting:
 
     def estimator(self, training: TrainingSet) -> Estimator:
         shape = _tree_parameters(training, self.max_depth, self.min_leaf, MAX_LEAVES_IN_BOOSTING)
-        return GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, **shape)
+        # Offered at every split, the department with its hundred levels would win most of them by fitting noise.
+        return GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, featureSubsetStrategy="sqrt", **shape)
 
 
 Recipe = Logistic | Forest | Boosting

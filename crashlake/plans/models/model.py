@@ -21,6 +21,8 @@ from crashlake.sources.literal import literal_frame
 
 @dataclass(frozen=True)
 class SeverityModel:
+    """``pipeline`` encodes the features and classifies; ``recipe`` holds the settings it was fitted with."""
+
     features: FeatureSet
     recipe: Recipe
     pipeline: PipelineModel
@@ -55,7 +57,8 @@ class SeverityModel:
         gains = zip(slot_features(self.features), self.classifier.featureImportances.toArray().tolist(), strict=True)
         slots = literal_frame(spark, gains, "feature string, gain double")
         shares = slots.groupBy("feature").agg(F.sum("gain").alias("importance"))
-        return shares.withColumn("importance_rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+        return shares.withColumn("importance_rank", rank)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder. Its description is written last and marks it as complete."""
@@ -75,4 +78,5 @@ class SeverityModel:
         name = description["features"].pop("name")
         features = FeatureSet(name, **{kind: tuple(names) for kind, names in description["features"].items()})
         recipe = FAMILIES[description["family"]](**description["settings"])
-        return cls(features, recipe, PipelineModel.read().session(spark).load(f"{path}/pipeline"), description["threshold"])
+        pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
+        return cls(features, recipe, pipeline, description["threshold"])

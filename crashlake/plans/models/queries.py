@@ -16,7 +16,7 @@ from crashlake.plans.lake.layout import ACCIDENT
 from crashlake.plans.lake.queries import accident_frame, silver_caracteristiques, silver_usagers
 from crashlake.plans.models import benchmark, experiments, oversight, retraining, search
 from crashlake.plans.models.explanations import top_contributions
-from crashlake.plans.models.families import Boosting, Forest, Logistic, Recipe
+from crashlake.plans.models.families import FAMILIES, Boosting, Forest, Logistic, Recipe
 from crashlake.plans.models.registry import Registry
 from crashlake.plans.models.training import TEST_METRICS, Trained, train
 from crashlake.plans.service.queries import request_features
@@ -27,6 +27,8 @@ from crashlake.sources.tables import read_table
 
 DEPLOYED = Boosting()
 
+_VERDICT = ("family", "train_rows", *TEST_METRICS, "meets_gates", "selected", "promotion")
+
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(feature_matrix(accident_frame(spark, data_dir)), "matrix")
@@ -115,8 +117,13 @@ def tune_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and compare the three families, and promote the best if it passes the gates."""
-    verdicts = benchmark.run_benchmark(_matrix(spark, data_dir), _registry(spark))
-    return verdicts.select("family", "train_rows", *TEST_METRICS, "meets_gates", "selected", "promotion")
+    return benchmark.run_benchmark(_matrix(spark, data_dir), _registry(spark)).select(*_VERDICT)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the three families at their default settings, without a search, under the same gates."""
+    recipes = [family() for family in FAMILIES.values()]
+    return benchmark.compare(_matrix(spark, data_dir), _registry(spark), recipes, ENRICHED.name).select(*_VERDICT)
 
 
 def retrain_on_trigger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ class NoStagedModelError(LookupError):
 
 @dataclass(frozen=True)
 class ModelVersion:
+    """A promoted model with its number and the run that it came from."""
+
     version: int
     run_id: str
     model: SeverityModel

@@ -30,9 +30,9 @@ class RequestArchive:
 
     def add(self, requests: DataFrame) -> None:
         """Store the requests that are not stored yet. A redelivery never restores an anonymised request."""
-        new = requests.dropDuplicates(["request_id"]).join(self.read(), "request_id", "left_anti")
         state = {"expired": F.lit(False), "residue": F.lit(None).cast("string"), "month": month_label("received_at")}
-        self.table.append(new.withColumns(state).select(*COLUMNS, "month"))
+        rows = requests.dropDuplicates(["request_id"]).withColumns(state).select(*COLUMNS, "month")
+        self.table.append(self.table.not_yet_stored(rows, "request_id"))
 
     def anonymise(self, as_of: datetime) -> None:
         """Rewrite the months that hold a request past its time, so that its body and time are gone from storage."""

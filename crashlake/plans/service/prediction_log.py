@@ -60,11 +60,11 @@ class PredictionTable:
 
     def load(self, lines: DataFrame) -> None:
         """Add the predictions among the lines that are not stored yet, however late they come."""
-        new = parse_predictions(lines).join(self.table.read().select("line_digest"), "line_digest", "left_anti")
-        dated = new.withColumn("log_day", F.col("logged_at").cast("date"))
+        dated = parse_predictions(lines).withColumn("log_day", F.col("logged_at").cast("date"))
+        new = self.table.not_yet_stored(dated, "line_digest")
         # Ranges of time give each task few days to write, and share a busy day among several tasks.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.table.append(dated.repartitionByRange(tasks, "logged_at", "line_digest"))
+        self.table.append(new.repartitionByRange(tasks, "logged_at", "line_digest"))
 
     def apply_retention(self, as_of: datetime) -> None:
         """Erase the predictions that are more than twelve months old from storage.

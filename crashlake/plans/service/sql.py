@@ -19,7 +19,8 @@ def _string(name: str) -> str:
 
 def _number(name: str) -> str:
     value = f"try_cast((doc ->> '{name}') AS DOUBLE)"
-    return f"CASE WHEN json_type(doc, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND isfinite({value}) THEN {value} END"
+    is_number = f"json_type(doc, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} AND isfinite({value}) THEN {value} END"
 
 
 def _matching(name: str, pattern: str) -> str:
@@ -37,10 +38,10 @@ _FIELDS = {
     "departement": _string("departement"),
     "moment": f"try_cast(left({_matching('moment', f'{_ISO_CLOCK}{_ISO_OFFSET}?')}, 19) AS TIMESTAMP)",
 }
+_FAULTS = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(_FIELDS))
 
 _REQUESTS = f"""
-SELECT *, if(doc IS NULL, 'body',
-             concat_ws(',', {", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(_FIELDS))})) AS bad_fields
+SELECT *, if(doc IS NULL, 'body', concat_ws(',', {_FAULTS})) AS bad_fields
 FROM (SELECT request_id, doc, {", ".join(f"{value} AS {name}" for name, value in _FIELDS.items())}
       FROM (SELECT DISTINCT request_id, {_object("body")} AS doc FROM score_requests))
 """
@@ -63,7 +64,8 @@ FROM (SELECT DISTINCT *, received_at < TIMESTAMP '2026-06-01' AS expired FROM sc
 
 LOGGED_PREDICTIONS = f"""
 SELECT line_no,
-       make_timestamp(epoch_us(try_cast({_matching("timestamp", _ISO_CLOCK + _ISO_OFFSET)} AS TIMESTAMPTZ))) AS logged_at,
+       make_timestamp(epoch_us(try_cast({_matching("timestamp", _ISO_CLOCK + _ISO_OFFSET)} AS TIMESTAMPTZ)))
+           AS logged_at,
        {_string("departement")} AS departement, {_string("gravite_predite")} AS gravite_predite,
        {_number("probabilite")} AS probabilite, {_number("seuil_decision")} AS seuil_decision,
        {_string("modele_version")} AS modele_version

@@ -75,7 +75,8 @@ FROM ({RAW_BASELINE_DATASET}) lines LEFT JOIN ({ACCIDENT_TRAFFIC_MATCH}) USING (
 
 _ROAD_LINES = rf"""
 SELECT line_no, millesime, num_acc, category, voie_num, marker AS pr,
-       CASE WHEN category IN (1, 2) AND marker >= 0 THEN if(category = 1, 'A', 'N') || lpad(voie_num, 4, '0') END AS route
+       CASE WHEN category IN (1, 2) AND marker >= 0
+            THEN if(category = 1, 'A', 'N') || lpad(voie_num, 4, '0') END AS route
 FROM (SELECT *, {integer("catr")} AS category, {integer("pr")} AS marker,
              nullif(regexp_extract({trimmed("voie")}, '^[AN]?[\t-\r\x85\pZ]*([0-9]{{1,4}})[A-Za-z]{{0,2}}$', 1), '')
                  AS voie_num

@@ -15,7 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # Boosting checkpoints its running predictions many times per fit.
+    # A search runs thousands of short jobs, whose shuffles and checkpoints are released only by a collection.
+    "spark.cleaner.periodicGC.interval": "2min",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

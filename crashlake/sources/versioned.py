@@ -83,7 +83,7 @@ class VersionedTable:
         after = Manifest(before.version + 1, kept | written, {**before.notes, **(notes or {})})
         files.publish_text(self.spark, f"{self.path}/manifests", after.file_name, json.dumps(asdict(after)))
 
-        self._written_here.update(written.values(), [f"manifests/{after.file_name}"])
+        self._written_here.update(written.values(), [batch, f"manifests/{after.file_name}"])
         self._drop_own_history(before, after)
 
     def _drop_own_history(self, *in_use: Manifest) -> None:
@@ -92,6 +92,7 @@ class VersionedTable:
         The state before the current one stays for readers that are under way. Files of other runs stay too.
         """
         needed = {item for state in in_use for item in (*state.folders.values(), f"manifests/{state.file_name}")}
+        needed |= {item.rpartition("/")[0] for item in needed}
         for item in self._written_here - needed:
             system, location = files.locate(self.spark, f"{self.path}/{item}")
             system.delete(location, True)

@@ -31,10 +31,10 @@ class ServiceMonitor:
         self.ledger = DeliveryLedger(spark, f"{root}/seen_calls", "call_id", "called_at")
         self.metrics = [item for item in wanted if isinstance(item, Metric)]
         self.tallies = list(dict.fromkeys(item.tally if isinstance(item, Metric) else item for item in wanted))
-        self.tables = {
-            item: VersionedTable(spark, f"{root}/{item.name}", item.schema, item.time_column and f"date({item.time_column})")
-            for item in (*self.tallies, *self.metrics)
-        }
+        self.tables = {}
+        for item in (*self.tallies, *self.metrics):
+            by_day = f"date({item.time_column})" if item.time_column else None
+            self.tables[item] = VersionedTable(spark, f"{root}/{item.name}", item.schema, by_day)
 
     def start(self, calls: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of calls."""

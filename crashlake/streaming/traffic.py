@@ -10,9 +10,8 @@ from crashlake.operators.dedup import first_per_key
 from crashlake.plans.lake.layout import ACCIDENT
 from crashlake.plans.traffic import city, feed
 from crashlake.plans.traffic.sensors import READING, preferred_reading
-from crashlake.sources.scratch import checkpoint
 from crashlake.sources.versioned import VersionedTable
-from crashlake.streaming.runner import start_stream
+from crashlake.streaming.runner import cached, start_stream
 
 
 class LatestMeasurements:
@@ -69,8 +68,9 @@ class AccidentTraffic:
     def process(self, sensor_hours: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch, rewriting only the years that it has readings for."""
         slot = [*ACCIDENT, "acc_hour", "iu_ac"]
-        arrived = checkpoint(city.with_readings(self.slots, sensor_hours).select(*slot, *READING))
-        years = [year for (year,) in arrived.select("millesime").distinct().collect()]
-        if years:
-            best = self.table.read(years).unionByName(arrived).groupBy(*slot).agg(preferred_reading().alias("best"))
-            self.table.replace(best.select(*slot, "best.*"), years, {"batch_id": batch_id})
+        with cached(city.with_readings(self.slots, sensor_hours).select(*slot, *READING)) as arrived:
+            years = [year for (year,) in arrived.select("millesime").distinct().collect()]
+            if years:
+                known = self.table.read(years).unionByName(arrived)
+                best = known.groupBy(*slot).agg(preferred_reading().alias("best"))
+                self.table.replace(best.select(*slot, "best.*"), years, {"batch_id": batch_id})

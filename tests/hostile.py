@@ -11,14 +11,20 @@ import pyarrow.parquet as pq
 
 from crashlake.sources.tables import SCHEMAS
 
-ODD_TEXTS = [
-    *(None, "", " ", ".", "-", "n.c.", "NaN", "Infinity", "7d", "1.5", "3,5,0", "1e3", "1e999", ",5", "5."),
-    *(" -1", "-01", "+2", "\u00a03\t", "\u20031\u202f", "\x011", "1\n", "\u0663", "002", "127", "128", "-129"),
-    *("32768", "2147483648", "-2147483648", "9" * 30, " #ERREUR", "#VALEURMULTI\u00a0", "75", "2A", "é;\"x\"\n\U0001f697"),
-    *("7:45", "24:00", "08h30", "-5:00", "A 7", "N\u00a0104bi", "a7", "12345", "2023-02-30 10:00:00", "91, 2", "1, 2, 3"),
-]
+NEARLY_NUMBERS = ["", " ", ".", "-", "n.c.", "NaN", "Infinity", "7d", "1.5", "3,5,0", "1e3", "1e999", ",5", "5."]
+ODD_INTEGERS = [" -1", "-01", "+2", "\u00a03\t", "\u20031\u202f", "\x011", "1\n", "\u0663", "002"]
+EXTREMES = ["127", "128", "-129", "32768", "2147483648", "-2147483648", "9" * 30]
+ODD_CODES = [" #ERREUR", "#VALEURMULTI\u00a0", "75", "2A", 'é;"x"\n\U0001f697', "7:45", "24:00", "08h30", "-5:00"]
+ODD_PLACES = ["A 7", "N\u00a0104bi", "a7", "12345", "2023-02-30 10:00:00", "91, 2", "1, 2, 3"]
+ODD_TEXTS = [None, *NEARLY_NUMBERS, *ODD_INTEGERS, *EXTREMES, *ODD_CODES, *ODD_PLACES]
+
 ODD_JSON_VALUES = ["null", '"3"', '"true"', "2.0", "1e2", "-1", "-0", "[1]", "{}", '" 1"', "2147483648", "true", '""']
-ODD_JSON_TIMES = ["2026-02-30T10:00:00Z", "2026-03-29T02:30:00.1234567-03:30", "2026-05-01 10:00:00Z", "2026-05-01T10:00:00"]
+ODD_JSON_TIMES = [
+    "2026-02-30T10:00:00Z",
+    "2026-03-29T02:30:00.1234567-03:30",
+    "2026-05-01 10:00:00Z",
+    "2026-05-01T10:00:00",
+]
 
 HOT_KEYS = {
     "caracteristiques": ("millesime", "num_acc"),
@@ -65,7 +71,8 @@ def _damage(table: str, row: dict, random: Random) -> None:
         if data_type == "double":
             row[name] = random.choice([None, float("nan"), float("inf"), 300.0, 0.0])
         elif data_type == "timestamp_ntz":
-            row[name] = (row[name] + timedelta(minutes=random.randint(-60_000, 60_000))).replace(second=0, microsecond=0)
+            moved = row[name] + timedelta(minutes=random.randint(-60_000, 60_000))
+            row[name] = moved.replace(second=0, microsecond=0)
         elif data_type == "string" and (row[name] or "").startswith("{"):
             row[name] = _damaged_json(row[name], random)
         elif data_type == "string" and name != "week_file" and table != "site_lines":

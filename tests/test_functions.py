@@ -23,13 +23,13 @@ def check(spark):
 
 
 def test_integers_are_read_leniently_but_not_loosely(check):
-    readable = {" -1": -1, "05": 5, "+7": 7, " 12\t": 12, " 1\n": 1, "-128": -128, "0" * 30 + "1": 1}
-    unreadable = [None, "", " ", ".", "-", "abc", "1.5", "1e2", "128", "1 2", "\x011", "​1", "٣", "--1"]
+    readable = {" -1": -1, "05": 5, "+7": 7, "\u00a012\t": 12, "\u20031\n": 1, "-128": -128, "0" * 30 + "1": 1}
+    unreadable = [None, "", " ", ".", "-", "abc", "1.5", "1e2", "128", "1 2", "\x011", "\u200b1", "\u0663", "--1"]
     check(text.to_integer("x", "tinyint"), readable | dict.fromkeys(unreadable))
 
 
 def test_decimals_take_commas_and_refuse_what_a_cast_would_accept(check):
-    readable = {"1,50": 1.5, " -1": -1.0, "7.5": 7.5, " ,5 ": 0.5, "5.": 5.0, "1,5E2": 150.0, "1" + "0" * 20: 1e20}
+    readable = {"1,50": 1.5, " -1": -1.0, "7.5": 7.5, "\u00a0,5 ": 0.5, "5.": 5.0, "1,5E2": 150.0, "1" + "0" * 20: 1e20}
     unreadable = [None, "", ".", "7d", "12f", "NaN", "Infinity", "0x1p3", "3,5,0", "1e999", "9" * 400, "1e"]
     check(text.to_decimal("x"), readable | dict.fromkeys(unreadable))
 

@@ -13,29 +13,7 @@ from crashlake.plans.lake.layout import MissingYearError
 from crashlake.sources import files
 from crashlake.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, raw_table, rows_of, stored_files
-
-FILES = {
-    "caracteristiques": """Num_Acc;jour;mois;an;hrmn;lum;dep;com;agg;int;atm;col;adr;lat;long
-01;05;3;{year};08:30;1;75;75101;2;1; -1;6;"Rue A; ""B"" ";48,85;2,35
-02;9;11;{year};23:57;3;2A;2A004;1;1;1; -1;"";;
-03;31;2;{year};10:00;1;13;13001;1;1;1;1;;;
-;;;;;;;;;;;;;;
-""",
-    "lieux": """Num_Acc;catr;voie;v1;v2;circ;nbv;vosp;prof;pr;pr1;plan;lartpc;larrout;surf;infra;situ;vma
-01;4;;;;2; #ERREUR;0;1;;;1;1,50;7.5;1;0;1;
-01;3;;;;1;2;0;1;;;1;;;1;0;1;50
-""",
-    "vehicules": """Num_Acc;id_vehicule;num_veh;senc;catv;obs;obsm;choc;manv;motor;occutc
-01;001;A01;1;7;0;2;1;1;1;
-01;002;B01;1;33;0;2;1;1;1;
-""",
-    "usagers": """Num_Acc;id_vehicule;num_veh;place;catu;grav;sexe;an_nais;trajet;secu1;secu2;secu3;locp;actp;etatp;id_usager
-01;001;A01;1;1;1;1;1980;1;1;0;0;0;0;1;1
-01;002;B01;10;3;3;2;;1;1;0;0;0;A;1;2
-02;003;A01;1;1;4;1;2001;1;1;0;0;0;0;1;3
-03;004;A01;1;1;2;1;1950;1;1;0;0;0;0;1;4
-""",
-}
+from tests.yearly_files import FILES, deliver
 
 
 @pytest.fixture
@@ -49,16 +27,6 @@ def lake(tmp_path):
     return str(tmp_path / "lake")
 
 
-def deliver(source, year, **edits):
-    """Write a year's files. An edit is an (old, new) pair for that table, or None to leave its file out."""
-    for table, template in FILES.items():
-        content = template.format(year=year)
-        if table == "usagers" and year < 2021:
-            content = "".join(line.rpartition(";")[0] + "\n" for line in content.splitlines())
-        if edit := edits.get(table, ("", "")):
-            (source / f"{table}-{year}.csv").write_text(content.replace(*edit))
-
-
 class TestBronze:
     def test_keeps_every_cell_as_delivered(self, spark, source, lake):
         deliver(source, 2020, caracteristiques=("Rue A", "Rue\nA"))
@@ -75,7 +43,8 @@ class TestBronze:
         assert baseline_dataset(stored).count() == 6
 
     def test_takes_the_first_spelling_that_exists(self, spark, source):
-        with pytest.raises(bronze.MissingSourceError, match="caracteristiques-2021.csv, carcteristiques-2021.csv, caract-"):
+        tried = "caracteristiques-2021.csv, carcteristiques-2021.csv, caract-2021.csv"
+        with pytest.raises(bronze.MissingSourceError, match=tried):
             bronze.find_source(spark, str(source), "caracteristiques", 2021)
         for name in ("caract-2021.csv", "carcteristiques-2021.csv"):
             (source / name).touch()
@@ -142,7 +111,8 @@ class TestSilver:
         bands[111] = "Inconnu"
         births = [{"an_nais": str(2023 - age)} for age in bands] + [{}, {"an_nais": "-2147483648"}]
         cleaned = silver.clean_table("usagers", raw_table(spark, "usagers", births, num_acc="1"))
-        assert [band for _, band in rows_of(cleaned, "line_no", "tranche_age")] == [*bands.values(), "Inconnu", "Inconnu"]
+        found = [band for _, band in rows_of(cleaned, "line_no", "tranche_age")]
+        assert found == [*bands.values(), "Inconnu", "Inconnu"]
 
 
 class TestQuality:
@@ -167,7 +137,7 @@ class TestQuality:
 class TestAccidents:
     def test_the_label_is_unknown_without_a_readable_injury(self, spark):
         persons = [("a", "1", "1"), ("a", "3", "3"), ("b", " -1", None), ("c", None, "1"), ("c", "x", "1")]
-        lines = raw_table(spark, "usagers", (dict(zip(("num_acc", "grav", "catu"), row, strict=True)) for row in persons))
+        lines = raw_table(spark, "usagers", ({"num_acc": a, "grav": g, "catu": c} for a, g, c in persons))
         reduced = accidents.persons_per_accident(silver.clean_table("usagers", lines)).drop("millesime")
         assert rows_of(reduced) == [("a", 2, True, True), ("b", 1, False, False), ("c", 2, None, False)]
 

@@ -93,7 +93,8 @@ class TestTraining:
         severe = deployed.scored.where("split = 'valid' AND is_grave").toPandas().probabilite
         assert deployed.model.threshold == max(t / 100 for t in range(1, 100) if (severe >= t / 100).mean() >= 0.8)
         importances = deployed.model.importances(spark).orderBy("importance_rank").toPandas()
-        assert sorted(importances.feature) == sorted(ENRICHED.columns) and "departement" in list(importances.feature[:3])
+        assert sorted(importances.feature) == sorted(ENRICHED.columns)
+        assert "departement" in list(importances.feature[:3])
         assert importances.importance.sum() == pytest.approx(1) and importances.importance.is_monotonic_decreasing
 
     def test_neither_held_out_labels_nor_row_order_change_a_model(self, matrix):
@@ -123,7 +124,7 @@ class TestExplanations:
         rows = matrix.withColumn("unused", F.lit(1.0))
         model = train(rows, features, Boosting(trees=3, max_depth=6, learning_rate=0.3)).model
         model.classifier.save(str(tmp_path / "trees"))
-        nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
+        nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
         weights = model.classifier.treeWeights
 
         def expected_value(tree, index, vector, present):
@@ -143,7 +144,8 @@ class TestExplanations:
 
             others = [other for other in range(5) if other != slot]
             subsets = (subset for size in range(5) for subset in combinations(others, size))
-            return sum((log_odds((*subset, slot)) - log_odds(subset)) / (5 * math.comb(4, len(subset))) for subset in subsets)
+            gains = ((log_odds((*subset, slot)) - log_odds(subset)) / math.comb(4, len(subset)) for subset in subsets)
+            return sum(gains) / 5
 
         explained = materialize(rows.where("split = 'test'").limit(15).replace("75", "unseen", "departement"), "few")
         expected = [
@@ -205,8 +207,9 @@ class TestPromotion:
     )
     def test_recall_comes_first_then_f1_then_the_order_of_families(self, spark, metrics, promotions):
         families = [Logistic.family, Forest.family, Boosting.family]
-        runs = [(family, recall, f1, recall >= 0.8 and f1 >= 0.7) for family, (recall, f1) in zip(families, metrics, strict=True)]
-        judged = benchmark.judge(literal_frame(spark, runs, "family string, recall double, f1_macro double, meets_gates boolean"))
+        rows = [(family, *pair) for family, pair in zip(families, metrics, strict=True)]
+        runs = literal_frame(spark, rows, "family string, recall double, f1_macro double")
+        judged = benchmark.judge(runs.withColumn("meets_gates", F.expr("recall >= 0.8 AND f1_macro >= 0.7")))
         assert dict(rows_of(judged, "family", "promotion")) == dict(zip(families, promotions, strict=True))
 
     def test_a_reloaded_model_decides_alike(self, staged, deployed, matrix):
@@ -216,7 +219,8 @@ class TestPromotion:
 
     def test_only_a_model_that_passes_the_gates_moves_the_alias(self, matrix, registry):
         learnable = matrix.withColumn("is_grave", F.col("agglomeration") != F.col("flag_2roues_motorise"))
-        for rows, promote, versions in [(matrix, True, 0), (learnable, False, 0), (learnable, True, 1), (matrix, True, 1)]:
+        attempts = [(matrix, True, 0), (learnable, False, 0), (learnable, True, 1), (matrix, True, 1)]
+        for rows, promote, versions in attempts:
             benchmark.compare(rows, registry, [SMALL_BOOSTING], "enriched", promote)
             assert (registry.load_alias().version if registry.has_alias() else 0) == versions
         assert registry.runs().count() == 4

@@ -96,7 +96,8 @@ def test_nearest_within_is_exact_at_the_poles_and_the_date_line(spark):
 def test_row_numbers_and_quantiles_are_exact_across_many_blocks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     random = Random(3)
-    rows = [(index, random.choice(["hot"] * 5 + ["cold", None]), float(random.randint(0, 400))) for index in range(2000)]
+    groups = ["hot"] * 5 + ["cold", None]
+    rows = [(index, random.choice(groups), float(random.randint(0, 400))) for index in range(2000)]
     frame = literal_frame(spark, [*rows, (2000, "hot", None), (2001, "void", None)], "id int, grp string, x double")
 
     numbered = ordered.number_rows(frame, [F.desc("id")], "place", "n")
@@ -167,9 +168,14 @@ def test_stability_tells_a_shift_from_noise(spark):
 
 
 def test_welch_test_follows_the_formula_and_knows_its_limits(spark):
-    samples = {"usual": ([1.0, 2.0, 4.0], [5.0, 9.0, 9.5, 20.0]), "lone": ([1.0], [2.0, 3.0]), "flat": ([0.1] * 7, [0.3] * 9)}
+    samples = {
+        "usual": ([1.0, 2.0, 4.0], [5.0, 9.0, 9.5, 20.0]),
+        "lone": ([1.0], [2.0, 3.0]),
+        "flat": ([0.1] * 7, [0.3] * 9),
+    }
     rows = [(name, side == 0, x) for name, pair in samples.items() for side in (0, 1) for x in pair[side]]
-    frame = literal_frame(spark, [*rows, ("usual", None, 99.0), ("usual", True, None)], "grp string, a boolean, x double")
+    rows += [("usual", None, 99.0), ("usual", True, None)]
+    frame = literal_frame(spark, rows, "grp string, a boolean, x double")
     result = {row.grp: row for row in welch_test(frame, ["grp"], "x", F.col("a")).collect()}
 
     first, second = samples["usual"]

@@ -41,11 +41,12 @@ class TestDeliveredFiles:
         self, spark, accidents, sensor_list, tmp_path, monkeypatch, broadcast_limit
     ):
         monkeypatch.setattr(city, "MAX_BROADCAST_SLOTS", broadcast_limit)
-        (tmp_path / "weeks").mkdir()
+        weeks = tmp_path / "weeks"
+        weeks.mkdir()
         header = "iu_ac;libelle;t_1h;q;k;etat_trafic\n"
-        (tmp_path / "weeks/w1.txt").write_text(f"{header}near;x;2023-01-02 08:00:00;;;0\nfar;x;2023-01-02 09:00:00;5;1;1\n")
-        (tmp_path / "weeks/w2.txt").write_text(f'{header}"near";x;"2023-01-02 08:00:00";410;3,5;2\n')
-        matches = city.match_traffic(accidents, sensor_list, traffic_files.read_sensor_hours(spark, str(tmp_path / "weeks")))
+        (weeks / "w1.txt").write_text(f"{header}near;x;2023-01-02 08:00:00;;;0\nfar;x;2023-01-02 09:00:00;5;1;1\n")
+        (weeks / "w2.txt").write_text(f'{header}"near";x;"2023-01-02 08:00:00";410;3,5;2\n')
+        matches = city.match_traffic(accidents, sensor_list, traffic_files.read_sensor_hours(spark, str(weeks)))
         columns = "num_acc", "iu_ac", "debit", "taux_occupation", "week_file", "copies"
         assert rows_of(matches, *columns) == [("1", "near", 410.0, 3.5, "w2.txt", 2)]
 
@@ -56,7 +57,8 @@ class TestDeliveredFiles:
 
     def test_touching_sections_both_match(self, spark, tmp_path):
         path = tmp_path / "sections.csv"
-        path.write_text("route;prD;prF;depPrD;TMJA;ratio_PL\nA0007;0;12;1;100,5;\nA0007;12;20;1;7;9\nA0007;20;0;1;8;8\n")
+        header = "route;prD;prF;depPrD;TMJA;ratio_PL\n"
+        path.write_text(f"{header}A0007;0;12;1;100,5;\nA0007;12;20;1;7;9\nA0007;20;0;1;8;8\n")
         matches = roads.match_sections(
             raw_table(spark, "caracteristiques", [{"num_acc": "1", "dep": "01"}]),
             raw_table(spark, "lieux", [{"voie": "N 7"}, {"voie": "AUTOROUTE A 7"}], num_acc="1", catr="1", pr="12"),
@@ -84,7 +86,8 @@ def test_a_later_element_never_stands_in_for_the_first(spark):
         <b><p:measurementSiteReference id="too deep"/><c><p:speed/></c><vehicleFlowRate> 1,5 </vehicleFlowRate></b>
         <p:measurementTimeDefault>2026-06-01T00:30:00+02:00</p:measurementTimeDefault><p:speed>90</p:speed>
         </p:siteMeasurements><siteMeasurements/></p:a>"""
-    documents = [{"snapshot_id": index, "payload": text} for index, text in enumerate([payload, payload[:-3], None, "no"])]
+    payloads = [payload, payload[:-3], None, "no"]
+    documents = [{"snapshot_id": index, "payload": text} for index, text in enumerate(payloads)]
     measured = feed.measurements(raw_table(spark, "site_snapshots", documents))
     assert plan_of(measured).count("EvalPython") == 1
     assert rows_of(measured) == [(0, 1, None, datetime(2026, 5, 31, 22, 30), 1.5, None), (0, 2, None, None, None, None)]
