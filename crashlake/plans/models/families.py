@@ -45,6 +45,11 @@ class Logistic:
 
     c: float = 1.0
 
+    @property
+    def effort(self) -> float:
+        """Rises with the length of a fit. It is comparable only within a family."""
+        return self.c
+
     @classmethod
     def draw(cls, random: Random) -> Logistic:
         return cls(_log_uniform(random, 0.001, 100))
@@ -67,6 +72,10 @@ class Forest:
     min_leaf: int = 20
     features_per_split: str = "sqrt"
 
+    @property
+    def effort(self) -> float:
+        return self.trees * self.max_depth / self.min_leaf
+
     @classmethod
     def draw(cls, random: Random) -> Forest:
         sizes = random.randint(100, 399), random.randint(4, 29), random.randint(1, 19)
@@ -92,6 +101,10 @@ class Boosting:
     min_leaf: int = 20
     learning_rate: float = 0.05
 
+    @property
+    def effort(self) -> float:
+        return self.trees * self.max_depth
+
     @classmethod
     def draw(cls, random: Random) -> Boosting:
         sizes = random.randint(100, 499), random.randint(3, 14), random.randint(5, 99)

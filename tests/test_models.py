@@ -6,7 +6,6 @@ from datetime import datetime
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
