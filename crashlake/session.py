@@ -15,8 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # A search runs thousands of short jobs, whose shuffles and checkpoints are released only by a collection.
-    "spark.cleaner.periodicGC.interval": "2min",
+    # A search runs over a hundred short jobs a second. Their leftovers must be released as fast as they come,
+    # because each release scans all that remain, and a backlog slows every later job.
+    "spark.cleaner.periodicGC.interval": "30s",
+    "spark.cleaner.referenceTracking.blocking": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
