@@ -16,7 +16,9 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Apply ``action`` to every item and return the results in order.
 
     The actions inherit the caller's job group and scheduler pool. On the first failure or an interrupt the
@@ -29,7 +31,7 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         context.addJobTag(tag)
         return action(item)
 
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Wrapped once per item, because every wrapper owns one mutable copy of the caller's properties.
         futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
         try:

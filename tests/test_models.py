@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crashlake.plans.exploration.queries import raw_baseline_dataset
 from crashlake.plans.lake.features import ENRICHED, FeatureSet, feature_matrix
 from crashlake.plans.lake.queries import accident_frame, silver_usagers
-from crashlake.plans.models import benchmark, experiments, oversight, retraining, search
+from crashlake.plans.models import benchmark, experiments, oversight, queries, retraining, search
 from crashlake.plans.models.explanations import top_contributions
 from crashlake.plans.models.families import Boosting, Forest, Logistic
 from crashlake.plans.models.registry import NoStagedModelError, Registry
@@ -194,6 +194,13 @@ class TestSearch:
             assert trial.best == (trial.draw == 2)
         assert found.best == Logistic(0.1)
 
+    def test_each_tree_family_gets_its_own_best_draw(self, spark, small_dir, monkeypatch):
+        monkeypatch.setattr(search, "draw_recipes", lambda family: [family(trees, 2, 5) for trees in (1, 4)])
+        trials = queries.tune_tree_models(spark, small_dir).toPandas()
+        assert len(trials) == 12 and (trials.learning_rate.isna() == (trials.family == Forest.family)).all()
+        for _, rows in trials.groupby("family"):
+            assert list(rows[rows.best].mean_score) == pytest.approx([rows.groupby("draw").score.mean().max()] * 3)
+
 
 class TestPromotion:
     @pytest.mark.parametrize(
