@@ -1,3 +1,10 @@
 """Road-accident lakehouse on Spark: yearly files to star schema, severity models and service monitoring."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code that tasks run travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlake.session import configured
 from crashlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()`` as well.
 
-    Only a single-process session may leave the setting unset; it then gets a temporary folder.
+    Only a single-process session may leave the setting unset; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -23,6 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="crashlake-")
+        system, location = files.locate(spark, folder)
+        system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -49,6 +53,17 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, a write frees its shuffle files when it ends instead of at some later garbage collection."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def settle(frame: DataFrame, label: str) -> DataFrame:
+    """``materialize`` for a chain of large steps, whose disk need is then that of the largest and not their sum."""
+    with releasing_shuffles(frame.sparkSession):
+        return materialize(frame, label)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, keeping its partitions and their row order."""
     shared_folder(frame.sparkSession)
