@@ -18,7 +18,7 @@ QUALITY_VERDICTS = rf"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words,
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS visible,
-           list_filter(string_split(coalesce(text, ''), chr(10)), line -> regexp_matches(line, {_WORD})) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -38,8 +38,8 @@ WITH texts AS (
            length(regexp_replace(visible, '[^\pL\pM]', '', 'g')) AS n_letters,
            len(regexp_extract_all(visible, '\p{{Lu}}')) AS n_capitals,
            len(regexp_extract_all(visible, '[\p{{Cc}}\x{{FFFD}}]')) AS n_broken,
-           len(list_filter(lines, line -> regexp_matches(line, '^[ \t]*[-*•] '))) AS n_bullet_lines,
-           len(list_filter(lines, line -> regexp_matches(line, '(\.\.\.|…)[ \t\r]*$'))) AS n_ellipsis_lines
+           len(list_filter(lines, lambda line: regexp_matches(line, '^[ \t]*[-*•] '))) AS n_bullet_lines,
+           len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[ \t\r]*$'))) AS n_ellipsis_lines
     FROM texts LEFT JOIN covered USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

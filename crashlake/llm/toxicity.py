@@ -1,8 +1,8 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-A word enters the network as two vectors: one for the word itself, and the sum of those of its character n-grams,
-which carries over to unseen forms of it. Both are looked up by hash, so the model has a fixed size. Labels belong
-to documents, and a document is as toxic as its worst window, in training as in scoring.
+A word enters the network as three vectors: one for the word itself, one for its first few characters and one for all
+its character n-grams; the last two carry over to unseen forms of it. All are looked up by hash, so the model has a
+fixed size. Labels belong to documents, and a document is as toxic as its worst window, in training as in scoring.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ from crashlake.llm.recurrent import Pass, Weights, sigmoid
 from crashlake.llm.words import Words, index_words, portions
 
 WINDOW, STRIDE = 32, 24
-_GRAM_BYTES = (4, 5)
-_HASH_BITS, _DIMENSIONS, _UNITS = 18, 6, 12
+_STEM_BYTES, _GRAM_BYTES = (4, 5, 6, 7, 8), 4
+_PARTS, _HASH_BITS, _DIMENSIONS, _UNITS = 3, 19, 4, 12
 _WINDOWS_AT_ONCE, _SPELLING_BYTES = 512, 1 << 17
 _NETWORK_RATE, _VECTOR_RATE = 0.02, 0.5
 # A feature's toxic share is pulled towards the overall one by so many texts, and smaller log-odds ratios are noise.
@@ -57,37 +57,44 @@ class Training:
 
 
 class _Spellings(NamedTuple):
-    """The rows of the vector table that words use: one each, and a run of rows for their character n-grams."""
+    """The rows of the vector table that words use: one for each word, some for its stems and a run for its n-grams."""
 
     word_rows: np.ndarray
+    stem_rows: np.ndarray
     gram_rows: np.ndarray
     gram_offsets: np.ndarray
 
     @classmethod
     def of(cls, words: pa.Array) -> _Spellings:
+        def rows(keys: np.ndarray, part: int) -> np.ndarray:
+            return ((keys * GOLDEN) >> (64 - _HASH_BITS)).astype(np.int32) + (part << _HASH_BITS)
+
         bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation)
-        data, offsets = string_bytes(pc.binary_join_element_wise("", bare, " " * (max(_GRAM_BYTES) - 2), " "))
-        counts = np.maximum(np.diff(offsets) - max(_GRAM_BYTES) - 1, 1)
-        grams = eight_bytes_from(data)[ranges(offsets[:-1], counts), None] & LOW_BYTES[list(_GRAM_BYTES)]
-        gram_rows = ((grams.ravel() * GOLDEN) >> (64 - _HASH_BITS)).astype(np.int32) + (1 << _HASH_BITS)
-        word_rows = (hash_strings(bare) >> (64 - _HASH_BITS)).astype(np.int32)
-        return cls(word_rows, gram_rows, offsets_of(counts * len(_GRAM_BYTES)))
+        data, offsets = string_bytes(pc.binary_join_element_wise("", bare, " ", " "))
+        following, lengths = eight_bytes_from(data), np.diff(offsets) - 3
+        stems = following[offsets[:-1] + 1, None] & LOW_BYTES[np.minimum(_STEM_BYTES, lengths[:, None] + 1)]
+        counts = np.maximum(lengths + 3 - _GRAM_BYTES, 1)
+        grams = following[ranges(offsets[:-1], counts)] & np.repeat(LOW_BYTES[_GRAM_BYTES * (lengths > 0)], counts)
+        return cls(rows(hash_strings(bare), 0), rows(stems, 1), rows(grams, 2), offsets_of(counts))
 
     def take(self, words: np.ndarray) -> _Spellings:
         starts = self.gram_offsets[words]
         counts = self.gram_offsets[words + 1] - starts
-        return self._make((self.word_rows[words], self.gram_rows[ranges(starts, counts)], offsets_of(counts)))
+        gram_rows = self.gram_rows[ranges(starts, counts)]
+        return self._make((self.word_rows[words], self.stem_rows[words], gram_rows, offsets_of(counts)))
 
     def inputs(self, vectors: np.ndarray) -> np.ndarray:
-        sums = np.add.reduceat(vectors.take(self.gram_rows, axis=0), self.gram_offsets[:-1])
-        return np.concatenate([vectors.take(self.word_rows, axis=0), sums / self._norms()], axis=1)
+        stems = vectors.take(self.stem_rows.T, axis=0).sum(axis=0) / math.sqrt(len(_STEM_BYTES))
+        grams = np.add.reduceat(vectors.take(self.gram_rows, axis=0), self.gram_offsets[:-1]) / self._gram_norms()
+        return np.concatenate([vectors.take(self.word_rows, axis=0), stems, grams], axis=1)
 
     def adjust(self, vectors: np.ndarray, by_input: np.ndarray) -> None:
-        by_word, by_characters = np.split(by_input, 2, axis=1)
+        by_word, by_stems, by_grams = np.split(by_input, _PARTS, axis=1)
         np.add.at(vectors, self.word_rows, by_word)
-        np.add.at(vectors, self.gram_rows, np.repeat(by_characters / self._norms(), np.diff(self.gram_offsets), axis=0))
+        np.add.at(vectors, self.stem_rows, by_stems[:, None] / math.sqrt(len(_STEM_BYTES)))
+        np.add.at(vectors, self.gram_rows, np.repeat(by_grams / self._gram_norms(), np.diff(self.gram_offsets), axis=0))
 
-    def _norms(self) -> np.ndarray:
+    def _gram_norms(self) -> np.ndarray:
         return np.sqrt(np.diff(self.gram_offsets).astype(np.float32))[:, None]
 
 
@@ -115,7 +122,7 @@ def _window_logits(weights: Weights, inputs: np.ndarray, words: np.ndarray, real
 
 
 class ToxicityModel(NamedTuple):
-    """The table of word and n-gram vectors (12 MB) and the network."""
+    """The table of vectors (25 MB) and the network."""
 
     vectors: np.ndarray
     weights: Weights
@@ -147,11 +154,11 @@ class ToxicityModel(NamedTuple):
 
 def _evidence(words: Words, spellings: _Spellings, classes: list[np.ndarray]) -> np.ndarray:
     """Per row of the vector table, how much its presence raises a text's log-odds of being toxic, beyond noise."""
-    texts = np.zeros((2, 2 << _HASH_BITS))
+    texts = np.zeros((2, _PARTS << _HASH_BITS))
     for label, members in enumerate(classes):
         for text in members:
             used = spellings.take(words.index[words.offsets[text] : words.offsets[text + 1]])
-            texts[label, np.append(used.word_rows, used.gram_rows)] += 1
+            texts[label, np.concatenate([used.word_rows, used.stem_rows.ravel(), used.gram_rows])] += 1
     sizes = np.array([[len(members)] for members in classes])
     clean, toxic = (texts + _PRIOR_TEXTS * sizes / sizes.sum()) / sizes
     return np.maximum(np.log(toxic / clean) - _NOISE, 0)
@@ -165,8 +172,8 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: Trai
     without which a few hundred labels would be learned by heart.
     """
     generator = np.random.default_rng(training.seed)
-    vectors = np.zeros((2 << _HASH_BITS, _DIMENSIONS), np.float32)
-    weights = Weights.random(2 * _DIMENSIONS, _UNITS, generator)
+    vectors = np.zeros((_PARTS << _HASH_BITS, _DIMENSIONS), np.float32)
+    weights = Weights.random(_PARTS * _DIMENSIONS, _UNITS, generator)
     words = index_words(texts)
     classes = [np.flatnonzero((toxic == label) & (np.diff(words.offsets) > 0)) for label in (False, True)]
     prior = math.log(toxic_share / (1 - toxic_share))
@@ -188,7 +195,7 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: Trai
         spelled = spellings.take(used)
         reading = _read(weights, spelled.inputs(vectors), numbers, windows.real[:, worst], for_training=True)
         by_weight, by_step = reading.gradients((sigmoid(reading.logits) - labels) / len(labels))
-        by_input = np.zeros((len(used), 2 * _DIMENSIONS), np.float32)
+        by_input = np.zeros((len(used), _PARTS * _DIMENSIONS), np.float32)
         np.add.at(by_input, numbers, by_step.mT * windows.real[:, worst, None])
 
         pace = min(1, 2 * (1 - (step - 1) / training.steps))
