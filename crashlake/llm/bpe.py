@@ -9,21 +9,25 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
-from functools import cache, cached_property
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, cached_property, partial
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from crashlake.llm.arrays import offsets_of, ranges, spans, string_bytes
+from crashlake.llm.corpus import whole_texts
+from crashlake.llm.words import portions
 
+_ENCODED = "doc_id long, ids array<int>"
 # The endings that the byte-level pattern keeps together with an apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -218,32 +222,45 @@ def read_tokenizer(path: str) -> Tokenizer:
     return Tokenizer(definition, _character_classes())
 
 
-def encode(text: Column, tokenizer: Tokenizer) -> Column:
-    """The token ids of a whole text of any length, row by row and without a shuffle.
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
+    for portion in portions(batches, _PORTION_BYTES):
+        yield pa.record_batch({"doc_id": portion["doc_id"], "ids": tokenizer.encode(portion["text"])})
 
-    Null and empty texts have none. Of merges of equal rank the leftmost comes first. No special token is added,
-    but one that is spelled out in the text gets its id.
-    """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = spans(string_bytes(texts)[1], _PORTION_BYTES)
-            yield pa.concat_arrays([tokenizer.encode(texts[first:last]) for first, last in parts])
+def _decoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last in spans(batch["ids"].offsets.to_numpy(), _PORTION_IDS):
+            yield batch[first:last].append_column("text", tokenizer.decode(batch["ids"][first:last]))
+
 
-    return token_ids(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
+def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of the whole text, of any length, for every row and without a shuffle.
+
+    Null and empty texts have no ids. Of merges of equal rank the leftmost comes first. No special token is added,
+    but one that is spelled out in the text gets its id. Repeated rows and null ids pass through.
+    """
+    return whole_texts(documents).mapInArrow(partial(_encoded, tokenizer=tokenizer), _ENCODED)
 
 
-def decode(ids: Column, tokenizer: Tokenizer) -> Column:
-    """The text of token ids, special tokens included.
+def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``doc_id``, ``ids`` and their ``text``, special tokens included, for every row.
 
     A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
+    ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return ids.mapInArrow(partial(_decoded, tokenizer=tokenizer), f"{_ENCODED}, text string")
+
+
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and ``decode`` in one step, with the SHA-256 of the ids (as little-endian 32-bit integers) and text.
+
+    One step needs one Python worker per task, where chaining the two needs the memory of several.
+    """
 
-    @F.arrow_udf("string")
-    def decoded_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            parts = spans(lists.offsets.to_numpy(), _PORTION_IDS)
-            yield pa.concat_arrays([tokenizer.decode(lists[first:last]) for first, last in parts])
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(batches, tokenizer), tokenizer):
+            of_ids = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch["ids"]]
+            of_text = [sha256(text.as_buffer()).hexdigest() for text in batch["text"]]
+            yield batch.drop_columns("text").append_column("ids_sha256", of_ids).append_column("decoded_sha256", of_text)
 
-    return decoded_text(ids)
+    return whole_texts(documents).mapInArrow(digest, f"{_ENCODED}, ids_sha256 string, decoded_sha256 string")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,22 +39,9 @@ def training_mixture(documents: DataFrame) -> Mixture:
 
 
 def tokenized(documents: DataFrame) -> DataFrame:
-    """Each document's token ``ids``, with digests of them (as little-endian 32-bit integers) and of their text."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], "str")
-
-    tokenizer = bpe.read_tokenizer(vocabulary_file(TOKENIZER))
-    # The generator keeps the optimizer from encoding the text again for every use of its ids.
-    encoded = documents.select("doc_id", F.explode(F.array(bpe.encode(F.col("text"), tokenizer))).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    """Each document's token ``ids``, with their number and digests of them and of the text that they decode to."""
+    tokens = bpe.round_trip(documents, bpe.read_tokenizer(vocabulary_file(TOKENIZER)))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256", "ids")
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:

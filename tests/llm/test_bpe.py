@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from crashlake.llm import bpe, queries
 from crashlake.llm.corpus import read_corpus, vocabulary_file
 from tests.llm.support import documents_of, with_clashing_columns
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 FRAGMENTS = [*" \n\t'sdtaS1²é语😀!  \x85\x1c\x00", "  ", "'re", "'ll", "<|endoftext|>", "<|endof", "text|>"]
 
@@ -65,7 +65,7 @@ def test_the_corpus_is_encoded_once_and_without_a_shuffle(spark, theirs, small_d
     rows = read_corpus(spark, small_dir, "documents").select("doc_id", "text").collect()
     found = queries.bpe_round_trip(spark, small_dir)
     assert_same_rows(found.collect(), digests(theirs, rows))
-    assert plan_of(found).count("token_ids(") == 1 and "Exchange" not in plan_of(found)
+    assert plan_of(found).count("MapInArrow") == 1 and "Exchange" not in plan_of(found)
 
 
 def test_odd_rows_have_defined_results(spark, theirs):
@@ -75,6 +75,11 @@ def test_odd_rows_have_defined_results(spark, theirs):
     assert queries.tokenized(documents_of(spark, [])).collect() == []
 
 
+def test_encoding_and_decoding_as_separate_steps_give_the_text_back(spark, ours):
+    encoded = bpe.encode(documents_of(spark, ["It's 😀", None]), ours)
+    assert rows_of(bpe.decode(encoded, ours), "doc_id", "text") == [(0, "It's 😀"), (1, "")]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         bpe.read_tokenizer(vocabulary_file("word_bpe_49k.json"))
