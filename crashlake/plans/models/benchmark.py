@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crashlake.concurrency import map_concurrently
 from crashlake.plans.evaluation.policies import TARGET_RECALL
 from crashlake.plans.lake.features import feature_set
+from crashlake.plans.models.encoding import MAX_FIT_ROWS
 from crashlake.plans.models.families import FAMILIES, Boosting, Recipe
 from crashlake.plans.models.registry import Registry
 from crashlake.plans.models.search import DRAWS, draw_recipes, search, time_ordered_folds
@@ -24,26 +25,40 @@ SERVABLE_FAMILIES = (Boosting.family,)
 
 
 def run_benchmark(
-    matrix: DataFrame, registry: Registry, feature_set_name: str = "enriched", draws: int = DRAWS, promote: bool = True
+    matrix: DataFrame,
+    registry: Registry,
+    feature_set_name: str = "enriched",
+    draws: int = DRAWS,
+    promote: bool = True,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Tune every family on the training years, then ``compare`` the winners."""
     features = feature_set(feature_set_name)
     folded = materialize(time_ordered_folds(matrix), "folds")
-    winners = map_concurrently(
-        registry.spark, lambda family: search(folded, features, draw_recipes(family, draws)).best, FAMILIES.values()
-    )
-    return compare(matrix, registry, winners, feature_set_name, promote)
+
+    def best_of(family: type[Recipe]) -> Recipe:
+        return search(folded, features, draw_recipes(family, draws), max_fit_rows).best
+
+    winners = map_concurrently(registry.spark, best_of, FAMILIES.values())
+    return compare(matrix, registry, winners, feature_set_name, promote, max_fit_rows)
 
 
 def compare(
-    matrix: DataFrame, registry: Registry, recipes: Sequence[Recipe], feature_set_name: str, promote: bool = True
+    matrix: DataFrame,
+    registry: Registry,
+    recipes: Sequence[Recipe],
+    feature_set_name: str,
+    promote: bool = True,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train and record each recipe, and return their ledger rows with ``selected`` and ``promotion``.
 
     With ``promote`` off the verdict is the same, but the staging alias stays where it is.
     """
     features = feature_set(feature_set_name)
-    run_ids = map_concurrently(registry.spark, lambda recipe: registry.record(train(matrix, features, recipe)), recipes)
+    run_ids = map_concurrently(
+        registry.spark, lambda recipe: registry.record(train(matrix, features, recipe, max_fit_rows)), recipes
+    )
     verdicts = judge(registry.runs().where(F.col("run_id").isin(run_ids)))
     chosen = verdicts.where("selected").first()
     summary = f"{chosen.family} (recall {chosen.recall:.3f}, macro F1 {chosen.f1_macro:.3f})"

@@ -1,88 +1,112 @@
-"""From typed features to the weighted vectors that Spark ML fits on."""
+"""From typed features to the weighted vectors that the models are fitted on."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.plans.lake.features import LABEL, FeatureSet
-from crashlake.sources.scratch import checkpoint
+from crashlake.sources.scratch import checkpoint, materialize
 
-# The levels are part of the model, which every task holds. A column with more is no code but free text.
-MAX_LEVELS = 20_000
+# A task that grows trees holds all their training rows, so trees are fitted on a sample of about this many at most.
+MAX_FIT_ROWS = 500_000
 
-# A fit makes hundreds of passes, so tasks should be neither trivially short nor too large to cache.
+# A regression makes several passes, so tasks should be neither trivially short nor very long.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """``rows`` has ``features``, ``label`` and a ``weight`` that gives both classes the same total."""
-
-    features: FeatureSet
-    encoder: PipelineModel
-    rows: DataFrame
-    size: int
-    most_levels: int
-
-
 def slot_features(features: FeatureSet) -> list[str]:
-    """The feature behind each slot of a tree model's vector. A sparse feature has a second one for "missing"."""
+    """The feature behind each slot of a vector. A sparse feature has a second one for "missing"."""
     return [*features.columns, *features.sparse]
 
 
-def with_inputs(frame: DataFrame, features: FeatureSet) -> DataFrame:
-    """Add the encoder's input columns, none of which is ever null."""
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A batch of vectors as the rows of an array."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _with_levels(frame: DataFrame, features: FeatureSet) -> DataFrame:
     # The prefix keeps null and the empty text as levels of their own; Spark ML accepts neither.
     levels = {f"_level_{name}": F.coalesce(F.concat(F.lit("="), name), F.lit("null")) for name in features.categorical}
-    filled = {f"_filled_{name}": F.coalesce(name, F.lit(0.0)) for name in features.sparse}
-    missing = {f"_missing_{name}": F.isnull(name) for name in features.sparse}
-    return frame.withColumns(levels | filled | missing)
+    return frame.withColumns(levels)
 
 
-def _encoder(features: FeatureSet, one_hot: bool) -> Pipeline:
-    def named(prefix: str, names: tuple[str, ...] = features.categorical) -> list[str]:
-        return [f"_{prefix}_{name}" for name in names]
+@dataclass(frozen=True)
+class Encoder:
+    """Numbers the levels seen in training. All unseen levels of a feature share one further number."""
 
-    # An unseen level gets one extra index. One-hot encoding drops that last index, so it sets no input.
-    stages = [StringIndexer(inputCols=named("level"), outputCols=named("index"), handleInvalid="keep")]
-    if one_hot:
-        stages.append(OneHotEncoder(inputCols=named("index"), outputCols=named("hot"), dropLast=True))
-    dense = [*named("hot" if one_hot else "index"), *features.numeric, *features.boolean]
-    slots = [*dense, *named("filled", features.sparse), *named("missing", features.sparse)]
-    return Pipeline(stages=[*stages, VectorAssembler(inputCols=slots, outputCol="features")])
+    features: FeatureSet
+    indexer: StringIndexerModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: FeatureSet) -> Encoder:
+        """Learn the levels of these rows."""
+        names = {prefix: [f"_{prefix}_{name}" for name in features.categorical] for prefix in ("level", "index")}
+        indexer = StringIndexer(inputCols=names["level"], outputCols=names["index"], handleInvalid="keep")
+        return cls(features, indexer.fit(_with_levels(rows, features)))
+
+    @cached_property
+    def level_counts(self) -> list[int]:
+        """How many numbers each categorical feature can get."""
+        return [len(levels) + 1 for levels in self.indexer.labelsArray]
+
+    def encode(self, frame: DataFrame) -> DataFrame:
+        """Add ``vector``, an array of doubles in the order of ``slot_features``."""
+        slots = (
+            *(F.col(f"_index_{name}") for name in self.features.categorical),
+            *map(F.col, (*self.features.numeric, *self.features.boolean)),
+            *(F.coalesce(name, F.lit(0.0)) for name in self.features.sparse),
+            *map(F.isnull, self.features.sparse),
+        )
+        vector = F.array(*(slot.cast("double") for slot in slots)).alias("vector")
+        return self.indexer.transform(_with_levels(frame, self.features)).select(*frame.columns, vector)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """``rows`` has ``vector``, ``label``, their ``order`` and a ``weight`` that gives both classes the same total.
+
+    ``size`` counts the rows that were given, before any sampling.
+    """
+
+    encoder: Encoder
+    rows: DataFrame
+    size: int
 
 
-def prepare(train: DataFrame, features: FeatureSet, one_hot: bool) -> TrainingSet:
+def prepare(train: DataFrame, features: FeatureSet, max_rows: float = math.inf) -> TrainingSet:
     """Learn the levels and class weights from these rows alone, and store the rows encoded.
 
-    Rows are placed and ordered by a hash of their content, so that a seeded fit gives the same model however
-    the input happens to be stored.
+    Rows beyond ``max_rows`` are thinned out, the larger class first. Sampling, placing and ordering go by a hash of
+    each row's content, so a seeded fit gives the same model however the input is stored and on any number of cores.
     """
-    levels = (F.approx_count_distinct(name, 0.2) for name in features.categorical)
-    size, severe, *level_counts = train.agg(F.count("*"), F.count_if(LABEL), *levels).first()
+    hashed = train.withColumn("order", F.xxhash64(*train.columns))
+    counts = _class_sizes(hashed)
+    size = sum(counts)
+    if size > max_rows:
+        severe, other = (max(max_rows / 2, max_rows - (size - count)) / count for count in counts)
+        draw = F.shiftrightunsigned("order", 11) / float(1 << 53)
+        hashed = materialize(hashed.where(draw < F.when(F.col(LABEL), severe).otherwise(other)), "sample")
+        counts = _class_sizes(hashed)
+
+    encoder = Encoder.fit(hashed, features)
+    tasks = math.ceil(max(math.sqrt(sum(counts) / MIN_ROWS_PER_TASK), sum(counts) / MAX_ROWS_PER_TASK))
+    weight = sum(counts) / 2 / F.when(F.col(LABEL), counts[0]).otherwise(counts[1])
+    label = F.col(LABEL).cast("double")
+    rows = encoder.encode(hashed).select("vector", label.alias("label"), weight.alias("weight"), "order")
+    return TrainingSet(encoder, checkpoint(rows.repartition(tasks, "order").sortWithinPartitions("order")), size)
+
+
+def _class_sizes(rows: DataFrame) -> tuple[int, int]:
+    size, severe = rows.agg(F.count("*"), F.count_if(LABEL)).first()
     if severe in (0, size):
         raise ValueError(f"training needs both classes, but {severe} of {size} accidents are severe")
-    for name, count in zip(features.categorical, level_counts, strict=True):
-        if count > MAX_LEVELS:
-            raise ValueError(f"{name} has about {count} levels; a categorical feature may have {MAX_LEVELS}")
-
-    inputs = with_inputs(train, features)
-    encoder = _encoder(features, one_hot).fit(inputs)
-    busy = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
-    tasks = max(busy, math.ceil(size / MAX_ROWS_PER_TASK))
-    placed = inputs.withColumn("_hash", F.xxhash64(*train.columns)).repartition(tasks, "_hash")
-    weight = F.when(F.col(LABEL), size / (2 * severe)).otherwise(size / (2 * (size - severe)))
-    encoded = encoder.transform(placed.sortWithinPartitions("_hash"))
-    rows = encoded.select("features", F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
-    most_levels = max(map(len, encoder.stages[0].labelsArray))
-    if size <= most_levels:
-        # Spark's trees insist on one row per index, including that of unseen levels. A weightless row will do.
-        rows = rows.union(rows.limit(1).withColumn("weight", F.lit(0.0)))
-    return TrainingSet(features, encoder, checkpoint(rows), size, most_levels)
+    return severe, size - severe

@@ -1,39 +1,28 @@
-"""The classifier families: their default settings, their search ranges and their Spark ML estimators."""
+"""The classifier families: their default settings, their search ranges and how they are fitted."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
 from typing import ClassVar
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+import numpy as np
 
-from crashlake.plans.models.encoding import TrainingSet
+from crashlake.operators.trees import Grower, Shape, Tree
 
 SEED = 42
-
-# Spark ML ships a whole ensemble to every task, so a tree's size must not grow with the data. A leaf has to
-# carry at least one part in this many of the training weight, which bounds the leaves whatever the depth.
-MAX_LEAVES_IN_FOREST = 1024
-MAX_LEAVES_IN_BOOSTING = 127
-MIN_BINS = 64
+FOREST_TREES_PER_TASK = 50
+BOOSTING_RIDGE = 10.0
 
 
 def _log_uniform(random: Random, low: float, high: float) -> float:
     return math.exp(random.uniform(math.log(low), math.log(high)))
 
 
-def _tree_parameters(training: TrainingSet, max_depth: int, min_leaf: int, max_leaves: int) -> dict[str, object]:
-    return {
-        "weightCol": "weight",
-        "seed": SEED,
-        "maxDepth": max_depth,
-        "minInstancesPerNode": min_leaf,
-        "minWeightFractionPerNode": 1 / max_leaves,
-        "maxBins": max(MIN_BINS, training.most_levels + 1),
-    }
+def _slots_per_split(rule: str, slots: int) -> int:
+    return max(math.ceil({"sqrt": math.sqrt(slots), "log2": math.log2(slots), "all": slots}[rule]), 1)
 
 
 @dataclass(frozen=True)
@@ -41,31 +30,19 @@ class Logistic:
     """Minimises half the squared coefficients plus ``c`` times the summed, class-balanced log loss."""
 
     family: ClassVar[str] = "logistic_regression"
-    one_hot: ClassVar[bool] = True
 
     c: float = 1.0
 
-    @property
-    def effort(self) -> float:
-        """Rises with the length of a fit. It is comparable only within a family."""
-        return self.c
-
     @classmethod
     def draw(cls, random: Random) -> Logistic:
         return cls(_log_uniform(random, 0.001, 100))
 
-    def estimator(self, training: TrainingSet) -> Estimator:
-        # Spark averages the loss over the weights, which add up to the row count.
-        penalty = 1 / (self.c * training.size)
-        return LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-11)
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest."""
+    """A random forest. Every tree has a seed of its own, so any task can grow any of them."""
 
     family: ClassVar[str] = "random_forest"
-    one_hot: ClassVar[bool] = False
 
     trees: int = 100
     max_depth: int = 8
@@ -74,27 +51,37 @@ class Forest:
 
     @property
     def effort(self) -> float:
-        return self.trees * self.max_depth / self.min_leaf
+        """Rises with the length of a task. It is comparable only within a family."""
+        return self.max_depth * (4 if self.features_per_split == "all" else 1)
 
     @classmethod
     def draw(cls, random: Random) -> Forest:
         sizes = random.randint(100, 399), random.randint(4, 29), random.randint(1, 19)
         return cls(*sizes, random.choice(("sqrt", "log2", "all")))
 
-    def estimator(self, training: TrainingSet) -> Estimator:
-        shape = _tree_parameters(training, self.max_depth, self.min_leaf, MAX_LEAVES_IN_FOREST)
-        # With each row's node cached, the growing trees need not be sent to the tasks again for every level.
-        return RandomForestClassifier(
-            numTrees=self.trees, featureSubsetStrategy=self.features_per_split, cacheNodeIds=True, **shape
-        )
+    def tasks(self) -> list[range]:
+        """The numbers of the trees that each task grows."""
+        numbers = range(self.trees)
+        return [numbers[first : first + FOREST_TREES_PER_TASK] for first in numbers[::FOREST_TREES_PER_TASK]]
+
+    def grow(self, grower: Grower, labels: np.ndarray, weights: np.ndarray, numbers: range) -> Iterator[Tree]:
+        """Each tree fits the labels of a bootstrap sample."""
+        shape = Shape(self.max_depth, self.min_leaf, _slots_per_split(self.features_per_split, grower.slots))
+        for number in numbers:
+            generator = np.random.default_rng([SEED, number])
+            drawn = weights * np.bincount(generator.integers(len(labels), size=len(labels)), minlength=len(labels))
+            yield grower.grow(drawn * labels, drawn, shape, generator)[0]
+
+    def probability(self, summed: np.ndarray) -> np.ndarray:
+        """The mean of the trees."""
+        return summed / self.trees
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees, the family that is deployed. Each level of each tree is one pass over the data."""
+    """Gradient-boosted trees, the family that is deployed. The trees add up to the log-odds."""
 
     family: ClassVar[str] = "boosted_trees"
-    one_hot: ClassVar[bool] = False
 
     trees: int = 300
     max_depth: int = 2
@@ -110,12 +97,28 @@ class Boosting:
         sizes = random.randint(100, 499), random.randint(3, 14), random.randint(5, 99)
         return cls(*sizes, _log_uniform(random, 0.01, 0.2))
 
-    def estimator(self, training: TrainingSet) -> Estimator:
-        shape = _tree_parameters(training, self.max_depth, self.min_leaf, MAX_LEAVES_IN_BOOSTING)
-        # Offered at every split, the department with its hundred levels would win most of them by fitting noise.
-        return GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, featureSubsetStrategy="sqrt", **shape)
+    def tasks(self) -> list[range]:
+        """One task grows all trees, since each depends on those before it."""
+        return [range(self.trees)]
 
-
-Recipe = Logistic | Forest | Boosting
+    def grow(self, grower: Grower, labels: np.ndarray, weights: np.ndarray, numbers: range) -> Iterator[Tree]:
+        """Each tree is a shortened Newton step on the log loss. With balanced classes the log-odds start at 0."""
+        # Offered at every split, the department with its hundred levels would win most of them by fitting noise.
+        shape = Shape(self.max_depth, self.min_leaf, _slots_per_split("sqrt", grower.slots), BOOSTING_RIDGE)
+        generator, log_odds = np.random.default_rng(SEED), np.zeros(len(labels))
+        for _ in numbers:
+            chance = self.probability(log_odds)
+            curvature = weights * np.maximum(chance * (1 - chance), 1e-12)
+            tree, fitted = grower.grow(weights * (labels - chance), curvature, shape, generator)
+            log_odds += self.learning_rate * fitted
+            yield tree._replace(value=self.learning_rate * tree.value)
+
+    def probability(self, summed: np.ndarray) -> np.ndarray:
+        """The logistic function of the sum of the trees."""
+        return 1 / (1 + np.exp(-summed))
+
+
+TreeRecipe = Forest | Boosting
+Recipe = Logistic | TreeRecipe
 
 FAMILIES: dict[str, type[Recipe]] = {kind.family: kind for kind in (Logistic, Forest, Boosting)}

@@ -5,44 +5,56 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlake.operators.reshape import computed_once
 from crashlake.plans.evaluation.reports import DEFAULT_THRESHOLD
 from crashlake.plans.evaluation.scores import SCORES
 from crashlake.plans.lake.features import FeatureSet
-from crashlake.plans.models.encoding import TrainingSet, slot_features, with_inputs
-from crashlake.plans.models.families import FAMILIES, Recipe
+from crashlake.plans.models import ensembles, regression
+from crashlake.plans.models.encoding import Encoder, TrainingSet, slot_features
+from crashlake.plans.models.families import FAMILIES, Logistic, Recipe
 from crashlake.sources import files
 from crashlake.sources.literal import literal_frame
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """``pipeline`` encodes the features and classifies; ``recipe`` holds the settings it was fitted with."""
+    """``parameters`` has one numbered row per tree, or per coefficient of a regression."""
 
-    features: FeatureSet
+    encoder: Encoder
     recipe: Recipe
-    pipeline: PipelineModel
+    parameters: pa.Table
     threshold: float = DEFAULT_THRESHOLD
 
     @classmethod
     def fit(cls, training: TrainingSet, recipe: Recipe) -> SeverityModel:
         """Fit on all rows of the training set. The threshold is not calibrated yet."""
-        classifier = recipe.estimator(training).fit(training.rows)
-        return cls(training.features, recipe, PipelineModel([*training.encoder.stages, classifier]))
+        if isinstance(recipe, Logistic):
+            (coefficients,) = regression.fit_regressions(training, [recipe])
+            parameters = pa.table({"number": range(len(coefficients)), "coefficient": coefficients})
+        else:
+            parameters = ensembles.grow_ensembles(training, [recipe]).drop("recipe").toArrow().sort_by("number")
+        return cls(training.encoder, recipe, parameters)
 
     @property
-    def classifier(self) -> Model:
-        return self.pipeline.stages[-1]
+    def features(self) -> FeatureSet:
+        return self.encoder.features
 
     def score(self, frame: DataFrame, with_vector: bool = False) -> DataFrame:
         """Add ``probabilite``, the probability of being severe. Levels unseen in training are scored too."""
-        scored = self.pipeline.transform(with_inputs(frame, self.features))
-        vector = [vector_to_array(F.col("features")).alias("vector")] if with_vector else []
-        return scored.select(*frame.columns, vector_to_array(F.col("probability"))[1].alias(SCORES.score), *vector)
+        vector = F.col("vector")
+        if isinstance(self.recipe, Logistic):
+            coefficients = self.parameters["coefficient"].to_numpy()[None]
+            score = regression.probabilities(coefficients, self.encoder.level_counts, vector)[0]
+        else:
+            score = ensembles.probability(self.parameters, self.recipe, vector)
+        scored = self.encoder.encode(frame).select("*", computed_once({SCORES.score: score}))
+        return scored if with_vector else scored.drop("vector")
 
     def with_decision(self, scored: DataFrame) -> DataFrame:
         """Add the model's ``threshold`` and whether the probability reaches it (``predicted``)."""
@@ -52,17 +64,24 @@ class SeverityModel:
         """Score and decide."""
         return self.with_decision(self.score(frame))
 
+    def feature_use(self, spark: SparkSession) -> DataFrame:
+        """Per feature, its ``splits`` in all trees and its ``gain_share``. Only for tree models."""
+        slots, gains = (self.parameters[name].combine_chunks().flatten().to_numpy() for name in ("slot", "gain"))
+        split_on, gains = np.array(slot_features(self.features))[slots[slots >= 0]], gains[slots >= 0]
+        uses = ((name, gains[split_on == name]) for name in self.features.columns)
+        rows = ((name, len(own), own.sum() / (gains.sum() or 1)) for name, own in uses)
+        return literal_frame(spark, rows, "feature string, splits bigint, gain_share double")
+
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the gain of all splits, with its rank. Only for tree models."""
-        gains = zip(slot_features(self.features), self.classifier.featureImportances.toArray().tolist(), strict=True)
-        slots = literal_frame(spark, gains, "feature string, gain double")
-        shares = slots.groupBy("feature").agg(F.sum("gain").alias("importance"))
+        """Each feature's share of the gain of all splits, with its rank."""
+        shares = self.feature_use(spark).select("feature", F.col("gain_share").alias("importance"))
         rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
         return shares.withColumn("importance_rank", rank)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder. Its description is written last and marks it as complete."""
-        self.pipeline.write().session(spark).save(f"{path}/pipeline")
+        self.encoder.indexer.write().session(spark).save(f"{path}/levels")
+        spark.createDataFrame(self.parameters).coalesce(1).write.parquet(f"{path}/parameters")
         description = {
             "features": asdict(self.features),
             "family": self.recipe.family,
@@ -78,5 +97,6 @@ class SeverityModel:
         name = description["features"].pop("name")
         features = FeatureSet(name, **{kind: tuple(names) for kind, names in description["features"].items()})
         recipe = FAMILIES[description["family"]](**description["settings"])
-        pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
-        return cls(features, recipe, pipeline, description["threshold"])
+        encoder = Encoder(features, StringIndexerModel.read().session(spark).load(f"{path}/levels"))
+        parameters = spark.read.parquet(f"{path}/parameters").toArrow().sort_by("number")
+        return cls(encoder, recipe, parameters, description["threshold"])

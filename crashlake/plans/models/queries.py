@@ -1,4 +1,4 @@
-"""The model jobs run on a folder of raw tables. Every call trains afresh and uses a new scratch registry."""
+"""The model jobs run on a folder of raw tables. Every call trains afresh, by default into a scratch registry."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from crashlake.plans.exploration.queries import raw_baseline_dataset
 from crashlake.plans.lake.features import BASELINE, ENRICHED, LABEL, TEST_YEAR, feature_matrix
 from crashlake.plans.lake.layout import ACCIDENT
 from crashlake.plans.lake.queries import accident_frame, silver_caracteristiques, silver_usagers
-from crashlake.plans.models import benchmark, experiments, oversight, retraining, search
+from crashlake.plans.lake.star import Star
+from crashlake.plans.models import benchmark, experiments, oversight, retraining, search, serving
 from crashlake.plans.models.explanations import top_contributions
 from crashlake.plans.models.families import FAMILIES, Boosting, Forest, Logistic, Recipe
 from crashlake.plans.models.registry import Registry
@@ -22,6 +23,7 @@ from crashlake.plans.models.training import TEST_METRICS, Trained, train
 from crashlake.plans.service.queries import request_features
 from crashlake.plans.traffic import city
 from crashlake.plans.traffic.queries import city_matches
+from crashlake.sources.reports import store_report
 from crashlake.sources.scratch import materialize, scratch_folder
 from crashlake.sources.tables import read_table
 
@@ -126,9 +128,35 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark.compare(_matrix(spark, data_dir), _registry(spark), recipes, ENRICHED.name).select(*_VERDICT)
 
 
-def retrain_on_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the retraining triggers and, as all years are new, compare the families with their current settings."""
-    return retraining.retrain_if_due(_matrix(spark, data_dir), _registry(spark), datetime.now(UTC), tune=False)
+def retrain_on_trigger(
+    spark: SparkSession, data_dir: str, registry_root: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Rerun the whole benchmark if a trigger fires as of that time. To a new registry, all years are new."""
+    registry = Registry(spark, registry_root) if registry_root else _registry(spark)
+    return retraining.retrain_if_due(_matrix(spark, data_dir), registry, as_of or datetime.now(UTC))
+
+
+def staged_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the staged model still meets the gates in each year of the star after its training years."""
+    accidents = materialize(accident_frame(spark, data_dir), "accidents")
+    star = Star(spark, scratch_folder(spark, "lake"))
+    star.replace_years(accidents)
+    later = star.flatten(year for year in star.years() if year >= TEST_YEAR - 1)
+    return oversight.backtest(feature_matrix(later), _stage(feature_matrix(accidents)))
+
+
+def model_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage a model, replace it with a poorer one and roll back; return the answers to all requests in each phase."""
+    registry = _registry(spark)
+    trained = experiments.train_each(_matrix(spark, data_dir), [ENRICHED, BASELINE], DEPLOYED)
+    wanted, mistaken = map_concurrently(spark, registry.record, trained.values())
+    first_version = registry.promote(wanted)
+    before = registry.load_alias()
+    registry.promote(mistaken)
+    promoted = registry.load_alias()
+    registry.move_alias(first_version)
+    phases = {"before": before, "promoted": promoted, "restored": registry.load_alias()}
+    return serving.compare_versions(phases, request_features(spark, data_dir))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +184,20 @@ def date_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ablation(matrix, _registry(spark), ENRICHED, experiments.WITHOUT_DATE, DEPLOYED)
 
 
-def zone_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every validation and test accident with its national, zone and department threshold."""
-    return experiments.zone_study(train(_matrix(spark, data_dir), BASELINE, DEPLOYED)).accidents
+def _zone_study(spark: SparkSession, data_dir: str) -> experiments.ZoneStudy:
+    return experiments.zone_study(train(_matrix(spark, data_dir), BASELINE, DEPLOYED))
+
+
+def zone_threshold_study(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Every validation and test accident with its three thresholds. What each policy achieves is stored as a report."""
+    study = _zone_study(spark, data_dir)
+    store_report(study.policies, "zone_policy_metrics", report_dir)
+    return study.accidents
+
+
+def zone_policy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model's national and city recall and macro F1 under national, zone and department thresholds."""
+    return _zone_study(spark, data_dir).policies
 
 
 def feature_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,18 +211,33 @@ def raw_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.raw_baseline(matrix, DEPLOYED)
 
 
-def _traffic_gain(spark: SparkSession, data_dir: str, dataset: DataFrame) -> DataFrame:
+def _traffic_gain(spark: SparkSession, data_dir: str, dataset: DataFrame) -> experiments.TrafficGain:
     matrix = experiments.raw_matrix(city.with_sparse_traffic(dataset, city_matches(spark, data_dir)))
-    return experiments.traffic_gain(materialize(matrix, "matrix"), DEPLOYED).metrics
+    return experiments.traffic_gain(materialize(matrix, "matrix"), DEPLOYED)
+
+
+def _city_traffic_gain(spark: SparkSession, data_dir: str) -> experiments.TrafficGain:
+    eligible = city.city_accidents(read_table(spark, data_dir, "caracteristiques")).where("eligible").select(*ACCIDENT)
+    return _traffic_gain(spark, data_dir, lookup(raw_baseline_dataset(spark, data_dir), eligible, ACCIDENT, "left_semi"))
 
 
 def traffic_gain_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sparse city traffic improves the national model, overall and in the city."""
-    return _traffic_gain(spark, data_dir, raw_baseline_dataset(spark, data_dir))
+    return _traffic_gain(spark, data_dir, raw_baseline_dataset(spark, data_dir)).metrics
 
 
-def traffic_gain_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether traffic improves a model of only those city accidents whose place and time are usable."""
-    eligible = city.city_accidents(read_table(spark, data_dir, "caracteristiques")).where("eligible").select(*ACCIDENT)
-    dataset = lookup(raw_baseline_dataset(spark, data_dir), eligible, ACCIDENT, "left_semi")
-    return _traffic_gain(spark, data_dir, dataset).where(F.col("scope") == "city").drop("scope")
+def traffic_gain_city(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Whether traffic improves a model of the city accidents with a usable place and time. Importances are stored."""
+    gain = _city_traffic_gain(spark, data_dir)
+    store_report(gain.importances, "traffic_model_importances", report_dir)
+    return gain.metrics.where(F.col("scope") == "city").drop("scope")
+
+
+def traffic_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the city models with and without traffic, ranked by how often the trees split on them."""
+    return _city_traffic_gain(spark, data_dir).importances
+
+
+def traffic_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class and on average for the city models with and without traffic."""
+    return _city_traffic_gain(spark, data_dir).by_class.where(F.col("scope") == "city").drop("scope")

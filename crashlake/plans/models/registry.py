@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlake.plans.models.model import SeverityModel
 from crashlake.plans.models.training import Trained
 from crashlake.sources import files
+from crashlake.sources.journal import Journal
 
 STAGING = "staging"
 
@@ -71,28 +72,36 @@ class Registry:
         """Make the run's model the next version, point the alias at it and return the version."""
         if not files.exists(self.spark, f"{self.root}/runs/{run_id}.json"):
             raise LookupError(f"{self.root} has no run {run_id}")
-        version = self.append("versions", {"run_id": run_id})
-        self.append(f"aliases/{alias}", {"version": version, "run_id": run_id})
+        version = self.journal("versions").append({"run_id": run_id})
+        self.move_alias(version, alias)
         return version
 
+    def move_alias(self, version: int, alias: str = STAGING) -> None:
+        """Point the alias at a stored version, for example to undo a promotion. No version is added or lost."""
+        self.journal(f"aliases/{alias}").append({"version": version, "run_id": self._run_of(version)})
+
     def has_alias(self, alias: str = STAGING) -> bool:
         """Whether some version carries the alias."""
-        return self.latest(f"aliases/{alias}") is not None
+        return self.journal(f"aliases/{alias}").size() > 0
 
     def load_alias(self, alias: str = STAGING) -> ModelVersion:
         """The version that the alias points at, with its model and threshold."""
-        target = self.latest(f"aliases/{alias}")
+        target = self.journal(f"aliases/{alias}").latest()
         if target is None:
             raise NoStagedModelError(f"no model in {self.root} has the alias {alias!r}; run the benchmark first")
-        return ModelVersion(target["version"], target["run_id"], self.load_run(target["run_id"]))
-
-    def append(self, journal: str, entry: dict) -> int:
-        """Add an entry to one of the registry's numbered journals and return its number."""
-        number = len(files.list_names(self.spark, f"{self.root}/{journal}")) + 1
-        files.publish_text(self.spark, f"{self.root}/{journal}", f"{number:08d}.json", json.dumps(entry))
-        return number
-
-    def latest(self, journal: str) -> dict | None:
-        """A journal's last entry, if it has any."""
-        names = files.list_names(self.spark, f"{self.root}/{journal}")
-        return json.loads(files.read_text(self.spark, f"{self.root}/{journal}/{names[-1]}")) if names else None
+        return self.load_version(target["version"])
+
+    def load_version(self, version: int) -> ModelVersion:
+        """Any version by its number, staged or withdrawn."""
+        run_id = self._run_of(version)
+        return ModelVersion(version, run_id, self.load_run(run_id))
+
+    def journal(self, name: str) -> Journal:
+        """One of the registry's journals."""
+        return Journal(self.spark, f"{self.root}/{name}")
+
+    def _run_of(self, version: int) -> str:
+        entry = self.journal("versions").entry(version)
+        if entry is None:
+            raise LookupError(f"{self.root} has no version {version}")
+        return entry["run_id"]

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators.classification import OUTCOMES, with_recall_and_f1
 from crashlake.plans.evaluation.policies import TARGET_RECALL, national_threshold
 from crashlake.plans.evaluation.scores import SCORES
 from crashlake.plans.lake.features import FeatureSet, in_split
-from crashlake.plans.models.encoding import prepare
-from crashlake.plans.models.families import Recipe
+from crashlake.plans.models.encoding import MAX_FIT_ROWS, prepare
+from crashlake.plans.models.families import Logistic, Recipe
 from crashlake.plans.models.model import SeverityModel
 from crashlake.sources.scratch import materialize
 
@@ -34,9 +35,13 @@ class Trained:
         threshold = self.model.threshold
         outcomes = self.scored.where(in_split("test")).agg(*SCORES.outcome_counts(SCORES.reaches(threshold)))
         metrics = with_test_size(with_recall_and_f1(outcomes)).withColumn("threshold", F.lit(threshold))
-        meets_gates = (F.col("recall") >= TARGET_RECALL) & (F.col("f1_macro") >= MIN_F1_MACRO)
         train_rows = F.lit(self.train_rows).cast("long").alias("train_rows")
-        return metrics.select(train_rows, *TEST_METRICS, meets_gates.alias("meets_gates"))
+        return metrics.select(train_rows, *TEST_METRICS, meets_gates())
+
+
+def meets_gates() -> Column:
+    """Whether ``recall`` and ``f1_macro`` are good enough for a model to be staged."""
+    return ((F.col("recall") >= TARGET_RECALL) & (F.col("f1_macro") >= MIN_F1_MACRO)).alias("meets_gates")
 
 
 def with_test_size(outcomes: DataFrame) -> DataFrame:
@@ -50,9 +55,13 @@ def score_held_out(model: SeverityModel, matrix: DataFrame) -> DataFrame:
     return materialize(scored, "scores")
 
 
-def train(matrix: DataFrame, features: FeatureSet, recipe: Recipe) -> Trained:
-    """Fit and calibrate. The matrix is read several times, so pass a stored one."""
-    training = prepare(matrix.where(in_split("train")), features, recipe.one_hot)
+def train(matrix: DataFrame, features: FeatureSet, recipe: Recipe, max_fit_rows: int = MAX_FIT_ROWS) -> Trained:
+    """Fit and calibrate. The matrix is read several times, so pass a stored one.
+
+    A regression is fitted on all training rows, trees on a sample of them if there are more than ``max_fit_rows``.
+    """
+    max_rows = math.inf if isinstance(recipe, Logistic) else max_fit_rows
+    training = prepare(matrix.where(in_split("train")), features, max_rows)
     model = SeverityModel.fit(training, recipe)
     scored = score_held_out(model, matrix)
     return Trained(replace(model, threshold=national_threshold(scored)), scored, training.size)

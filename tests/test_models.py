@@ -7,30 +7,46 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crashlake.plans.exploration.queries import raw_baseline_dataset
 from crashlake.plans.lake.features import ENRICHED, FeatureSet, feature_matrix
 from crashlake.plans.lake.queries import accident_frame, silver_usagers
-from crashlake.plans.models import benchmark, experiments, oversight, queries, retraining, search
-from crashlake.plans.models.explanations import top_contributions
+from crashlake.plans.models import (
+    benchmark,
+    ensembles,
+    experiments,
+    families,
+    oversight,
+    queries,
+    regression,
+    retraining,
+    search,
+)
+from crashlake.plans.models.encoding import prepare
+from crashlake.plans.models.ensembles import trees_in
+from crashlake.plans.models.explanations import one_row_per_contribution, top_contributions
 from crashlake.plans.models.families import Boosting, Forest, Logistic
+from crashlake.plans.models.model import SeverityModel
 from crashlake.plans.models.registry import NoStagedModelError, Registry
+from crashlake.plans.models.serving import explain, predict
 from crashlake.plans.models.training import train
 from crashlake.plans.service.prediction_log import parse_predictions
 from crashlake.plans.service.queries import request_features, request_validation
-from crashlake.plans.traffic.city import with_sparse_traffic
+from crashlake.plans.traffic.city import city_accidents, with_sparse_traffic
 from crashlake.plans.traffic.queries import city_matches
 from crashlake.sources.delimited import read_lines
 from crashlake.sources.literal import literal_frame
 from crashlake.sources.scratch import materialize
-from crashlake.sources.tables import stream_table
-from crashlake.streaming.scoring import ScoringStream, predict
+from crashlake.sources.tables import read_table, stream_table
+from crashlake.streaming.scoring import ExplainingStream, ScoringStream
 from tests.support import assert_same_rows, deliver_in_pieces, rows_of
 
 SMALL_BOOSTING = Boosting(trees=8, learning_rate=0.5)
 SMALL_FOREST = Forest(trees=5, max_depth=3)
+MANY_ROWS = FeatureSet("many", ("code",), ("speed",))
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +54,12 @@ def matrix(spark, medium_dir):
     return materialize(feature_matrix(accident_frame(spark, medium_dir)), "matrix")
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    columns = "string(id % 50) AS code", "string(id % 25000) AS free_text", "double(id % 997) AS speed"
+    return spark.range(30_000).selectExpr("id", *columns, "pmod(hash(id), 2000) < id % 997 AS is_grave")
+
+
 @pytest.fixture(scope="module")
 def deployed(matrix):
     return train(matrix, ENRICHED, Boosting())
@@ -79,7 +101,9 @@ def newton_probabilities(fit, check, c):
 
 
 class TestTraining:
-    def test_logistic_regression_reaches_the_true_minimum(self, matrix):
+    @pytest.mark.parametrize("newton_limit", [regression.MAX_NEWTON_INPUTS, 0])
+    def test_logistic_regression_reaches_the_true_minimum(self, matrix, monkeypatch, newton_limit):
+        monkeypatch.setattr(regression, "MAX_NEWTON_INPUTS", newton_limit)
         scored = train(matrix, ENRICHED, Logistic()).scored.toPandas()
         exact = newton_probabilities(matrix.where("split = 'train'").toPandas(), scored, 1.0)
         assert np.abs(scored.probabilite - exact).max() < 2e-5
@@ -101,6 +125,32 @@ class TestTraining:
         first, second = (train(rows, ENRICHED, SMALL_FOREST).scored for rows in (matrix, flipped))
         assert_same_rows(rows_of(first, "accident_id", "probabilite"), rows_of(second, "accident_id", "probabilite"))
 
+    def test_the_smallest_leaf_is_the_one_asked_for(self, many_rows):
+        training = prepare(many_rows, MANY_ROWS)
+        for min_leaf in (5, 99):
+            trees = trees_in(SeverityModel.fit(training, Boosting(4, 12, min_leaf)).parameters)
+            assert min(tree.rows.min() for tree in trees) == min_leaf
+
+    def test_the_number_of_cores_does_not_change_a_model(self, many_rows, configure, monkeypatch):
+        def forest_on(cores, trees_per_task):
+            monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+            monkeypatch.setattr(families, "FOREST_TREES_PER_TASK", trees_per_task)
+            configure({"spark.sql.shuffle.partitions": cores})
+            trees = trees_in(SeverityModel.fit(prepare(many_rows.repartition(cores), MANY_ROWS), SMALL_FOREST).parameters)
+            return [tree.value.tolist() for tree in trees]
+
+        assert forest_on(2, 5) == forest_on(4, 2)
+
+    def test_twenty_five_thousand_levels_train(self, many_rows):
+        model = SeverityModel.fit(prepare(many_rows, FeatureSet("wide", ("free_text",), ("speed",))), SMALL_BOOSTING)
+        assert model.encoder.level_counts == [25_001] and model.score(many_rows).dropna().count() == 30_000
+
+    def test_a_bounded_sample_keeps_the_smaller_class_and_the_balance(self, many_rows):
+        training = prepare(many_rows.withColumn("is_grave", F.expr("id < 300")), MANY_ROWS, max_rows=3000)
+        other, severe = rows_of(training.rows.groupBy("label").agg(F.count("*"), F.sum("weight")))
+        assert (training.size, severe[1], other[1]) == (30_000, 300, pytest.approx(2700, rel=0.1))
+        assert other[2] == pytest.approx(severe[2])
+
     def test_one_class_alone_is_an_error(self, matrix):
         with pytest.raises(ValueError, match="both classes"):
             train(matrix.where("is_grave OR split <> 'train'"), ENRICHED, Logistic())
@@ -118,28 +168,25 @@ class TestTraining:
 
 
 class TestExplanations:
-    def test_contributions_equal_shapley_values_by_enumeration(self, spark, matrix, tmp_path):
+    def test_contributions_equal_shapley_values_by_enumeration(self, matrix):
         features = FeatureSet("few", ("departement", "type_collision"), ("vitesse_max", "unused"), ("agglomeration",))
         rows = matrix.withColumn("unused", F.lit(1.0))
         model = train(rows, features, Boosting(trees=3, max_depth=6, learning_rate=0.3)).model
-        model.classifier.save(str(tmp_path / "trees"))
-        nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
-        weights = model.classifier.treeWeights
-
-        def expected_value(tree, index, vector, present):
-            node = nodes[tree, index]
-            if node.leftChild < 0:
-                return node.prediction
-            slot, rule, levels = node.split
-            left = nodes[tree, node.leftChild].rawCount / node.rawCount
+        trees = list(trees_in(model.parameters))
+
+        def expected_value(tree, node, vector, present):
+            slot, child = tree.slot[node], tree.left[node]
+            if slot < 0:
+                return tree.value[node]
+            left = tree.rows[child] / tree.rows[node]
             if slot in present:
-                left = vector[slot] in rule if levels > 0 else vector[slot] <= rule[0]
-            branches = (left, node.leftChild), (1 - left, node.rightChild)
+                left = int(vector[slot] * len(tree.slot) + node in tree.listed if slot < 2 else vector[slot] <= tree.cut[node])
+            branches = (left, child), (1 - left, child + 1)
             return sum(share * expected_value(tree, child, vector, present) for share, child in branches if share)
 
         def shapley(vector, slot):
             def log_odds(present):
-                return sum(2 * weight * expected_value(tree, 0, vector, present) for tree, weight in enumerate(weights))
+                return sum(expected_value(tree, 0, vector, present) for tree in trees)
 
             others = [other for other in range(5) if other != slot]
             subsets = (subset for size in range(5) for subset in combinations(others, size))
@@ -194,10 +241,22 @@ class TestSearch:
             assert trial.best == (trial.draw == 2)
         assert found.best == Logistic(0.1)
 
-    def test_each_tree_family_gets_its_own_best_draw(self, spark, small_dir, monkeypatch):
-        monkeypatch.setattr(search, "draw_recipes", lambda family: [family(trees, 2, 5) for trees in (1, 4)])
-        trials = queries.tune_tree_models(spark, small_dir).toPandas()
-        assert len(trials) == 12 and (trials.learning_rate.isna() == (trials.family == Forest.family)).all()
+    def test_trials_score_in_blocks_as_the_stored_model_does(self, matrix, monkeypatch):
+        monkeypatch.setattr(ensembles, "ROWS_PER_SCORING_TASK", 500)
+        training, rows = prepare(matrix.where("split = 'train'"), ENRICHED), matrix.where("split = 'test'")
+        recipes = [SMALL_BOOSTING, replace(SMALL_BOOSTING, max_depth=5)]
+        expected = [
+            (index, row.is_grave, row.probabilite)
+            for index, recipe in enumerate(recipes)
+            for row in SeverityModel.fit(training, recipe).score(rows).collect()
+        ]
+        assert_same_rows(ensembles.score_recipes(training, recipes, rows).collect(), expected)
+
+    def test_the_full_search_finds_a_good_draw_for_each_tree_family(self, spark, matrix, medium_dir):
+        trials = queries.tune_tree_models(spark, medium_dir).toPandas()
+        severe_share = matrix.where("split = 'train'").toPandas().is_grave.mean()
+        assert (trials[trials.best].mean_score > severe_share + 0.15).all()
+        assert len(trials) == 90 and (trials.learning_rate.isna() == (trials.family == Forest.family)).all()
         for _, rows in trials.groupby("family"):
             assert list(rows[rows.best].mean_score) == pytest.approx([rows.groupby("draw").score.mean().max()] * 3)
 
@@ -231,16 +290,26 @@ class TestPromotion:
             assert (registry.load_alias().version if registry.has_alias() else 0) == versions
         assert registry.runs().count() == 4
 
+    def test_a_rollback_restores_the_answers_and_keeps_both_versions(self, spark, registry, small_dir, monkeypatch):
+        monkeypatch.setattr(queries, "_registry", lambda _: registry)
+        answers = queries.model_rollback(spark, small_dir).toPandas().set_index(["phase", "request_id"]).sort_index()
+        before, promoted = answers.loc["before"], answers.loc["promoted"]
+        assert answers.loc["restored"].equals(before) and set(promoted.modele_version) == {"2"}
+        assert promoted.changed.any() and (promoted.changed == (promoted.gravite_predite != before.gravite_predite)).all()
+        assert (registry.load_alias().version, registry.load_version(2).model.features.name) == (1, "baseline")
+        with pytest.raises(LookupError, match="no version 3"):
+            registry.move_alias(3)
+
     def test_retraining_waits_for_a_reason(self, matrix, registry, monkeypatch):
         quick = {Logistic: Logistic(0.001), Forest: SMALL_FOREST, Boosting: replace(SMALL_BOOSTING, trees=2)}
         monkeypatch.setattr(benchmark, "draw_recipes", lambda family, _: [quick[family]])
 
-        def fired(rows, month, tune=False):
-            report = retraining.retrain_if_due(rows, registry, datetime(2026, month, 1), tune=tune).collect()
+        def fired(rows, month):
+            report = retraining.retrain_if_due(rows, registry, datetime(2026, month, 1)).collect()
             assert all(row.retrained == any(row.fired for row in report) for row in report)
             return {row.trigger: row.detail for row in report if row.fired}
 
-        assert fired(matrix, 1, tune=True)["new_year"].startswith("2019,2020")
+        assert fired(matrix, 1)["new_year"].startswith("2019,2020")
         assert fired(matrix, 3) == {}
         faster = matrix.withColumn("vitesse_max", F.expr("vitesse_max + if(split = 'test', 7, 0)"))
         assert "vitesse_max" in fired(faster, 3)["drift"]
@@ -249,6 +318,16 @@ class TestPromotion:
 
 
 class TestOversight:
+    def test_the_backtest_judges_each_year_at_the_stored_threshold(self, matrix, staged, deployed):
+        later = matrix.where("millesime >= 2022")
+        scored, years = deployed.model.decide(later).toPandas(), oversight.backtest(later, staged).collect()
+        assert sorted(year.millesime for year in years) == sorted(set(scored.millesime))
+        for year in years:
+            rows = scored[scored.millesime == year.millesime]
+            precision = np.mean([rows[rows.probabilite >= p].is_grave.mean() for p in rows[rows.is_grave].probabilite])
+            assert (year.n, year.tp, year.tp + year.fp) == (len(rows), rows[rows.is_grave].predicted.sum(), rows.predicted.sum())
+            assert year.avg_precision == pytest.approx(precision)
+
     def test_drift_is_reported_by_falling_index(self, matrix, staged):
         report = oversight.drift_report(matrix, staged).toPandas()
         assert len(report) == 23 and report.psi.is_monotonic_decreasing
@@ -312,26 +391,49 @@ class TestExperiments:
         assert rows_of(national, "train_rows", "test_rows", "train_with_debit") == [(*sizes, measured)] * 2
         assert rows_of(gain.importances.groupBy("config").count()) == [("with_traffic", 22), ("without_traffic", 20)]
 
+    def test_the_city_models_use_only_eligible_accidents_and_their_reports_agree(self, spark, medium_dir, monkeypatch):
+        monkeypatch.setattr(queries, "DEPLOYED", SMALL_BOOSTING)
+        gain = queries._city_traffic_gain(spark, medium_dir)
+        places = city_accidents(read_table(spark, medium_dir, "caracteristiques")).select("millesime", "num_acc", "eligible")
+        lines = raw_baseline_dataset(spark, medium_dir).toPandas().merge(places.toPandas())
+        fitted, tested = (lines[lines.eligible & years] for years in (lines.millesime < 2022, lines.millesime == 2023))
+        assert not lines.eligible.all()
+
+        by_class, importances = gain.by_class.where("scope = 'city'").toPandas(), gain.importances.toPandas()
+        for row in gain.metrics.where("scope = 'city'").collect():
+            assert (row.train_rows, row.test_rows, row.test_severe) == (len(fitted), len(tested), tested.is_grave.sum())
+            classes = by_class[by_class.config == row.config].set_index("label")
+            assert list(classes.loc["grave", ["predicted", "correct", "recall"]]) == [row.tp + row.fp, row.tp, row.recall]
+            assert list(classes.loc["macro_avg", ["correct", "f1"]]) == [row.tp + row.tn, row.f1_macro]
+            used = importances[importances.config == row.config].sort_values("importance_rank").set_index("feature")
+            assert used.splits.is_monotonic_decreasing and used.gain_share.sum() == pytest.approx(1)
+            assert used.train_filled["heure"] == fitted.heure.count()
+
 
 class TestScoringStream:
     def test_needs_a_staged_model(self, spark, registry, tmp_path):
         with pytest.raises(NoStagedModelError):
             ScoringStream(spark, str(tmp_path), registry)
 
-    def test_logs_each_request_once_despite_redelivery_and_crashes(self, spark, staged, small_dir, tmp_path):
-        class Crashing(ScoringStream):
+    @pytest.mark.parametrize("kind", [ScoringStream, ExplainingStream])
+    def test_logs_each_request_once_despite_redelivery_and_crashes(self, spark, staged, small_dir, tmp_path, kind):
+        class Crashing(kind):
             def process(self, requests, batch_id):
                 super().process(requests, batch_id)
                 raise OSError("stopped before the batch was committed")
 
-        crashing, stream = (kind(spark, str(tmp_path / "scoring"), staged) for kind in (Crashing, ScoringStream))
+        crashing, stream = (each(spark, str(tmp_path / "scoring"), staged) for each in (Crashing, kind))
         for _ in deliver_in_pieces(small_dir, tmp_path, "score_requests", range(2)):
             with pytest.raises(StreamingQueryException):
                 crashing.start(stream_table(spark, str(tmp_path), "score_requests")).awaitTermination()
             stream.start(stream_table(spark, str(tmp_path), "score_requests")).awaitTermination()
 
-        in_one_batch = predict(stream.staged, request_features(spark, small_dir)).collect()
-        assert_same_rows(stream.predictions().collect(), in_one_batch)
+        requests = request_features(spark, small_dir)
+        in_one_batch = {
+            ScoringStream: predict(stream.staged, requests),
+            ExplainingStream: one_row_per_contribution(explain(stream.staged, requests), ["request_id"]),
+        }
+        assert_same_rows(stream.predictions().collect(), in_one_batch[kind].collect())
         faulty = request_validation(spark, small_dir).where("NOT accepted")
         assert rows_of(stream.rejected()) == rows_of(faulty, "request_id", "bad_fields")
-        assert parse_predictions(read_lines(spark, stream.log.path)).dropna().count() == len(in_one_batch)
+        assert parse_predictions(read_lines(spark, stream.log.path)).dropna().count() == requests.count()
