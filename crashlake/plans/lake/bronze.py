@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -17,7 +18,7 @@ from crashlake.operators.joins import union_all
 from crashlake.operators.reshape import one_row_each
 from crashlake.plans.lake.layout import TABLES, layer_table, require_known_table, require_years
 from crashlake.sources import files
-from crashlake.sources.delimited import file_shapes, read_delimited
+from crashlake.sources.delimited import FileShape, file_shapes, read_delimited
 from crashlake.sources.literal import empty_frame
 
 # The spellings that the publisher has used in "<spelling>-<year>.csv", in order of preference.
@@ -43,6 +44,16 @@ class MissingSourceError(FileNotFoundError):
     """A table's file for a year exists under none of its known names."""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The file of one table and year."""
+
+    table: str
+    year: int
+    path: str
+    shape: FileShape
+
+
 def find_source(spark: SparkSession, source_dir: str, table: str, year: int) -> str:
     """The name of the first file that exists among the table's spellings."""
     require_known_table(table)
@@ -59,31 +70,41 @@ def ingest(spark: SparkSession, source_dir: str, lake_root: str, years: Iterable
 
 
 def ingest_files(spark: SparkSession, source_dir: str, lake_root: str, wanted: Iterable[tuple[str, int]]) -> None:
-    """Store the file of each wanted table and year in Bronze, all with the same ingestion time.
+    """Store the file of each wanted table and year in Bronze."""
+    store(spark, inspect_files(spark, source_dir, wanted), lake_root)
+
+
+def inspect_files(spark: SparkSession, source_dir: str, wanted: Iterable[tuple[str, int]]) -> list[Delivery]:
+    """Find the file of each wanted table and year, and learn the shapes of all in one scan."""
+    paths = {file: f"{source_dir}/{find_source(spark, source_dir, *file)}" for file in sorted(set(wanted))}
+    shapes = file_shapes(spark, list(paths.values()))
+    return [Delivery(*file, paths[file], shape) for file, shape in zip(paths, shapes, strict=True)]
+
+
+def store(spark: SparkSession, deliveries: Sequence[Delivery], lake_root: str) -> None:
+    """Store the files in Bronze, all with the same ingestion time.
 
     Every cell stays text and every line stays. Only the id header is renamed, so that all years join alike.
-    All files are found and their headers checked before anything is written.
+    The headers and quotes of all files are checked before anything is written.
     """
     ingested_at = time_literal(datetime.now(UTC))
-    names = {(table, year): find_source(spark, source_dir, table, year) for table, year in sorted(set(wanted))}
-    shapes = dict(zip(names, file_shapes(spark, [f"{source_dir}/{name}" for name in names.values()]), strict=True))
 
-    def read(file: tuple[str, int]) -> DataFrame:
-        lines = read_delimited(spark, f"{source_dir}/{names[file]}", shapes[file].multiline)
+    def read(file: Delivery) -> DataFrame:
+        lines = read_delimited(spark, file.path, file.shape.multiline)
         id_header = next((header for header in ID_HEADERS if header in lines.columns), None)
         if id_header is None:
-            raise ValueError(f"{names[file]} has neither of the id headers {' and '.join(ID_HEADERS)}")
-        provenance = {"ingested_at": ingested_at, "millesime": F.lit(file[1])}
+            raise ValueError(f"{file.path} has neither of the id headers {' and '.join(ID_HEADERS)}")
+        provenance = {"ingested_at": ingested_at, "millesime": F.lit(file.year)}
         return lines.withColumnRenamed(id_header, "num_acc").withColumns(provenance)
 
     # Files with the same header are written by one job, and each year keeps exactly its own columns.
     by_header = defaultdict(list)
-    for (table, year), lines in zip(names, map_concurrently(spark, read, names), strict=True):
-        target = layer_table(spark, lake_root, "bronze", table)
-        if shapes[table, year].has_data:
+    for file, lines in zip(deliveries, map_concurrently(spark, read, deliveries), strict=True):
+        target = layer_table(spark, lake_root, "bronze", file.table)
+        if file.shape.has_data:
             by_header[target, tuple(lines.columns)].append(lines)
         else:
-            target.mark_empty(year, lines)
+            target.mark_empty(file.year, lines)
     run_concurrently(spark, *(partial(target.rewrite, union_all(alike)) for (target, _), alike in by_header.items()))
 
 

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def run(
     again, or resuming after a stop at any point, gives the same lake.
     """
     outcomes = {year: _Outcome(year) for year in sorted(set(years))}
+    deliveries: dict[tuple[str, int], bronze.Delivery] = {}
 
     def find_files(years: list[int]) -> dict[int, str]:
         missing = {}
@@ -63,8 +65,17 @@ def run(
                 missing[year] = str(error)
         return missing
 
+    def inspect(years: list[int]) -> dict[int, str]:
+        for file in bronze.inspect_files(spark, source_dir, product(TABLES, years)):
+            deliveries[file.table, file.year] = file
+        return {}
+
+    def find_lines(years: list[int]) -> dict[int, str]:
+        files = map(deliveries.get, product(TABLES, years))
+        return {file.year: f"{file.path} has no data lines" for file in files if not file.shape.has_data}
+
     def ingest(years: list[int]) -> dict[int, str]:
-        bronze.ingest(spark, source_dir, lake_root, years)
+        bronze.store(spark, [deliveries[file] for file in product(TABLES, years)], lake_root)
         return {}
 
     def clean(years: list[int]) -> dict[int, str]:
@@ -86,6 +97,8 @@ def run(
 
     steps = (
         (find_files, "missing_file"),
+        (inspect, "bronze_failed"),
+        (find_lines, "missing_file"),
         (ingest, "bronze_failed"),
         (clean, "silver_failed"),
         (check, "quality_failed"),

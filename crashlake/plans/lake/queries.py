@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.concurrency import map_concurrently
 from crashlake.plans.lake import accidents, constraints, features, quality, silver
 from crashlake.plans.lake.dimensions import PLACE, DimensionTable
 from crashlake.plans.lake.layout import Tables, raw_tables
@@ -104,5 +103,5 @@ def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = materialize(accidents.candidate_facts(_silver(spark, data_dir)), "candidates")
     history = candidates.where(F.col("reason").isNull() & (F.col("millesime") < features.TEST_YEAR))
     star = Star(spark, scratch_folder(spark, "lake"))
-    map_concurrently(spark, lambda table: table.add_new(history), star.dimensions.values())
+    star.extend_dimensions(history)
     return constraints.audit(star, candidates)

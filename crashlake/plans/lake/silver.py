@@ -126,22 +126,22 @@ def store(
     def store_table(table: str) -> list[tuple]:
         target = _stored(spark, lake_root, table)
         keys = union_all(frame.select(*ACCIDENT) for frame in bronze[table])
-        lines_per_year = keys.groupBy("millesime").agg(F.count("*"), F.count_if(F.col("num_acc").isNull()))
+        repeated = F.count("num_acc") - F.count_distinct("num_acc") if table == "lieux" else F.lit(0)
+        lines_per_year = keys.groupBy("millesime").agg(F.count("*"), F.count_if(F.col("num_acc").isNull()), repeated)
         read, _ = run_concurrently(spark, lines_per_year.collect, lambda: target.rewrite(cleaned[table]))
 
-        filled = {year for year, lines, blank in read if lines > blank}
+        filled = {year for year, lines, blank, _ in read if lines > blank}
         for year in years.union(row.millesime for row in read) - filled:
             target.mark_empty(year, cleaned[table])
         written = dict(target.read(filled).groupBy("millesime").count().collect())
 
         account = []
-        for year, lines, blank in sorted(read):
+        for year, lines, blank, repeats in sorted(read):
             if blank:
                 logger.warning("%s %d: dropped %d blank lines", table, year, blank)
             rows_out = written.get(year, 0)
-            repeats = lines - blank - rows_out
-            if repeats and table != "lieux":
-                raise RuntimeError(f"{table} {year}: stored {rows_out} rows instead of {lines - blank}")
+            if rows_out != lines - blank - repeats:
+                raise RuntimeError(f"{table} {year}: stored {rows_out} rows instead of {lines - blank - repeats}")
             account.append((table, year, lines, blank, repeats, rows_out))
         return account
 

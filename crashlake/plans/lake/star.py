@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.concurrency import map_concurrently, run_concurrently
+from crashlake.concurrency import map_concurrently
 from crashlake.operators.fingerprint import fingerprints
-from crashlake.plans.lake.accidents import BAD_DATE, accident_frame, rejected_lines
+from crashlake.plans.lake.accidents import BAD_DATE, candidate_facts
 from crashlake.plans.lake.dimensions import DIMENSIONS, PLACE, DimensionTable
 from crashlake.plans.lake.layout import Tables
 from crashlake.plans.lake.silver import read_silver
@@ -69,6 +69,15 @@ class Star:
         per_year = counts.join(places, PLACE.key).groupBy("millesime").agg(*totals)
         return per_year.withColumn("place_rows", places.select(F.count("*")).scalar())
 
+    def extend_dimensions(self, accidents: DataFrame) -> None:
+        """Add the accidents' new combinations to all four dimensions, from one pass over the accidents."""
+        columns = [name for dimension in DIMENSIONS for name in dimension.columns]
+        groups = accidents.groupingSets([dimension.columns for dimension in DIMENSIONS], *columns)
+        marks = ((F.grouping(dimension.columns[0]) == 0).alias(f"of_{dimension.name}") for dimension in DIMENSIONS)
+        found = materialize(groups.agg(F.min("millesime").alias("millesime"), *marks), "combinations")
+        tables = self.dimensions.values()
+        map_concurrently(self.spark, lambda table: table.add_new(found.where(f"of_{table.dimension.name}")), tables)
+
     def replace_years(self, accidents: DataFrame, years: Iterable[int] | None = None) -> None:
         """Make the given years (by default those in the frame) hold exactly the frame's accidents.
 
@@ -84,7 +93,7 @@ class Star:
             return
 
         facts = accidents.where(F.col("millesime").isin(*map(int, changed)))
-        map_concurrently(self.spark, lambda table: table.add_new(facts), self.dimensions.values())
+        self.extend_dimensions(facts)
         for table in self.dimensions.values():
             facts = table.with_key(facts)
         self.fact_table.replace(facts, changed, notes=changed)
@@ -111,14 +120,10 @@ def load_silver(star: Star, silver: Tables, years: Iterable[int] | None = None)
     department, a reused number) points to a broken delivery, so its year is refused and stays as it was.
     """
     bad_date = F.col("reason") == BAD_DATE
-    rejects = (
-        rejected_lines(silver["caracteristiques"], silver["usagers"])
-        .groupBy("millesime")
-        .agg(F.count_distinct(F.when(~bad_date, F.col("num_acc"))), F.count_if(bad_date))
-    )
-    counts, accidents = run_concurrently(
-        star.spark, rejects.collect, lambda: materialize(accident_frame(silver), "accidents")
-    )
+    candidates = materialize(candidate_facts(silver), "candidates")
+    rejects = candidates.where(F.isnotnull("reason")).groupBy("millesime")
+    counts = rejects.agg(F.count_distinct(F.when(~bad_date, F.col("accident_id"))), F.count_if(bad_date)).collect()
+    accidents = candidates.where(F.isnull("reason")).drop("reason")
     report = LoadReport(
         refused={year: offenders for year, offenders, _ in sorted(counts) if offenders},
         impossible_dates={year: dates for year, _, dates in sorted(counts) if dates},

@@ -1,26 +1,39 @@
-"""Semicolon-separated and plain text files, read as they are: no trimming, no casting, no inference."""
+"""Semicolon-separated and plain text files, read as they are: no trimming, no casting, no inference.
+
+Every file is split among tasks, also one with line breaks inside quoted cells. A quote opens a cell only at the
+cell's start, and is an ordinary character elsewhere.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_OPTIONS = {
-    "sep": ";",
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    # A file whose header differs from the others' is an error instead of being read by position.
-    "enforceSchema": "false",
-    # With Spark's default marker a quoted empty cell would be null too. Only a bare one is.
-    "nullValue": "\x00null\x00",
-}
+# With Spark's default marker a quoted empty cell would be null too. Only a bare one is.
+_CELL_OPTIONS = {"sep": ";", "escape": '"', "nullValue": "\x00null\x00"}
+# A file whose header differs from the others' is an error instead of being read by position.
+_FILE_OPTIONS = {**_CELL_OPTIONS, "header": "true", "encoding": "UTF-8", "enforceSchema": "false"}
+
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}"|(?!"))[^;]*+'
+_WHOLE_CELLS = rf"{_CELL}(?:;{_CELL})*+"
+# Where a line leaves the reader: between records, inside a quoted cell, or past a quote that cannot end that cell.
+_BETWEEN, _INSIDE, _BROKEN = range(3)
 
 _ROW_IN_TASK_MASK = (1 << 33) - 1
+_LINES_PER_BATCH = 10_000
+
+
+class UnclosedQuoteError(ValueError):
+    """A quoted cell never ends, so the lines after it cannot be told apart."""
 
 
 def place_in_file() -> Column:
@@ -34,7 +47,7 @@ def place_in_file() -> Column:
 
 @dataclass(frozen=True)
 class FileShape:
-    """Whether a file has lines after its header, and whether some line leaves a quote open."""
+    """Whether a file has lines after its header, and whether some line leaves a quoted cell open."""
 
     has_data: bool = False
     multiline: bool = False
@@ -44,9 +57,10 @@ def file_shapes(spark: SparkSession, paths: Sequence[str]) -> list[FileShape]:
     """The shape of each file, from one parallel scan of them all. The files must have different names."""
     if not paths:
         return []
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    line = F.col("value")
+    stays_open = line.contains('"') & ~line.rlike(rf"^{_WHOLE_CELLS}\z")
     per_file = spark.read.text(list(paths)).groupBy("_metadata.file_name")
-    found = per_file.agg(F.count_if(F.trim("value") != "") > 1, F.bool_or(quotes % 2 == 1)).collect()
+    found = per_file.agg(F.count_if(F.trim(line) != "") > 1, F.bool_or(stays_open)).collect()
     shapes = {unquote(name): FileShape(*shape) for name, *shape in found}
     return [shapes.get(path.rpartition("/")[2], FileShape()) for path in paths]
 
@@ -54,13 +68,82 @@ def file_shapes(spark: SparkSession, paths: Sequence[str]) -> list[FileShape]:
 def read_delimited(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The text columns named by the header, plus ``line_no`` and ``source_file``.
 
-    Files are split among tasks. ``multiline`` allows line breaks inside quoted cells; such a file has no
-    recognisable row boundaries, so it is streamed by one task.
+    ``multiline`` is for a single file, with lines ending in LF or CRLF, whose quoted cells may hold line breaks. It
+    costs one more scan and a shuffle, and raises ``UnclosedQuoteError`` if such a cell is never closed.
     """
-    cells = spark.read.options(**_OPTIONS, multiLine=multiline).csv(path)
-    return cells.select(place_in_file().alias("line_no"), F.col("_metadata.file_name").alias("source_file"), "*")
+    cells = spark.read.options(**_FILE_OPTIONS).csv(path)
+    if not multiline:
+        return cells.select(place_in_file().alias("line_no"), F.col("_metadata.file_name").alias("source_file"), "*")
+    parsed = _records(spark, path).withColumn("cells", F.from_csv("record", cells.schema.toDDL(), _CELL_OPTIONS))
+    return parsed.select("line_no", F.lit(path.rpartition("/")[2]).alias("source_file"), "cells.*")
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """``read_delimited`` for one file of any shape."""
+    return read_delimited(spark, path, file_shapes(spark, [path])[0].multiline)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file as ``line_no`` and ``raw_line``."""
     return spark.read.text(path).select(place_in_file().alias("line_no"), F.col("value").alias("raw_line"))
+
+
+def _state_after(state: int, line: str) -> int:
+    if state == _BROKEN or '"' not in line:
+        return state
+    if state == _INSIDE:
+        if not re.match(rf'{_QUOTED}(?:"\r?\Z|";|\Z)', line):
+            return _BROKEN
+        line = f'"{line}'
+    return _BETWEEN if re.fullmatch(_WHOLE_CELLS, line) else _INSIDE
+
+
+def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[str]]]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    return ((split, map(itemgetter(1), lines)) for split, lines in groupby(rows, itemgetter(0)))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The data records of a file as ``line_no`` and ``record``, with the lines of each put together again.
+
+    A task cannot know whether its split starts inside a quoted cell, so a first scan follows both cases. Chaining
+    the outcomes, two per split, tells every split its true start, and the second scan gives each line its record.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.select(F.col("_metadata.file_block_start").alias("split"), F.make_valid_utf8("value").alias("line"))
+
+    def follow_both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, own in _splits(batches):
+            states, records = [_BETWEEN, _INSIDE], [0, 0]
+            for line_no, line in enumerate(own, start=split + 1):
+                for case, state in enumerate(states):
+                    records[case] = line_no if state == _BETWEEN else records[case]
+                    states[case] = _state_after(state, line)
+            yield pa.record_batch({"split": [split], "states": [states], "records": [records]})
+
+    starts, state, record = {}, _BETWEEN, 0
+    outcomes = lines.mapInArrow(follow_both, "split long, states array<long>, records array<long>")
+    for split, states, records in sorted(outcomes.collect()):
+        starts[split] = state, record
+        state, record = states[state], records[state] or record
+        if state == _BROKEN:
+            break
+    if state != _BETWEEN:
+        raise UnclosedQuoteError(f"{path} has a quoted cell that is never closed")
+
+    def assign(split: int, own: Iterator[str]) -> Iterator[tuple[int, int, str]]:
+        (state, record), header = starts[split], None if split == 0 else -1
+        for line_no, line in enumerate(own, start=split + 1):
+            record, state = line_no if state == _BETWEEN else record, _state_after(state, line)
+            header = record if header is None and line.strip() else header
+            if record != header:
+                yield record, line_no, line.removesuffix("\r") if state == _BETWEEN else line
+
+    def assign_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, own in _splits(batches):
+            for rows in batched(assign(split, own), _LINES_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["line_no", "place", "line"])
+
+    assigned = lines.mapInArrow(assign_all, "line_no long, place long, line string")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    return assigned.groupBy("line_no").agg(whole.alias("record")).where(F.trim("record") != "")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlake.operators.joins import union_all
 from crashlake.sources import files
-from crashlake.sources.delimited import file_shapes, read_delimited
+from crashlake.sources.delimited import read_delimited, read_file
 from crashlake.sources.literal import empty_frame
 from crashlake.sources.tables import SCHEMAS
 
@@ -19,7 +19,7 @@ SENSOR_ID_HEADER = "Identifiant arc"
 
 def read_sensors(spark: SparkSession, path: str) -> DataFrame:
     """The city's sensor list."""
-    lines = read_delimited(spark, path, file_shapes(spark, [path])[0].multiline)
+    lines = read_file(spark, path)
     return lines.withColumnRenamed(SENSOR_ID_HEADER, "iu_ac").select("line_no", "iu_ac", "geo_point_2d")
 
 
@@ -34,7 +34,7 @@ def read_sensor_hours(spark: SparkSession, folder: str) -> DataFrame:
 def read_road_sections(spark: SparkSession, path_of_year: Mapping[int, str]) -> DataFrame:
     """The yearly section files. Their headers are matched whatever their case."""
     sections = empty_frame(spark, SCHEMAS["road_sections"])
-    yearly = (read_delimited(spark, path).withColumn("millesime", F.lit(year)) for year, path in path_of_year.items())
+    yearly = (read_file(spark, path).withColumn("millesime", F.lit(year)) for year, path in path_of_year.items())
     lower_case = (lines.toDF(*map(str.lower, lines.columns)) for lines in yearly)
     return union_all([sections, *(lines.select(*sections.columns) for lines in lower_case)])
 

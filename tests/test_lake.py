@@ -9,7 +9,7 @@ from crashlake.cli import main
 from crashlake.plans.exploration.raw import baseline_dataset
 from crashlake.plans.lake import accidents, bronze, features, medallion, quality, queries, silver, star
 from crashlake.plans.lake.dimensions import DATE, DIMENSIONS, PLACE
-from crashlake.plans.lake.layout import MissingYearError
+from crashlake.plans.lake.layout import MissingYearError, raw_tables
 from crashlake.sources import files
 from crashlake.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, raw_table, rows_of, stored_files
@@ -148,6 +148,11 @@ class TestAccidents:
         assert plan.count("Exchange") == 5
         assert not any(f"{column}:" in plan for column in ("adr", "lat", "an_nais", "secu1", "manv"))
 
+    def test_facts_and_rejects_come_from_one_scan_of_the_persons(self, spark, configure, small_dir):
+        configure({"spark.sql.maxMetadataStringLength": 1000})
+        plan = plan_of(accidents.candidate_facts(silver.clean_tables(raw_tables(spark, small_dir))))
+        assert [plan.count(f"{table}.parquet") for table in FILES] == [2, 1, 1, 1]
+
     def test_feature_sets_are_closed(self):
         assert [len(features.feature_set(name).columns) for name in ("baseline", "enriched")] == [19, 23]
         with pytest.raises(ValueError, match="unknown feature set"):
@@ -234,6 +239,12 @@ class TestYearlyRun:
             (2019, "02", 23, "2A", -1, "Non renseigné", 0, False),
         ]
 
+    def test_a_file_without_data_lines_is_missing_and_nothing_is_written(self, spark, source, lake):
+        deliver(source, 2023, vehicules=(FILES["vehicules"].partition("\n")[2], ""))
+        *outcome, cause = medallion.run(spark, str(source), lake, [2023]).first()
+        assert outcome == [2023, "missing_file", 0, 0, 0, 0] and "vehicules-2023.csv" in cause
+        assert not files.exists(spark, lake)
+
     @pytest.mark.parametrize(("failures", "status"), [(2, "loaded"), (3, "gold_failed")])
     def test_a_failed_step_is_retried_twice(self, spark, source, lake, monkeypatch, failures, status):
         deliver(source, 2023)

@@ -1,11 +1,13 @@
 """Files, scratch space and stored tables."""
 
+import csv
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 
 from crashlake.sources import files, scratch
-from crashlake.sources.delimited import FileShape, file_shapes, read_delimited
+from crashlake.sources.delimited import FileShape, UnclosedQuoteError, file_shapes, read_delimited, read_file
 from crashlake.sources.literal import literal_frame
 from crashlake.sources.versioned import VersionedTable
 from tests.support import rows_of, stored_files
@@ -27,6 +29,34 @@ def test_file_shapes_tell_open_quotes_and_empty_files(spark, tmp_path):
     assert shapes == [FileShape(True, False), FileShape(True, True), FileShape(), FileShape()]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_whole_across_splits(spark, configure, tmp_path, ending):
+    random = Random(1)
+    rows = [(str(n), "x" + "".join(random.choices(['"', ";", "\n", "\r\n", "é", " "], k=n % 9))) for n in range(1500)]
+    rows[700] = "700", "a cell that spans many splits\n" * 200
+    with (tmp_path / "long.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=";", lineterminator=ending).writerows([("n", "the text"), *rows])
+    configure({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1})
+    assert spark.read.text(str(tmp_path / "long.csv")).rdd.getNumPartitions() > 20
+    assert [row[1:] for row in rows_of(read_file(spark, str(tmp_path / "long.csv")), "line_no", "n", "the text")] == rows
+
+
+def test_a_stray_quote_is_an_ordinary_character(spark, configure, tmp_path):
+    (tmp_path / "stray.csv").write_text('n;x\n0;12" wheel\n' + "1;\n" * 5000)
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    lines = read_file(spark, str(tmp_path / "stray.csv"))
+    assert lines.rdd.getNumPartitions() > 10
+    assert rows_of(lines.groupBy("x").count()) == [(None, 5000), ('12" wheel', 1)]
+
+
+@pytest.mark.parametrize("rest", ["", '2;"quoted"\n3;\n'])
+def test_an_unclosed_quote_fails_and_names_the_file(spark, configure, tmp_path, rest):
+    (tmp_path / "open.csv").write_text('n;x\n0;"never closed\n' + "1;\n" * 2000 + rest)
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    with pytest.raises(UnclosedQuoteError, match="open.csv"):
+        read_file(spark, str(tmp_path / "open.csv"))
+
+
 def test_scratch_space_is_in_the_shared_folder(spark):
     assert scratch.scratch_folder(spark, "x").startswith(scratch.shared_folder(spark))
 
