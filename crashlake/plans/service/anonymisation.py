@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlake.functions.text import if_exactly
 from crashlake.functions.times import month_label, time_literal
 from crashlake.plans.service.requests import BOOLEAN_FIELDS, INTEGER_FIELDS, parse_requests
+from crashlake.sources.erasable import Eraser
 from crashlake.sources.partitioned import PartitionedTable
 
 KEPT_WHOLE_FOR = timedelta(days=30)
@@ -23,6 +24,7 @@ class RequestArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, "month", _SCHEMA)
+        self.eraser = Eraser(self.table, personal=~F.col("expired"))
 
     def read(self) -> DataFrame:
         """One row per stored request."""
@@ -30,12 +32,14 @@ class RequestArchive:
 
     def add(self, requests: DataFrame) -> None:
         """Store the requests that are not stored yet. A redelivery never restores an anonymised request."""
+        self.eraser.finish()
         state = {"expired": F.lit(False), "residue": F.lit(None).cast("string"), "month": month_label("received_at")}
         rows = requests.dropDuplicates(["request_id"]).withColumns(state).select(*COLUMNS, "month")
         self.table.append(self.table.not_yet_stored(rows, "request_id"))
 
     def anonymise(self, as_of: datetime) -> None:
         """Rewrite the months that hold a request past its time, so that its body and time are gone from storage."""
+        self.eraser.finish()
         due = F.col("received_at") < time_literal(as_of - KEPT_WHOLE_FOR)
         months = [month for (month,) in self.table.read().where(due).select("month").distinct().collect()]
         if not months:
@@ -48,7 +52,7 @@ class RequestArchive:
             "residue": _residue(),
         }
         anonymised = parse_requests(stored.where(due)).withColumns(erased).select(*stored.columns)
-        self.table.rewrite(stored.where(~due.eqNullSafe(True)).unionByName(anonymised))
+        self.eraser.rewrite(stored.where(~due.eqNullSafe(True)).unionByName(anonymised))
 
 
 def _residue() -> Column:

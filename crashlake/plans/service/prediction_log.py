@@ -12,6 +12,7 @@ from crashlake.functions.times import month_label, parse_iso_utc, time_literal
 from crashlake.operators.reshape import computed_once, one_row_each
 from crashlake.operators.stability import number_stability
 from crashlake.plans.evaluation.reports import SEVERE
+from crashlake.sources.erasable import Eraser
 from crashlake.sources.partitioned import PartitionedTable
 
 RETENTION_MONTHS = 12
@@ -53,14 +54,17 @@ class PredictionTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = PartitionedTable(spark, path, "log_day", _SCHEMA)
+        self.eraser = Eraser(self.table, personal=F.isnull("erased_rows"))
 
     def read(self) -> DataFrame:
         """The stored predictions with their ``log_day``."""
         return self.table.read().where(F.isnull("erased_rows")).select(*COLUMNS, "log_day")
 
     def load(self, lines: DataFrame) -> None:
-        """Add the predictions among the lines that are not stored yet, however late they come."""
+        """Add the predictions among the lines that are not stored yet. Those of a time that was erased stay out."""
         dated = parse_predictions(lines).withColumn("log_day", F.col("logged_at").cast("date"))
+        if erased_before := self.eraser.finish().get("erased_before"):
+            dated = dated.where(F.col("logged_at") >= time_literal(datetime.fromisoformat(erased_before)))
         new = self.table.not_yet_stored(dated, "line_digest")
         # Ranges of time give each task few days to write, and share a busy day among several tasks.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,19 +74,21 @@ class PredictionTable:
         """Erase the predictions that are more than twelve months old from storage.
 
         Each day that holds any is rewritten with its younger rows, if it has some, and a receipt that says how
-        many were erased. What is due is found from what is stored, so the next run finishes an interrupted one.
+        many were erased. The next load or retention finishes an interrupted one.
         """
-        cutoff = time_literal(as_of) - F.make_ym_interval(months=F.lit(RETENTION_MONTHS))
-        expired = F.col("logged_at") < cutoff
-        last_day = str(self.spark.range(1).select(cutoff.cast("date")).first()[0])
-        due = self.table.read(day for day in self.table.partitions() if day <= last_day).where(expired)
+        self.eraser.finish()
+        kept_for = F.make_ym_interval(months=F.lit(RETENTION_MONTHS))
+        (cutoff,) = self.spark.range(1).select(time_literal(as_of) - kept_for).first()
+        expired = F.col("logged_at") < time_literal(cutoff)
+        due = self.table.read(day for day in self.table.partitions() if day <= str(cutoff.date())).where(expired)
         days = [day for (day,) in due.select("log_day").distinct().collect()]
         if not days:
             return
         stored = self.table.read(days)
         receipts = stored.where(expired).groupBy("log_day").agg(F.count("*").alias("erased_rows"))
         spread = receipts.repartition(min(len(days), self.spark.sparkContext.defaultParallelism), "log_day")
-        self.table.rewrite(stored.where(~expired.eqNullSafe(True)).unionByName(spread, allowMissingColumns=True))
+        staying = stored.where(~expired.eqNullSafe(True)).unionByName(spread, allowMissingColumns=True)
+        self.eraser.rewrite(staying, {"erased_before": cutoff.isoformat()})
 
     def retention_account(self) -> DataFrame:
         """Per day, the rows that were ever stored and those that still are."""

@@ -70,6 +70,7 @@ def test_times_do_not_depend_on_the_session_zone(check, configure, zone):
 
 def test_only_one_complete_json_object_is_parsed(check):
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}", '{"b":NaN}']
+    broken += ['{"a":1},null]', '{"a":1},null] x', '{"a":1}]', '{"a":1},{"_end_of_text":""}]', '{"a":1},{"b":[1']
     whole = dict.fromkeys(['{"a":1}', ' {\n"A":1}\n', "{}"], True)
     check(jsons.parse_object("x", {"a": "string"}).isNotNull(), whole | dict.fromkeys(broken, False))
 

@@ -1,15 +1,18 @@
 """Requests, their archive and the prediction log. All requests and log lines here are made up for the tests."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from crashlake.plans.lake.features import ENRICHED, feature_matrix
 from crashlake.plans.lake.queries import accident_frame
 from crashlake.plans.service import requests
 from crashlake.plans.service.anonymisation import RequestArchive
-from crashlake.plans.service.prediction_log import PredictionTable
+from crashlake.plans.service.prediction_log import PredictionTable, parse_predictions
+from crashlake.sources.partitioned import PartitionedTable
 from tests.support import raw_table, rows_of, stored_files
 
 REQUEST = {
@@ -24,6 +27,22 @@ def on_disk(folder):
     return repr([pq.read_table(path).to_pylist() for path in stored_files(folder)])
 
 
+@contextmanager
+def stopped_inside_the_commit(monkeypatch):
+    """Stop at the worst moment: the old files are replaced, and the rows that stay are not written yet."""
+    rewrite = PartitionedTable.rewrite
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartitionedTable, "rewrite", lambda *arguments: rewrite(*arguments) or 1 / 0)
+        yield
+
+
+@pytest.mark.parametrize("tail", [",null]", ",null] x"])
+def test_nothing_may_follow_the_object(spark, tail):
+    body = json.dumps(REQUEST | {"event": "prediction", "timestamp": "2026-01-01T00:00:00Z"}) + tail
+    assert requests.parse_requests(raw_table(spark, "score_requests", [{"body": body}])).first().bad_fields == "body"
+    assert parse_predictions(raw_table(spark, "prediction_log", [{"raw_line": body}])).count() == 0
+
+
 def test_validation_names_every_faulty_field(spark):
     cases = [
         ({"meteo": "-1", "flag_pieton": "true", "departement": "", "extra": {"a": [1]}}, ""),
@@ -62,6 +81,19 @@ def test_anonymisation_removes_old_requests_from_storage_for_good(spark, tmp_pat
         assert not any(trace in on_disk(tmp_path) for trace in ("Nonyme", "bakery", "23:47"))
 
 
+def test_a_stopped_anonymisation_loses_nothing_and_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    rows = [{"request_id": day, "received_at": datetime(2026, 5, day), "body": f"of day {day}"} for day in (10, 20)]
+    RequestArchive(spark, str(tmp_path)).add(raw_table(spark, "score_requests", rows))
+    with stopped_inside_the_commit(monkeypatch):
+        RequestArchive(spark, str(tmp_path)).anonymise(datetime(2026, 6, 15))
+    archive = RequestArchive(spark, str(tmp_path))
+    archive.anonymise(datetime(2026, 6, 15))
+    assert rows_of(archive.read(), "request_id", "body") == [(10, None), (20, "of day 20")]
+    assert "of day 10" not in on_disk(tmp_path)
+    archive.anonymise(datetime(2026, 6, 25))
+    assert archive.read().count() == 2 and "of day" not in on_disk(tmp_path)
+
+
 class TestPredictionTable:
     TIMES = ["2025-06-30T10:00:00Z", "2025-07-01T13:59:59+02:00", "2025-07-01T12:00:00Z", "2027-01-01T00:00:00Z"]
     AS_OF = datetime(2026, 7, 1, 12)
@@ -88,3 +120,15 @@ class TestPredictionTable:
         before = stored_files(tmp_path)
         table.apply_retention(self.AS_OF)
         assert stored_files(tmp_path) == before
+
+    def test_a_stop_inside_the_commit_and_daily_reruns_give_the_same_account(self, spark, tmp_path, monkeypatch):
+        PredictionTable(spark, str(tmp_path)).load(self.lines(spark, self.TIMES))
+        with stopped_inside_the_commit(monkeypatch):
+            PredictionTable(spark, str(tmp_path)).apply_retention(self.AS_OF)
+        for _ in range(2):
+            table = PredictionTable(spark, str(tmp_path))
+            table.load(self.lines(spark, self.TIMES))
+            table.apply_retention(self.AS_OF)
+            assert [row[1:] for row in rows_of(table.retention_account())] == [(1, 0), (2, 1), (1, 1)]
+            assert rows_of(table.read(), "modele_version") == [(time,) for time in self.TIMES[2:]]
+            assert [time in on_disk(tmp_path) for time in self.TIMES] == [False, False, True, True]
