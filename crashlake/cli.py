@@ -14,6 +14,7 @@ from crashlake.plans.lake import bronze, medallion, quality, silver, star
 from crashlake.plans.lake.features import FEATURE_SETS, feature_matrix
 from crashlake.plans.models import oversight
 from crashlake.plans.models.benchmark import run_benchmark
+from crashlake.plans.models.encoding import MAX_FIT_ROWS
 from crashlake.plans.models.registry import Registry
 from crashlake.plans.models.retraining import retrain_if_due
 from crashlake.plans.models.search import DRAWS
@@ -24,14 +25,14 @@ from crashlake.plans.traffic.sites import site_reference
 from crashlake.session import build_session
 from crashlake.sources import traffic_files
 from crashlake.sources.delimited import read_lines
+from crashlake.sources.reports import store_report
 from crashlake.sources.scratch import materialize
 from crashlake.sources.tables import read_table, stream_table
 from crashlake.streaming.monitor import ServiceMonitor
-from crashlake.streaming.scoring import ScoringStream
+from crashlake.streaming.scoring import ExplainingStream, ScoringStream
+from crashlake.streaming.silence import SilenceWatch
 from crashlake.streaming.traffic import AccidentTraffic, LatestMeasurements
 
-SHOWN_ROWS = 200
-
 OPTIONS = {
     "source": {"required": True, "help": "folder of the yearly CSV files"},
     "lake": {"required": True, "help": "root of the lake: a path or a URI such as s3a://bucket/lake"},
@@ -40,6 +41,12 @@ OPTIONS = {
     "feature_set": {"choices": list(FEATURE_SETS), "default": "enriched"},
     "test_year": {"type": int, "help": "default: the latest year in the star; the year before it validates"},
     "draws": {"type": int, "default": DRAWS, "help": "random settings to try per family"},
+    "max_fit_rows": {"type": int, "default": MAX_FIT_ROWS, "help": "trees are fitted on a sample beyond this"},
+    "version": {"required": True, "type": int, "help": "a model version of the registry"},
+    "explain": {"action": "store_true", "help": "log the five largest contributions with each prediction"},
+    "first": {"required": True, "type": datetime.fromisoformat, "help": "the first minute to evaluate, ISO 8601"},
+    "last": {"required": True, "type": datetime.fromisoformat, "help": "the last minute to evaluate, ISO 8601"},
+    "reports": {"help": "store the results as new Parquet tables in this folder instead of printing them"},
     "compare_only": {"action": "store_true", "help": "leave the staging alias where it is"},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO 8601 time, UTC unless it has an offset; default: now"},
     "sensors": {"required": True, "help": "the sensor list"},
@@ -87,11 +94,12 @@ def benchmark(
     feature_set: str,
     test_year: int | None,
     draws: int,
+    max_fit_rows: int,
     compare_only: bool,
 ) -> None:
     """Tune and compare the model families, and stage the best if it passes the gates."""
     matrix = _matrix(spark, lake, test_year)
-    _show(run_benchmark(matrix, Registry(spark, registry), feature_set, draws, promote=not compare_only))
+    _show(run_benchmark(matrix, Registry(spark, registry), feature_set, draws, not compare_only, max_fit_rows))
 
 
 def retrain(spark: SparkSession, lake: str, registry: str, feature_set: str, as_of: datetime | None) -> None:
@@ -99,16 +107,28 @@ def retrain(spark: SparkSession, lake: str, registry: str, feature_set: str, as_
     _show(retrain_if_due(_matrix(spark, lake), Registry(spark, registry), as_of or datetime.now(UTC), feature_set))
 
 
-def drift(spark: SparkSession, lake: str, registry: str, test_year: int | None) -> None:
+def stage(spark: SparkSession, registry: str, version: int) -> None:
+    """Move the staging alias to a stored version, for example to undo a promotion."""
+    Registry(spark, registry).move_alias(version)
+
+
+def backtest(spark: SparkSession, lake: str, registry: str, years: list[int], reports: str | None) -> None:
+    """Check per year of the star whether the staged model still meets the gates."""
+    matrix = feature_matrix(star.Star(spark, lake).flatten(years))
+    _deliver(oversight.backtest(matrix, Registry(spark, registry)), "backtest", reports)
+
+
+def drift(spark: SparkSession, lake: str, registry: str, test_year: int | None, reports: str | None) -> None:
     """Report the drift of the staged model's inputs and probabilities."""
-    _show(oversight.drift_report(_matrix(spark, lake, test_year), Registry(spark, registry)))
+    _deliver(oversight.drift_report(_matrix(spark, lake, test_year), Registry(spark, registry)), "drift", reports)
 
 
-def fairness(spark: SparkSession, lake: str, registry: str, test_year: int | None) -> None:
+def fairness(spark: SparkSession, lake: str, registry: str, test_year: int | None, reports: str | None) -> None:
     """Audit the staged model's decisions by sex and age band."""
     year = test_year or _latest_year(spark, lake)
     persons = silver.read_silver(spark, lake, [year])["usagers"]
-    _show(oversight.fairness_audit(_matrix(spark, lake, year), persons, Registry(spark, registry)))
+    audit = oversight.fairness_audit(_matrix(spark, lake, year), persons, Registry(spark, registry))
+    _deliver(audit, "fairness", reports)
 
 
 def match_traffic(spark: SparkSession, lake: str, years: list[int], sensors: str, readings: str, out: str) -> None:
@@ -119,22 +139,24 @@ def match_traffic(spark: SparkSession, lake: str, years: list[int], sensors: str
     _show(city.traffic_by_severity(city.store_enriched(matches, out)))
 
 
-def match_sections(spark: SparkSession, lake: str, years: list[int], sections: list[str]) -> None:
+def match_sections(spark: SparkSession, lake: str, years: list[int], sections: list[str], reports: str | None) -> None:
     """Report how many road lines of Bronze years can be tied to a traffic section."""
     raw = bronze.read_bronze(spark, lake, years)
     delivered = traffic_files.read_road_sections(spark, dict(zip(years, sections, strict=True)))
-    _show(roads.lines_per_category(raw["lieux"]))
-    _show(roads.match_funnel(raw["lieux"], roads.match_sections(raw["caracteristiques"], raw["lieux"], delivered)))
+    matches = roads.match_sections(raw["caracteristiques"], raw["lieux"], delivered)
+    _deliver(roads.lines_per_category(raw["lieux"]), "road_categories", reports)
+    _deliver(roads.match_funnel(raw["lieux"], matches), "section_funnel", reports)
 
 
-def feed_coverage(spark: SparkSession, snapshots: str, sites: str) -> None:
+def feed_coverage(spark: SparkSession, snapshots: str, sites: str, reports: str | None) -> None:
     """Report how complete and locatable the national feed is."""
-    _show(feed.site_coverage(traffic_files.read_site_snapshots(spark, snapshots), read_lines(spark, sites)).by_operator)
+    coverage = feed.site_coverage(traffic_files.read_site_snapshots(spark, snapshots), read_lines(spark, sites))
+    _deliver(coverage.by_operator, "feed_coverage", reports)
 
 
-def score(spark: SparkSession, tables: str, registry: str, out: str, interval: str | None) -> None:
+def score(spark: SparkSession, tables: str, registry: str, out: str, explain: bool, interval: str | None) -> None:
     """Score the stream of requests with the staged model."""
-    stream = ScoringStream(spark, out, Registry(spark, registry))
+    stream = (ExplainingStream if explain else ScoringStream)(spark, out, Registry(spark, registry))
     stream.start(stream_table(spark, tables, "score_requests"), interval).awaitTermination()
 
 
@@ -143,10 +165,15 @@ def monitor(spark: SparkSession, tables: str, out: str, interval: str | None) ->
     ServiceMonitor(spark, out).start(stream_table(spark, tables, "http_calls"), interval).awaitTermination()
 
 
+def watch_silence(
+    spark: SparkSession, tables: str, out: str, first: datetime, last: datetime, interval: str | None
+) -> None:
+    """Keep the service-down alert up to date for every minute of a span."""
+    SilenceWatch(spark, out, first, last).start(stream_table(spark, tables, "http_calls"), interval).awaitTermination()
+
+
 def follow_feed(spark: SparkSession, tables: str, out: str, interval: str | None) -> None:
     """Keep each national site's latest measurement up to date."""
-    # Spark reads 4,096 rows at a time by default, which would be gigabytes of XML.
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", 128)
     latest = LatestMeasurements(spark, out, site_reference(read_table(spark, tables, "site_lines")))
     latest.start(stream_table(spark, tables, "site_snapshots"), interval).awaitTermination()
 
@@ -174,9 +201,9 @@ def archive_requests(spark: SparkSession, tables: str, out: str, as_of: datetime
 
 COMMANDS = (
     *(run, ingest, clean, check, load),
-    *(benchmark, retrain, drift, fairness),
+    *(benchmark, retrain, stage, backtest, drift, fairness),
     *(match_traffic, match_sections, feed_coverage),
-    *(score, monitor, follow_feed, follow_readings),
+    *(score, monitor, watch_silence, follow_feed, follow_readings),
     *(archive_predictions, archive_requests),
 )
 
@@ -194,7 +221,16 @@ def _matrix(spark: SparkSession, lake: str, test_year: int | None = None) -> Dat
 
 
 def _show(report: DataFrame) -> None:
-    report.show(SHOWN_ROWS, truncate=False)
+    stored = report.persist()
+    stored.show(stored.count(), truncate=False)
+    stored.unpersist()
+
+
+def _deliver(report: DataFrame, name: str, folder: str | None) -> None:
+    if folder:
+        store_report(report, name, folder)
+    else:
+        _show(report)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

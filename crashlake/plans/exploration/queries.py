@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.plans.exploration import raw, severity
+from crashlake.plans.exploration import raw, reidentification, severity
 from crashlake.plans.lake.features import feature_matrix
 from crashlake.plans.lake.layout import raw_tables
 from crashlake.plans.lake.queries import accident_frame
@@ -61,3 +61,8 @@ def flag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, severe share and class weights of each temporal split."""
     return severity.by_split(feature_matrix(accident_frame(spark, data_dir)))
+
+
+def reidentification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accidents are alone in their place and date, from raw coordinates down to what Gold keeps."""
+    return reidentification.audit(read_table(spark, data_dir, "caracteristiques"))

@@ -1,6 +1,6 @@
 """The descriptive statistics restated in DuckDB SQL over the raw tables."""
 
-from crashlake.functions.sql import integer, share, trimmed
+from crashlake.functions.sql import decimal, integer, integers, share, trimmed
 from crashlake.plans.lake.sql import ACCIDENT_FRAME, FEATURE_MATRIX, PERSONS_PER_ACCIDENT, VEHICLES_PER_ACCIDENT
 
 _ROAD = "catr circ nbv vosp prof plan surf infra situ vma".split()
@@ -81,3 +81,20 @@ SELECT split, {_RATE}, {share("n", "2 * severe")} AS weight_severe, {share("n",
        {share("n - severe", "severe")} AS positive_ratio
 FROM ({FEATURE_MATRIX}) GROUP BY split
 """
+
+ACCIDENTS_ALONE_IN_THEIR_CELL = f"""
+WITH accidents AS (
+    SELECT millesime, {decimal("lat")} AS lat, {decimal("lon")} AS lon, com, dep, {integers("INTEGER", "an")},
+           {integers("TINYINT", "mois jour")}, {integer("substr(hrmn, 1, 2)")} AS heure
+    FROM caracteristiques WHERE num_acc IS NOT NULL
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY millesime, num_acc)),
+cells (millesime, granularity, n) AS (
+    SELECT millesime, 'point_day', count(*) FROM accidents GROUP BY millesime, lat, lon, com, dep, an, mois, jour
+    UNION ALL SELECT millesime, 'commune_day', count(*) FROM accidents GROUP BY millesime, com, dep, an, mois, jour
+    UNION ALL SELECT millesime, 'department_day', count(*) FROM accidents GROUP BY millesime, dep, an, mois, jour
+    UNION ALL
+    SELECT millesime, 'department_month_hour', count(*) FROM accidents GROUP BY millesime, dep, an, mois, heure)
+SELECT millesime, granularity, sum(n)::BIGINT AS accidents, count(*) AS cells, count(*) FILTER (n = 1) AS alone,
+       alone / sum(n) AS alone_share
+FROM cells GROUP BY millesime, granularity
+"""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.concurrency import run_concurrently
@@ -15,6 +16,7 @@ from crashlake.functions.stats import sum_if
 from crashlake.functions.text import to_decimal
 from crashlake.functions.times import parse_iso_utc
 from crashlake.plans.traffic.sites import data_lines, site_reference
+from crashlake.session import configured
 from crashlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -24,11 +26,16 @@ NO_MEASUREMENT_FROM_KMH = 200
 UNKNOWN_OPERATOR = "Inconnu"
 
 
+def reading_snapshots(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions and streams that scan snapshots. Spark's usual 4,096 rows at a time would be gigabytes of XML."""
+    return configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": "128"})
+
+
 def _measurement_texts(payload: str) -> Column:
     """Per document the four texts of each measurement, in order; null if it is not well-formed XML.
 
     This is the one step in Python. ``from_xml`` needs a fixed nesting and keeps parts of cut-off documents,
-    and ``xpath`` fails the whole job on them. The helpers are nested so that executors need only PySpark.
+    and ``xpath`` fails the whole job on them.
     """
     names = ("site", "time", "flow", "speed")
 
@@ -117,11 +124,12 @@ def site_coverage(snapshots: DataFrame, site_lines: DataFrame) -> Coverage:
         F.count("avg_speed_kmh").alias("speeds"),
         F.count_if("unreadable").alias("unreadable"),
     )
-    per_site, bad_lines = run_concurrently(
-        snapshots.sparkSession,
-        lambda: materialize(counts, "site-counts"),
-        data_lines(site_lines).where("NOT usable").count,
-    )
+    with reading_snapshots(snapshots.sparkSession):
+        per_site, bad_lines = run_concurrently(
+            snapshots.sparkSession,
+            lambda: materialize(counts, "site-counts"),
+            data_lines(site_lines).where("NOT usable").count,
+        )
     bad_documents = per_site.agg(F.sum("unreadable")).first()[0] or 0
     if bad_documents or bad_lines:
         logger.warning("skipped %d unreadable snapshots and %d unreadable site lines", bad_documents, bad_lines)

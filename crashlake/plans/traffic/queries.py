@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.operators.joins import lookup
@@ -11,11 +9,10 @@ from crashlake.plans.exploration.raw import labels
 from crashlake.plans.lake.layout import ACCIDENT
 from crashlake.plans.traffic import city, feed, roads, sensors, sites
 from crashlake.plans.traffic.located import first_lines
-from crashlake.sources.scratch import scratch_folder
+from crashlake.sources.reports import store_report
+from crashlake.sources.scratch import materialize, scratch_folder
 from crashlake.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
@@ -93,10 +90,9 @@ def road_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.lines_per_category(read_table(spark, data_dir, "lieux"))
 
 
-def road_section_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of road lines that can be tied to a section, per year. The busiest categories are logged."""
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("road lines per category: %s", dict(road_category_counts(spark, data_dir).take(20)))
+def road_section_funnel(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The share of road lines that can be tied to a section, per year. The lines of all categories are stored."""
+    store_report(road_category_counts(spark, data_dir), "road_category_counts", report_dir)
     return roads.match_funnel(read_table(spark, data_dir, "lieux"), road_section_match(spark, data_dir))
 
 
@@ -112,7 +108,8 @@ def nearest_national_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's XML snapshots as one row per site measurement."""
-    return feed.measurements(read_table(spark, data_dir, "site_snapshots"))
+    with feed.reading_snapshots(spark):
+        return materialize(feed.measurements(read_table(spark, data_dir, "site_snapshots")), "measurements")
 
 
 def snapshot_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,10 @@ class ServiceMonitor:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying it again, wholly or after a stop half-way, counts nothing twice."""
-        arrivals = self.ledger.admit(batch, batch_id)
-        if arrivals.days:
-            map_concurrently(self.spark, lambda tally: self._add(tally, arrivals, batch_id), self.tallies)
-            map_concurrently(self.spark, lambda metric: self._refresh(metric, arrivals.days), self.metrics)
+        with self.ledger.admit(batch, batch_id) as arrivals:
+            if arrivals.days:
+                map_concurrently(self.spark, lambda tally: self._add(tally, arrivals, batch_id), self.tallies)
+                map_concurrently(self.spark, lambda metric: self._refresh(metric, arrivals.days), self.metrics)
 
     def _add(self, tally: Tally, arrivals: Arrivals, batch_id: int) -> None:
         table = self.tables[tally]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.plans.models.queries import staged_registry
@@ -10,9 +12,13 @@ from crashlake.sources.scratch import scratch_folder
 from crashlake.sources.tables import read_table, stream_table
 from crashlake.streaming import metrics
 from crashlake.streaming.monitor import ServiceMonitor
-from crashlake.streaming.scoring import ScoringStream
+from crashlake.streaming.scoring import ExplainingStream, ScoringStream
+from crashlake.streaming.silence import SilenceWatch
 from crashlake.streaming.traffic import AccidentTraffic, LatestMeasurements
 
+FIRST_AS_OF = datetime(2026, 5, 25, tzinfo=UTC)
+LAST_AS_OF = datetime(2026, 6, 8, tzinfo=UTC)
+
 
 def _monitored(spark: SparkSession, data_dir: str, wanted: metrics.Metric | metrics.Tally) -> DataFrame:
     monitor = ServiceMonitor(spark, scratch_folder(spark, "monitor"), [wanted])
@@ -50,6 +56,15 @@ def stream_silence_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitored(spark, data_dir, metrics.SILENCES)
 
 
+def stream_ongoing_silence(
+    spark: SparkSession, data_dir: str, first: datetime = FIRST_AS_OF, last: datetime = LAST_AS_OF
+) -> DataFrame:
+    """The service-down alert at every minute of a span, firing while a silence lasts or without any data."""
+    watch = SilenceWatch(spark, scratch_folder(spark, "silence"), first, last)
+    watch.start(stream_table(spark, data_dir, "http_calls")).awaitTermination()
+    return watch.read()
+
+
 def stream_snapshot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each national site's latest measurement."""
     latest = LatestMeasurements(spark, scratch_folder(spark, "feed"), site_reference_load(spark, data_dir))
@@ -65,8 +80,17 @@ def stream_accident_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.read().drop("etat_trafic")
 
 
-def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and stage the boosted model, score the stream of requests with it, and return the prediction log."""
-    scoring = ScoringStream(spark, scratch_folder(spark, "scoring"), staged_registry(spark, data_dir))
+def _answered(spark: SparkSession, data_dir: str, kind: type[ScoringStream]) -> DataFrame:
+    scoring = kind(spark, scratch_folder(spark, "scoring"), staged_registry(spark, data_dir))
     scoring.start(stream_table(spark, data_dir, "score_requests")).awaitTermination()
     return scoring.predictions()
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and stage the boosted model, score the stream of requests with it, and return the prediction log."""
+    return _answered(spark, data_dir, ScoringStream)
+
+
+def stream_explained_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``score_request_stream``, with the five features that contribute most to each prediction."""
+    return _answered(spark, data_dir, ExplainingStream)

@@ -49,3 +49,11 @@ ACCIDENT_READINGS = f"""
 SELECT millesime, num_acc, acc_hour, iu_ac, debit, taux_occupation, week_file
 FROM ({CITY_ACCIDENTS_WITH_READINGS}) WHERE copies IS NOT NULL
 """
+
+ONGOING_SILENCE = """
+SELECT as_of, called_at AS last_called_at, (epoch_us(as_of) - epoch_us(called_at)) / 1e6 AS silent_seconds,
+       CASE WHEN called_at IS NULL THEN 'NoData' WHEN silent_seconds > 60 THEN 'Silent' ELSE 'Normal' END AS state,
+       state <> 'Normal' AS firing
+FROM generate_series(TIMESTAMP '2026-05-25', TIMESTAMP '2026-06-08', INTERVAL 1 MINUTE) AS grid (as_of)
+ASOF LEFT JOIN http_calls ON as_of >= called_at
+"""

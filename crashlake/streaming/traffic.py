@@ -29,7 +29,8 @@ class LatestMeasurements:
 
     def start(self, snapshots: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of snapshots."""
-        return start_stream(snapshots, self.process, self.root, interval)
+        with feed.reading_snapshots(snapshots.sparkSession):
+            return start_stream(snapshots, self.process, self.root, interval)
 
     def read(self) -> DataFrame:
         """One row per site."""

@@ -10,7 +10,7 @@ from crashlake.plans.lake.layout import raw_tables
 from crashlake.plans.models import benchmark
 from crashlake.plans.models.families import Boosting, Forest, Logistic
 from crashlake.plans.models.registry import Registry
-from tests.support import stored_files
+from tests.support import rows_of, stored_files
 from tests.yearly_files import deliver
 
 
@@ -61,6 +61,9 @@ def test_from_the_star_to_a_staged_model_and_its_checks(spark, command, small_di
     registry.promote(registry.runs().where("family = 'boosted_trees'").first().run_id)
     assert "prediction_psi" in command(f"drift {places}")
     assert "Femme" in command(f"fairness {places}")
+    command(f"stage --registry {registry.root} --version 1")
+    command(f"backtest {places} --years 2022 2023 --reports {tmp_path}/reports")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/backtest"), "millesime") == [(2022,), (2023,)]
     command(f"score --tables {small_dir} --registry {registry.root} --out {tmp_path}/scoring")
     assert list(tmp_path.glob("scoring/prediction_log/*/*.json"))
 

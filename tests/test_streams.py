@@ -10,6 +10,7 @@ from crashlake.plans.traffic.queries import site_reference_load, snapshot_measur
 from crashlake.sources.tables import read_table, stream_table
 from crashlake.streaming import metrics, sql
 from crashlake.streaming.monitor import ServiceMonitor
+from crashlake.streaming.silence import SilenceWatch
 from crashlake.streaming.traffic import AccidentTraffic, LatestMeasurements
 from tests.support import assert_matches_sql, assert_same_rows, deliver_in_pieces, raw_table, rows_of, run_sql
 
@@ -73,6 +74,31 @@ def test_late_calls_split_and_remove_silences_across_days(spark, tmp_path):
     assert [monitor.ongoing_silence(last + timedelta(seconds=wait)).count() for wait in (60, 61)] == [0, 1]
 
 
+def test_the_alert_fires_without_data_and_during_a_silence_until_a_late_call_ends_it(spark, tmp_path):
+    first = datetime(2026, 6, 1)
+    (tmp_path / "http_calls.parquet").mkdir()
+
+    def states_after(*seconds):
+        calls = raw_table(spark, "http_calls", ({"called_at": first + timedelta(seconds=second)} for second in seconds))
+        if seconds:
+            calls.write.mode("append").parquet(str(tmp_path / "http_calls.parquet"))
+        watch = SilenceWatch(spark, str(tmp_path / "watch"), first, first + timedelta(minutes=3))
+        watch.start(stream_table(spark, str(tmp_path), "http_calls")).awaitTermination()
+        return [row[1:] for row in rows_of(watch.read(), "as_of", "silent_seconds", "state")]
+
+    assert states_after() == [(None, "NoData")] * 4
+    assert states_after(60, 60, 181) == [(None, "NoData"), (0, "Normal"), (60, "Normal"), (120, "Silent")]
+    assert states_after(-86_400, 60, 120.5) == [(86_400, "Silent"), (0, "Normal"), (60, "Normal"), (59.5, "Normal")]
+
+
+def test_only_new_ids_are_recorded(spark, tmp_path):
+    monitor = ServiceMonitor(spark, str(tmp_path), [metrics.REQUEST_TOTALS])
+    for batch_id, ids in enumerate([(1, 1, 2), (2, 3)]):
+        calls = ({"call_id": number, "called_at": datetime(2026, 6, 1)} for number in ids)
+        monitor.process(raw_table(spark, "http_calls", calls, status=200), batch_id)
+    assert rows_of(monitor.ledger.table.read(), "call_id", "batch_id") == [(1, 0), (2, 0), (3, 1)]
+
+
 def test_the_latest_measurement_wins_whenever_it_arrives(spark, medium_dir, tmp_path):
     sites = site_reference_load(spark, medium_dir)
     for _ in deliver_in_pieces(medium_dir, tmp_path, "site_snapshots", range(3)):
