@@ -49,22 +49,27 @@ class Tree(NamedTuple):
 
 
 class Shape(NamedTuple):
-    """The limits of a tree. Each node is offered ``slots_per_split`` random slots; ``ridge`` shrinks its value."""
+    """The limits of a tree. ``ridge`` shrinks the values of its nodes.
+
+    Each node is offered ``slots_per_split`` random slots besides those that are ``always_offered``.
+    """
 
     max_depth: int
     min_leaf: int
     slots_per_split: int
     ridge: float = 1e-9
+    always_offered: tuple[int, ...] = ()
 
 
 class Grower:
-    """Grows trees on ``vectors``, whose first ``categorical`` slots hold level numbers."""
+    """Grows trees on ``vectors``, whose first ``categorical`` slots hold level numbers. ``flags`` have two values."""
 
     def __init__(self, vectors: np.ndarray, categorical: int):
         values, codes = zip(*(np.unique(column, return_inverse=True) for column in vectors.T), strict=True)
         sizes = np.array(list(map(len, values)))
         self.slots, self._categorical = len(sizes), categorical
-        self._bins = np.stack(codes, axis=1) + (np.cumsum(sizes) - sizes)
+        self.flags = tuple(np.flatnonzero(sizes == 2).tolist())
+        self._bins = (np.stack(codes) + (np.cumsum(sizes) - sizes)[:, None]).astype(np.int32)
         self._value_of_bin, self._slot_of_bin = np.concatenate(values), np.repeat(np.arange(len(sizes)), sizes)
 
     def grow(
@@ -82,7 +87,9 @@ class Grower:
                 nothing = np.zeros(width)
                 levels.append((nothing - 1, nothing, nothing, value, sums[2], nothing, nothing[:0], nothing[:0]))
                 break
-            offered = generator.random((width, self.slots)).argsort(axis=1)[:, : shape.slots_per_split]
+            lots = generator.random((width, self.slots))
+            lots[:, shape.always_offered] = -1
+            offered = lots.argsort(axis=1)[:, : len(shape.always_offered) + shape.slots_per_split]
             slot, cut, gain, listed, goes_left = self._split(rows, node, amounts, sums, offered, shape)
             rank = 2 * np.cumsum(slot >= 0) - 2
             levels.append((slot, cut, first + width + rank, value, sums[2], gain, first + listed[0], listed[1]))
@@ -99,12 +106,11 @@ class Grower:
     ) -> tuple:
         """The best split of every node of a level. Only cells (node, bin) that hold a row are looked at."""
         bins = len(self._slot_of_bin)
-        keys = node * bins + self._bins.take(rows * self.slots + offered.T[:, node])
-        cells, cell_of_row = _occupied(keys, len(offered) * bins)
+        cells, own = _cell_sums(self._cells(rows, node, offered.T.take(node, axis=1)), amounts, len(offered) * bins)
         owner, cell_bin = np.divmod(cells, bins)
         slot = self._slot_of_bin[cell_bin]
         group, unordered = owner * self.slots + slot, slot < self._categorical
-        own, whole = _sums(cell_of_row.ravel(), [np.tile(amount, len(keys)) for amount in amounts]), sums[:, owner]
+        whole = sums[:, owner]
         lean = (own[0] - own[1] * whole[0] / whole[1]) / (own[1] + _LEVEL_SMOOTHING)
         order = np.lexsort((lean * unordered, group))
 
@@ -125,7 +131,11 @@ class Grower:
         cell_goes_left[order] = left
         cut = np.where(unordered[best], np.nan, values[best] / 2 + values.take(best + 1, mode="clip") / 2)
         listed = owner[left & unordered], values[left & unordered]
-        return np.where(splits, slot[best], -1), cut, gain[best] * splits, listed, cell_goes_left[cell_of_row].any(axis=0)
+        row_goes_left = cell_goes_left[np.searchsorted(cells, self._cells(rows, node, slot[best][node]))]
+        return np.where(splits, slot[best], -1), cut, gain[best] * splits, listed, row_goes_left
+
+    def _cells(self, rows: np.ndarray, node: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return node * len(self._slot_of_bin) + self._bins.take(slots * self._bins.shape[1] + rows)
 
 
 def _sums(group: np.ndarray, amounts: tuple | list) -> np.ndarray:
@@ -133,10 +143,12 @@ def _sums(group: np.ndarray, amounts: tuple | list) -> np.ndarray:
     return np.array([np.bincount(group, amount) for amount in (*amounts, None)])
 
 
-def _occupied(keys: np.ndarray, possible: int) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with its inverse, by counting where that is cheaper than sorting."""
-    if possible > 16 * keys.size:
-        return np.unique(keys, return_inverse=True)
-    cells, numbers = np.flatnonzero(np.bincount(keys.ravel()) > 0), np.empty(possible, np.int64)
-    numbers[cells] = np.arange(len(cells))
-    return cells, numbers[keys]
+def _cell_sums(keys: np.ndarray, amounts: tuple, possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur, in rising order, and their sums: by counting where that is cheaper than sorting."""
+    repeated = [np.tile(amount, len(keys)) for amount in amounts]
+    if possible > 8 * keys.size:
+        cells, numbers = np.unique(keys.ravel(), return_inverse=True)
+        return cells, _sums(numbers, repeated)
+    sums = _sums(keys.ravel(), repeated)
+    cells = np.flatnonzero(sums[-1] > 0)
+    return cells, sums[:, cells]

@@ -14,7 +14,7 @@ from crashlake.operators.trees import Grower, Shape, Tree
 
 SEED = 42
 FOREST_TREES_PER_TASK = 50
-BOOSTING_RIDGE = 10.0
+BOOSTING_RIDGE = 1.0
 
 
 def _log_uniform(random: Random, low: float, high: float) -> float:
@@ -104,7 +104,9 @@ class Boosting:
     def grow(self, grower: Grower, labels: np.ndarray, weights: np.ndarray, numbers: range) -> Iterator[Tree]:
         """Each tree is a shortened Newton step on the log loss. With balanced classes the log-odds start at 0."""
         # Offered at every split, the department with its hundred levels would win most of them by fitting noise.
-        shape = Shape(self.max_depth, self.min_leaf, _slots_per_split("sqrt", grower.slots), BOOSTING_RIDGE)
+        # Flags cannot do that, and a shallow tree would rarely draw two of them to find how they act together.
+        drawn = _slots_per_split("sqrt", grower.slots)
+        shape = Shape(self.max_depth, self.min_leaf, drawn, BOOSTING_RIDGE, grower.flags)
         generator, log_odds = np.random.default_rng(SEED), np.zeros(len(labels))
         for _ in numbers:
             chance = self.probability(log_odds)

@@ -218,7 +218,8 @@ def _traffic_gain(spark: SparkSession, data_dir: str, dataset: DataFrame) -> exp
 
 def _city_traffic_gain(spark: SparkSession, data_dir: str) -> experiments.TrafficGain:
     eligible = city.city_accidents(read_table(spark, data_dir, "caracteristiques")).where("eligible").select(*ACCIDENT)
-    return _traffic_gain(spark, data_dir, lookup(raw_baseline_dataset(spark, data_dir), eligible, ACCIDENT, "left_semi"))
+    dataset = lookup(raw_baseline_dataset(spark, data_dir), eligible, ACCIDENT, "left_semi")
+    return _traffic_gain(spark, data_dir, dataset)
 
 
 def traffic_gain_national(spark: SparkSession, data_dir: str) -> DataFrame:

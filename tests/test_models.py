@@ -136,8 +136,8 @@ class TestTraining:
             monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
             monkeypatch.setattr(families, "FOREST_TREES_PER_TASK", trees_per_task)
             configure({"spark.sql.shuffle.partitions": cores})
-            trees = trees_in(SeverityModel.fit(prepare(many_rows.repartition(cores), MANY_ROWS), SMALL_FOREST).parameters)
-            return [tree.value.tolist() for tree in trees]
+            model = SeverityModel.fit(prepare(many_rows.repartition(cores), MANY_ROWS), SMALL_FOREST)
+            return [tree.value.tolist() for tree in trees_in(model.parameters)]
 
         assert forest_on(2, 5) == forest_on(4, 2)
 
@@ -180,7 +180,8 @@ class TestExplanations:
                 return tree.value[node]
             left = tree.rows[child] / tree.rows[node]
             if slot in present:
-                left = int(vector[slot] * len(tree.slot) + node in tree.listed if slot < 2 else vector[slot] <= tree.cut[node])
+                listed = vector[slot] * len(tree.slot) + node in tree.listed
+                left = int(listed if slot < len(features.categorical) else vector[slot] <= tree.cut[node])
             branches = (left, child), (1 - left, child + 1)
             return sum(share * expected_value(tree, child, vector, present) for share, child in branches if share)
 
@@ -295,7 +296,8 @@ class TestPromotion:
         answers = queries.model_rollback(spark, small_dir).toPandas().set_index(["phase", "request_id"]).sort_index()
         before, promoted = answers.loc["before"], answers.loc["promoted"]
         assert answers.loc["restored"].equals(before) and set(promoted.modele_version) == {"2"}
-        assert promoted.changed.any() and (promoted.changed == (promoted.gravite_predite != before.gravite_predite)).all()
+        assert promoted.changed.any()
+        assert (promoted.changed == (promoted.gravite_predite != before.gravite_predite)).all()
         assert (registry.load_alias().version, registry.load_version(2).model.features.name) == (1, "baseline")
         with pytest.raises(LookupError, match="no version 3"):
             registry.move_alias(3)
@@ -325,7 +327,8 @@ class TestOversight:
         for year in years:
             rows = scored[scored.millesime == year.millesime]
             precision = np.mean([rows[rows.probabilite >= p].is_grave.mean() for p in rows[rows.is_grave].probabilite])
-            assert (year.n, year.tp, year.tp + year.fp) == (len(rows), rows[rows.is_grave].predicted.sum(), rows.predicted.sum())
+            flagged = rows[rows.predicted].is_grave
+            assert (year.n, year.tp, year.fp) == (len(rows), flagged.sum(), (~flagged).sum())
             assert year.avg_precision == pytest.approx(precision)
 
     def test_drift_is_reported_by_falling_index(self, matrix, staged):
@@ -394,7 +397,8 @@ class TestExperiments:
     def test_the_city_models_use_only_eligible_accidents_and_their_reports_agree(self, spark, medium_dir, monkeypatch):
         monkeypatch.setattr(queries, "DEPLOYED", SMALL_BOOSTING)
         gain = queries._city_traffic_gain(spark, medium_dir)
-        places = city_accidents(read_table(spark, medium_dir, "caracteristiques")).select("millesime", "num_acc", "eligible")
+        places = city_accidents(read_table(spark, medium_dir, "caracteristiques"))
+        places = places.select("millesime", "num_acc", "eligible")
         lines = raw_baseline_dataset(spark, medium_dir).toPandas().merge(places.toPandas())
         fitted, tested = (lines[lines.eligible & years] for years in (lines.millesime < 2022, lines.millesime == 2023))
         assert not lines.eligible.all()
@@ -403,7 +407,8 @@ class TestExperiments:
         for row in gain.metrics.where("scope = 'city'").collect():
             assert (row.train_rows, row.test_rows, row.test_severe) == (len(fitted), len(tested), tested.is_grave.sum())
             classes = by_class[by_class.config == row.config].set_index("label")
-            assert list(classes.loc["grave", ["predicted", "correct", "recall"]]) == [row.tp + row.fp, row.tp, row.recall]
+            severe = classes.loc["grave"]
+            assert (severe.predicted, severe.correct, severe.recall) == (row.tp + row.fp, row.tp, row.recall)
             assert list(classes.loc["macro_avg", ["correct", "f1"]]) == [row.tp + row.tn, row.f1_macro]
             used = importances[importances.config == row.config].sort_values("importance_rank").set_index("feature")
             assert used.splits.is_monotonic_decreasing and used.gain_share.sum() == pytest.approx(1)

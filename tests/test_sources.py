@@ -38,7 +38,8 @@ def test_quoted_line_breaks_are_read_whole_across_splits(spark, configure, tmp_p
         csv.writer(file, delimiter=";", lineterminator=ending).writerows([("n", "the text"), *rows])
     configure({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1})
     assert spark.read.text(str(tmp_path / "long.csv")).rdd.getNumPartitions() > 20
-    assert [row[1:] for row in rows_of(read_file(spark, str(tmp_path / "long.csv")), "line_no", "n", "the text")] == rows
+    records = read_file(spark, str(tmp_path / "long.csv"))
+    assert [row[1:] for row in rows_of(records, "line_no", "n", "the text")] == rows
 
 
 def test_a_stray_quote_is_an_ordinary_character(spark, configure, tmp_path):

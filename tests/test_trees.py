@@ -25,7 +25,8 @@ def test_the_split_is_the_best_of_all_thresholds_and_subsets(rows, categorical):
 
     lefts = [column <= cut for column in vectors.T for cut in np.unique(column)[:-1]]
     lefts += [np.isin(vectors[:, 0], some) for size in (1, 2) * categorical for some in combinations(range(5), size)]
-    tree, fitted = Grower(vectors, categorical).grow(weights * target, weights, Shape(1, 1, 3), np.random.default_rng(1))
+    grower = Grower(vectors, categorical)
+    tree, fitted = grower.grow(weights * target, weights, Shape(1, 1, 3), np.random.default_rng(1))
     assert weights @ (target - fitted) ** 2 == pytest.approx(min(error(left, ~left) for left in lefts))
     assert tree.gain[0] == pytest.approx(error(slice(None)) - weights @ (target - fitted) ** 2)
 

@@ -37,7 +37,7 @@ def test_a_rejected_line_gets_the_first_reason_that_applies(spark):
 
 
 class TestThresholds:
-    """Of the 69 severe validation accidents, 56 must be found: those at 0.6 and 0.4. Of the 39 in built-up areas, 32."""
+    """Of 69 severe validation accidents 56 must be found, and of the 39 in built-up areas 32."""
 
     @pytest.fixture
     def scored(self, spark):
@@ -103,7 +103,8 @@ def test_the_busiest_departments_are_chosen_by_size_and_ranked_by_share(spark):
 
 
 def test_injury_codes_are_counted_side_by_side(spark):
-    persons = raw_table(spark, "usagers", ({"grav": code} for code in ["1", " 1", " -1", None, "", "9", "02"]), num_acc="1")
+    codes = "1", " 1", " -1", None, "", "9", "02"
+    persons = raw_table(spark, "usagers", ({"grav": code} for code in codes), num_acc="1")
     assert rows_of(raw.injury_codes_by_year(persons)) == [(2023, 2, 0, 0, 0, 1, 2, 2, "02|9")]
 
 
@@ -127,7 +128,7 @@ class TestService:
             {"call_id": number, "called_at": self.MIDNIGHT + timedelta(seconds=second), "status": status}
             for number, (second, status) in enumerate(rows)
         )
-        return raw_table(spark, "http_calls", timed).selectExpr("* EXCEPT (duration_ms)", "10d * call_id AS duration_ms")
+        return raw_table(spark, "http_calls", (call | {"duration_ms": 10.0 * call["call_id"]} for call in timed))
 
     def test_an_alert_fires_in_the_sixth_breached_window(self, spark):
         def states(*rows):
@@ -145,11 +146,15 @@ class TestService:
 
     def test_latencies_are_those_of_successful_calls_counted_once(self, spark):
         calls = self.calls(spark, *((second, 200) for second in range(20)), (42, 500))
-        assert rows_of(access_log.latency_summary(calls.union(calls))) == [("none", 21, 1, 0.5, 100, 190, 190, 190, 95, True)]
+        summary = access_log.latency_summary(calls.union(calls))
+        assert rows_of(summary) == [("none", 21, 1, 0.5, 100, 190, 190, 190, 95, True)]
 
     def test_the_audit_puts_the_last_second_of_a_month_into_that_month(self, spark):
         rows = [(self.MIDNIGHT - timedelta(seconds=1), "grave", 0.75), (self.MIDNIGHT, "grave", 0.5)]
         schema = "logged_at timestamp_ntz, gravite_predite string, probabilite double"
         logged = literal_frame(spark, [*rows, (self.MIDNIGHT, None, None)], schema)
         audit = prediction_log.monthly_audit(logged.selectExpr("*", "'1' modele_version", "string(NULL) departement"))
-        assert rows_of(audit) == [("2026-05", "1", "Inconnu", 1, 1, 1, 0.75), ("2026-06", "1", "Inconnu", 2, 1, 0.5, 0.5)]
+        assert rows_of(audit) == [
+            ("2026-05", "1", "Inconnu", 1, 1, 1, 0.75),
+            ("2026-06", "1", "Inconnu", 2, 1, 0.5, 0.5),
+        ]
