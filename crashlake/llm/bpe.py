@@ -53,7 +53,8 @@ class _Forest:
         ranks = tokenizer.ranks(self.ids << 32 | self.ids[self.after])
         tree[:, self.width :] = ranks.reshape(rows.shape) << 32 | positions
         for size in (self.width >> level for level in range(1, self.width.bit_length())):
-            tree[:, size : 2 * size] = np.minimum(tree[:, 2 * size : 4 * size : 2], tree[:, 2 * size + 1 : 4 * size : 2])
+            children = tree[:, 2 * size : 4 * size]
+            tree[:, size : 2 * size] = np.minimum(children[:, ::2], children[:, 1::2])
         self.tree = tree.ravel()
 
     def merge_all(self) -> np.ndarray:
@@ -80,8 +81,8 @@ class _Forest:
         after[left] = after[right]
         before[after[right]] = left
         for position in (before[left], left, right):
-            node = position - origin + self.width
-            value = (_NO_RANK if position is right else rank(ids[position] << 32 | ids[after[position]])) << 32 | position
+            new_rank = _NO_RANK if position is right else rank(ids[position] << 32 | ids[after[position]])
+            value, node = new_rank << 32 | position, position - origin + self.width
             for _ in range(self.width.bit_length() - 1):
                 slot = base + node
                 tree[slot] = value
@@ -131,7 +132,8 @@ class Tokenizer:
         flat = ids.flatten().fill_null(-1).to_numpy()
         data, offsets = string_bytes(self.spellings.take(flat.clip(-1, len(self.spellings) - 1) % len(self.spellings)))
         bounds = offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        return pa.array([data[first:last].tobytes().decode(errors="replace") for first, last in pairwise(bounds)], "str")
+        texts = [data[first:last].tobytes().decode(errors="replace") for first, last in pairwise(bounds)]
+        return pa.array(texts, pa.string())
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         data, offsets = string_bytes(chunks)
@@ -261,6 +263,7 @@ def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         for batch in _decoded(_encoded(batches, tokenizer), tokenizer):
             of_ids = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch["ids"]]
             of_text = [sha256(text.as_buffer()).hexdigest() for text in batch["text"]]
-            yield batch.drop_columns("text").append_column("ids_sha256", of_ids).append_column("decoded_sha256", of_text)
+            encoded = batch.drop_columns("text")
+            yield encoded.append_column("ids_sha256", of_ids).append_column("decoded_sha256", of_text)
 
     return whole_texts(documents).mapInArrow(digest, f"{_ENCODED}, ids_sha256 string, decoded_sha256 string")

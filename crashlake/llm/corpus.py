@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +41,3 @@ def retain(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``chosen``, each once and with all its columns. Rows without an id go."""
     ids = chosen.select("doc_id").hint("merge")
     return documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(documents.schema)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

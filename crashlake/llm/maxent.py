@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from crashlake.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_sums
 from crashlake.llm.corpus import whole_texts
 from crashlake.llm.words import END, count_words, index_words, portions
+from crashlake.operators.array_sum import sum_over_tasks
 from crashlake.sources.scratch import settle
 
 CHOICES = 16
@@ -32,7 +33,6 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 _PORTION_BYTES = 4 << 20
 _STEP_TOKENS = 8192
 _LEARNING_RATE, _CURVATURE = 0.5, 0.25
-_BLOCK_WEIGHTS = 4096
 
 
 class ClassTree(NamedTuple):
@@ -182,32 +182,15 @@ def fit_language_model(
 
 
 def _summed_changes(shards: DataFrame, network: Network) -> np.ndarray:
-    """The changes are summed by blocks of weights on the executors, so only one model's worth is collected."""
-    schema = "block long, change binary"
-
-    def as_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-        changes = pa.array([change.astype(np.float32).tobytes() for change in blocks.values()], pa.binary())
-        return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "change": changes})
-
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         local = network._replace(weights=np.zeros(network.weights.shape, np.float32))
         local.weights[:] = network.weights
         visits = np.zeros(network.weights.shape[1], np.float32)
         for portion in portions(batches, _PORTION_BYTES):
             local.learn(local.tokens(portion["text"]), visits)
-        changes = (local.weights - network.weights).reshape(-1, min(_BLOCK_WEIGHTS, network.weights.size))
-        yield as_batch(dict(enumerate(changes)))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, change in zip(batch["block"].to_pylist(), batch["change"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(change.as_buffer(), np.float32).astype(float)
-        yield as_batch(sums)
-
-    blocks = shards.mapInArrow(descend, schema).repartition("block").mapInArrow(add_up, schema).toArrow()
-    changes = b"".join(blocks.sort_by("block")["change"].to_pylist())
-    return np.frombuffer(changes, np.float32).reshape(network.weights.shape)
+        return local.weights - network.weights
+
+    return sum_over_tasks(shards, descend, network.weights.shape, np.float32)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:

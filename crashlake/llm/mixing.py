@@ -155,7 +155,8 @@ class Mixture:
         ]
         schema = "marginal string, code int, level string, target_tokens double"
         codes = F.map_from_arrays(F.lit([marginal.column for marginal in self._marginals]), F.array(*self._codes))
-        rows = self.sample(seed).select("n_tokens", "probability", "sampled", F.explode(codes).alias("marginal", "code"))
+        each_marginal = F.explode(codes).alias("marginal", "code")
+        rows = self.sample(seed).select("n_tokens", "probability", "sampled", each_marginal)
         totals = rows.groupBy("marginal", "code").agg(
             F.sum("n_tokens").alias("available_tokens"),
             F.sum(F.col("n_tokens") * F.col("probability")).alias("expected_tokens"),

@@ -8,12 +8,14 @@ Several rules follow Rae et al., "Scaling language models" (2021), appendix A.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.corpus import let, whole_texts
+from crashlake.functions.binding import let
+from crashlake.llm.corpus import whole_texts
 
 WINDOW = 8
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -108,7 +110,7 @@ def build_ledger(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     measured = let(
         F.regexp_extract_all("text", F.lit(_WORD), 0),
-        lambda words: let(F.concat_ws("", words), lambda visible: let(lines, lambda rows: measure(words, visible, rows))),
+        lambda words: let(F.concat_ws("", words), lambda visible: let(lines, partial(measure, words, visible))),
     )
     failures = sum(F.shiftleft(F.expr(fails).cast("long"), bit) for bit, fails in enumerate(RULES.values()))
     return whole_texts(documents).select("doc_id", F.inline(F.array(measured))).withColumn("failures", failures)

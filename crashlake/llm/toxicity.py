@@ -27,7 +27,6 @@ from crashlake.llm.arrays import (
     hash_strings,
     offsets_of,
     ranges,
-    sorted_distinct,
     spans,
     string_bytes,
 )
@@ -112,7 +111,9 @@ class _Windows(NamedTuple):
         return cls(np.minimum(positions, limits - 1), positions < limits, offsets_of(counts))
 
 
-def _read(weights: Weights, inputs: np.ndarray, words: np.ndarray, real: np.ndarray, for_training: bool = False) -> Pass:
+def _read(
+    weights: Weights, inputs: np.ndarray, words: np.ndarray, real: np.ndarray, for_training: bool = False
+) -> Pass:
     return Pass(weights, np.ascontiguousarray(inputs.take(words, axis=0).mT) * real[:, None], real, for_training)
 
 

@@ -81,10 +81,8 @@ class Blocklist:
         wanted = math.ceil(self.urls.count() * bits_per_url / (64 * _WORDS_PER_BLOCK))
         self._block = F.pmod(F.xxhash64("canonical_url"), F.lit(min(max(wanted, 1), max_blocks)))
         choices, one = F.xxhash64("canonical_url", F.lit("bits")), F.lit(1).cast("long")
-        self._bits = {
-            f"word_{word}": F.call_function("shiftleft", one, F.shiftright(choices, 6 * word).bitwiseAND(63).cast("int"))
-            for word in range(_WORDS_PER_BLOCK)
-        }
+        places = (F.shiftright(choices, 6 * word).bitwiseAND(63).cast("int") for word in range(_WORDS_PER_BLOCK))
+        self._bits = {f"word_{word}": F.call_function("shiftleft", one, place) for word, place in enumerate(places)}
         words = (F.bit_or(bit).alias(word) for word, bit in self._bits.items())
         self._blocks = self.urls.groupBy(self._block.alias("block")).agg(*words)
 

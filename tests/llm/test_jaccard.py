@@ -46,7 +46,8 @@ def test_the_corpus_gets_the_classes_of_comparing_all(spark, medium_dir):
 
 def test_a_large_group_in_small_tiles_loses_and_doubles_no_link(spark):
     random, original = Random(1), prose(1, 120).split()
-    texts = [" ".join(prose(random.random(), 1) if random.random() < 0.012 else w for w in original) for _ in range(150)]
+    edited = ([prose(random.random(), 1) if random.random() < 0.012 else word for word in original] for _ in range(150))
+    texts = list(map(" ".join, edited))
     join = JaccardJoin(documents_of(spark, texts), Similarity(block_texts=16))
     assert_same_rows(join.classes().collect(), all_classes(dict(enumerate(texts))))
     assert rows_of(join.membership()) == [(number, texts.index(text)) for number, text in enumerate(texts)]

@@ -52,7 +52,8 @@ def test_training_counts_pieces_over_all_segmentations(spark):
 
 def test_odd_rows_have_defined_results(spark, model):
     long_second = "cab " * 100 + "zéx " * 200_000
-    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, "CAB"), (4, "CAB"), (None, "zéx"), (5, long_second), (6, "x" * 10**5)]
+    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, "CAB"), (4, "CAB"), (None, "zéx")]
+    rows += [(5, long_second), (6, "x" * 10**5)]
     found = identify(with_clashing_columns(documents_of(spark, rows)), model)
     assert rows_of(found, "doc_id", "lang_pred", "accepted") == [
         (None, "second", True),
@@ -74,7 +75,8 @@ def test_nothing_to_learn_from_and_nothing_to_judge(spark, model):
     nothing = documents_of(spark, [])
     assert identify(nothing, model).count() == 0
     untrained = fit_identifier(nothing, Vocabulary.of(PIECES))
-    assert rows_of(identify(documents_of(spark, ["text", "1"]), untrained)) == [(0, "und", 0, True), (1, "und", 0, False)]
+    found = identify(documents_of(spark, ["text", "1"]), untrained)
+    assert rows_of(found) == [(0, "und", 0, True), (1, "und", 0, False)]
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):

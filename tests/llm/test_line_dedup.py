@@ -35,7 +35,8 @@ def is_within(left, right, edits):
 def test_the_band_agrees_with_the_full_distance(spark, edits):
     random = Random(edits)
     texts = ["".join(random.choices(LETTERS[: random.randint(1, 5)], k=random.randint(0, 90))) for _ in range(2000)]
-    pairs = literal_frame(spark, [(text, mistyped(random, text, random.randint(0, 8))) for text in texts], "a string, b string")
+    rows = [(text, mistyped(random, text, random.randint(0, 8))) for text in texts]
+    pairs = literal_frame(spark, rows, "a string, b string")
     verdicts = pairs.select(within_edits(F.col("a"), F.col("b"), edits), F.levenshtein("a", "b") <= edits)
     assert set(verdicts.collect()) == {(True, True), (False, False)}
 

@@ -32,7 +32,8 @@ def test_gradients_equal_finite_differences():
         for place in np.ndindex(array.shape):
             before = Pass(weights, inputs, real).logits @ by_logit
             array[place] += 1e-7
-            assert (Pass(weights, inputs, real).logits @ by_logit - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
+            after = Pass(weights, inputs, real).logits @ by_logit
+            assert (after - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
 def test_an_unseen_form_is_found_at_any_place_of_any_text(spark, model):

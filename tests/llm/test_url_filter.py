@@ -51,6 +51,7 @@ def test_the_longest_rule_decides_before_the_list(spark):
 
 
 def test_an_empty_list_blocks_nothing_and_no_pages_give_no_rows(spark):
-    nothing, without_id = pages_of(spark, []), literal_frame(spark, [(None, "http://a.org")], "page_id long, url string")
+    nothing = pages_of(spark, [])
+    without_id = literal_frame(spark, [(None, "http://a.org")], "page_id long, url string")
     assert rows_of(judge_urls(without_id, Blocklist(nothing)), "page_id", "verdict") == [(None, ALLOW)]
     assert judge_urls(nothing, Blocklist(without_id), RULES).collect() == []
