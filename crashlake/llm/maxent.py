@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_sums
+from crashlake.llm.arrays import GOLDEN, mix, offsets_of, run_sums
 from crashlake.llm.corpus import whole_texts
-from crashlake.llm.words import END, count_words, index_words, portions
+from crashlake.llm.words import END, count_words, portions, split_words
 from crashlake.operators.array_sum import sum_over_tasks
 from crashlake.sources.scratch import settle
 
 CHOICES = 16
 # How far back the words of each feature lie: bigram, trigram, and bigrams that skip one and two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-_PORTION_BYTES = 4 << 20
-_STEP_TOKENS = 8192
+_STEP_TOKENS, _ROWS_IN_CACHE = 8192, 4000
+_WHOLE_ROW = f"V{4 * CHOICES}"
 _LEARNING_RATE, _CURVATURE = 0.5, 0.25
 
 
@@ -49,40 +50,50 @@ class ClassTree(NamedTuple):
         heapq.heapify(heap)
         classes = math.ceil((len(counts) - 1) / (CHOICES - 1))
         parent, choice = np.zeros((2, len(counts) + classes), np.int32)
-        logs = np.full((CHOICES, classes), -np.inf, np.float32)
+        logs = np.full((classes, CHOICES), -np.inf, np.float32)
         for number in range(classes):
             sizes, nodes = np.array([heapq.heappop(heap) for _ in range((len(heap) - 2) % (CHOICES - 1) + 2)]).T
             parent[nodes], choice[nodes] = number, np.arange(len(nodes))
-            logs[: len(nodes), number] = np.log(sizes / sizes.sum())
+            logs[number, : len(nodes)] = np.log(sizes / sizes.sum())
             heapq.heappush(heap, (int(sizes.sum()), len(counts) + number))
         return cls(parent, choice, logs)
 
     def decisions(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All softmaxes on the way to the given words: for which token, in which class, and the choice made."""
-        classes = self.unigram_logs.shape[1]
+        classes = len(self.unigram_logs)
         token, node, found = np.arange(len(words)), words, []
         while len(node):
-            within = self.parent[node]
-            found.append((token, within, self.choice[node]))
+            within = self.parent.take(node)
+            found.append((token, within, self.choice.take(node)))
             inner = np.flatnonzero(within < classes - 1)
             token, node = token[inner], within[inner] + (len(self.parent) - classes)
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 class _Tokens(NamedTuple):
-    """Texts as word numbers, each with its end. ``contexts`` has a hash per feature and token."""
+    """Texts as word numbers, each with its end. ``earlier[d]`` has the word that lies ``d`` places before each."""
 
     words: np.ndarray
-    contexts: np.ndarray
+    earlier: dict[int, np.ndarray]
     offsets: np.ndarray
     rare: pa.Array
 
+    def contexts(self, part: slice) -> np.ndarray:
+        """A hash per feature and token."""
+        hashes = np.empty((len(FEATURES), len(self.words[part])), np.int32)
+        for number, distances in enumerate(FEATURES):
+            key = np.array([number + 1], np.uint64)
+            for distance in distances:
+                key = key * GOLDEN + self.earlier[distance][part].astype(np.uint64)
+            hashes[number] = mix(key)
+        return hashes
+
 
 class _Softmaxes(NamedTuple):
     token: np.ndarray
+    within: np.ndarray
+    choice: np.ndarray
     slots: np.ndarray
-    chosen: tuple[np.ndarray, np.ndarray]
-    probabilities: np.ndarray
 
 
 class Network(NamedTuple):
@@ -94,51 +105,90 @@ class Network(NamedTuple):
     weights: np.ndarray
 
     def tokens(self, texts: pa.Array) -> _Tokens:
-        """Number the tokens and hash their contexts. No context reaches into the text before."""
-        split = index_words(texts)
-        words = pc.index_in(split.distinct, self.frequent).fill_null(len(self.frequent)).to_numpy()[split.index]
-        rare = split.distinct.take(split.index[words == len(self.frequent)])
+        """Number the tokens and the words before them. No context reaches into the text before."""
+        spelled, bounds = split_words(texts)
+        words = pc.index_in(spelled, self.frequent).fill_null(len(self.frequent)).to_numpy()
+        rare = spelled.take(np.flatnonzero(words == len(self.frequent)))
         end = self.frequent.index(END).as_py()
-        words, offsets = np.insert(words, split.offsets[1:], end), offsets_of(np.diff(split.offsets) + 1)
-        place = ranges(np.zeros(len(texts), np.int64), np.diff(offsets))
-        contexts = np.empty((len(FEATURES), len(words)), np.uint32)
-        for number, distances in enumerate(FEATURES):
-            key = np.full(len(words), number + 1, np.uint64)
-            for distance in distances:
-                key = key * GOLDEN + np.where(place < distance, end, np.roll(words, distance)).astype(np.uint64)
-            contexts[number] = mix(key)
-        return _Tokens(words, contexts, offsets, rare)
-
-    def _softmaxes(self, tokens: _Tokens) -> Iterator[_Softmaxes]:
-        """Step by step, each with the weights as they are then. Only the slots of active features are read."""
-        for first in range(0, len(tokens.words), _STEP_TOKENS):
-            token, within, choice = self.tree.decisions(tokens.words[first : first + _STEP_TOKENS])
-            token += first
-            slots = (tokens.contexts.take(token, axis=1) + within) & (self.weights.shape[1] - 1)
-            odds = self.tree.unigram_logs.take(within, axis=1)
-            for logits, weights in zip(odds, self.weights, strict=True):
-                logits += weights.take(slots).sum(axis=0)
-            np.exp(odds - odds.max(axis=0), out=odds)
-            odds /= odds.sum(axis=0)
-            yield _Softmaxes(token, slots, (choice, np.arange(len(choice))), odds)
+        words, offsets = np.insert(words, bounds[1:], end), offsets_of(np.diff(bounds) + 1)
+        earlier = {0: words}
+        for distance in range(1, max(map(max, FEATURES)) + 1):
+            earlier[distance] = np.roll(earlier[distance - 1], 1)
+            earlier[distance][offsets[:-1]] = end
+        return _Tokens(words, earlier, offsets, rare)
+
+    def for_task(self) -> Network:
+        """A copy that a task may change, laid out so that reading a row of weights touches one cache line."""
+        tree = self.tree._replace(unigram_logs=_aligned(self.tree.unigram_logs))
+        return self._replace(tree=tree, weights=_aligned(self.weights))
+
+    def _steps(self, tokens: _Tokens) -> Iterator[_Softmaxes]:
+        for part in _parts(len(tokens.words), _STEP_TOKENS):
+            token, within, choice = self.tree.decisions(tokens.words[part])
+            slots = (tokens.contexts(part).take(token, axis=1) + within) & (len(self.weights) - 1)
+            yield _Softmaxes(token + part.start, within, choice, slots)
+
+    def _odds(self, step: _Softmaxes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some softmaxes at a time, the odds as (choice, softmax) and the flat places of the choices made."""
+        for part in _parts(len(step.token), _ROWS_IN_CACHE):
+            logits = self.tree.unigram_logs.take(step.within[part], axis=0)
+            for slots in step.slots:
+                logits += self.weights.take(slots[part], axis=0)
+            odds = logits.T.copy()
+            odds -= odds.max(axis=0)
+            yield part, np.exp(odds, out=odds), step.choice[part] * len(logits) + np.arange(len(logits))
 
     def log10_probabilities(self, tokens: _Tokens) -> np.ndarray:
-        """Of each token's place in the tree, given its context."""
+        """Of each token's place in the tree, given its context. Only the slots of active features are read."""
         logs = np.zeros(len(tokens.words))
-        for step in self._softmaxes(tokens):
-            np.add.at(logs, step.token, np.log10(np.maximum(step.probabilities[step.chosen], 1e-30), dtype=float))
+        for step in self._steps(tokens):
+            chances = np.concatenate([odds.take(chosen) / odds.sum(axis=0) for _, odds, chosen in self._odds(step)])
+            np.add.at(logs, step.token, np.log10(np.maximum(chances, 1e-30)).astype(float))
         return logs
 
     def learn(self, tokens: _Tokens, visits: np.ndarray) -> None:
         """Take gradient steps in place. A slot's rate falls with its ``visits`` so far and within the step."""
-        for step in self._softmaxes(tokens):
-            errors = step.probabilities
-            errors[step.chosen] -= 1
-            now = np.bincount(step.slots.ravel(), minlength=len(visits)).astype(np.float32)
-            visits += now
-            rates = -1 / (np.sqrt(visits) / _LEARNING_RATE + _CURVATURE * now).take(step.slots)
-            for error, weights in zip(errors, self.weights, strict=True):
-                np.add.at(weights, step.slots.ravel(), (rates * error).ravel())
+        for step in self._steps(tokens):
+            errors = _empty_rows(len(step.token))
+            for part, odds, chosen in self._odds(step):
+                odds /= odds.sum(axis=0)
+                odds.ravel()[chosen] -= 1
+                errors[part] = odds.T
+            self._descend(step.slots, errors, visits)
+
+    def _descend(self, used: np.ndarray, errors: np.ndarray, visits: np.ndarray) -> None:
+        """Sorted by slot, the errors give each slot's gradient as a difference of their running sum."""
+        uses = (used.astype(np.int64) << 32 | np.arange(len(errors))).ravel()
+        uses.sort()
+        softmax, slots = uses & 0xFFFFFFFF, uses >> 32
+        offsets = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1], [True]]))
+        slots, now = slots.take(offsets[:-1]), np.diff(offsets).astype(np.float32)
+        visits[slots] = so_far = visits.take(slots) + now
+        rates = -1 / (np.sqrt(so_far) / _LEARNING_RATE + _CURVATURE * now)
+        cuts = offsets.searchsorted(range(0, len(uses), _ROWS_IN_CACHE)).tolist()
+        for first, beyond in pairwise(sorted({*cuts, len(slots)})):
+            bounds, own = offsets[first : beyond + 1], slots[first:beyond]
+            # Passing for complex numbers, two columns are summed at a time.
+            running = errors.take(softmax[bounds[0] : bounds[-1]], axis=0).view(np.complex64).cumsum(axis=0)
+            changes = running.take(bounds[1:] - (bounds[0] + 1), axis=0).view(np.float32)
+            changes[1:] = changes[1:] - changes[:-1]
+            changes = np.einsum("sc,s->sc", changes, rates[first:beyond])
+            changes += self.weights.take(own, axis=0)
+            self.weights.view(_WHOLE_ROW).put(own, changes.view(_WHOLE_ROW))
+
+
+def _parts(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))
+
+
+def _empty_rows(count: int) -> np.ndarray:
+    spare = np.empty((count + 1) * CHOICES, np.float32)
+    start = -spare.ctypes.data // spare.itemsize % CHOICES
+    return spare[start : start + count * CHOICES].reshape(count, CHOICES)
+
+
+def _aligned(rows: np.ndarray) -> np.ndarray:
+    return np.positive(rows, out=_empty_rows(len(rows)))
 
 
 class LanguageModel(NamedTuple):
@@ -169,7 +219,7 @@ def fit_language_model(
     top = eligible.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     frequent, sizes = pa.concat_arrays([pa.array([END]), *top["word"].chunks]), np.append(texts, top["n"].to_numpy())
     tree = ClassTree.of(np.maximum(np.append(sizes, tokens - sizes.sum()), 1))
-    network = Network(frequent, sizes, tree, np.zeros((CHOICES, 1 << hash_bits), np.float32))
+    network = Network(frequent, sizes, tree, np.zeros((1 << hash_bits, CHOICES), np.float32))
 
     # Both the number of shards and their size grow, so neither a task nor the exchange of weights comes to dominate.
     shards = math.ceil(math.sqrt(tokens / updates / 250_000))
@@ -183,10 +233,9 @@ def fit_language_model(
 
 def _summed_changes(shards: DataFrame, network: Network) -> np.ndarray:
     def descend(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        local = network._replace(weights=np.zeros(network.weights.shape, np.float32))
-        local.weights[:] = network.weights
-        visits = np.zeros(network.weights.shape[1], np.float32)
-        for portion in portions(batches, _PORTION_BYTES):
+        local = network.for_task()
+        visits = np.zeros(len(network.weights), np.float32)
+        for portion in portions(batches):
             local.learn(local.tokens(portion["text"]), visits)
         return local.weights - network.weights
 
@@ -203,9 +252,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     network = model.network
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.append(network.counts, 0)
+        local, counts = network.for_task(), np.append(network.counts, 0)
         count_logs = np.log10(counts + 1)
-        for portion in portions(batches, _PORTION_BYTES):
+        for portion in portions(batches):
             tokens = network.tokens(portion["text"])
             rare_offsets = offsets_of(run_sums(tokens.words == len(network.frequent), tokens.offsets))
             yield pa.record_batch(
@@ -214,7 +263,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     "n_tokens": np.diff(tokens.offsets),
                     "known": run_sums((counts > 0)[tokens.words], tokens.offsets),
                     "count_logs": run_sums(count_logs[tokens.words], tokens.offsets),
-                    "tree_logs": run_sums(network.log10_probabilities(tokens), tokens.offsets),
+                    "tree_logs": run_sums(local.log10_probabilities(tokens), tokens.offsets),
                     "rare": pa.ListArray.from_arrays(rare_offsets, tokens.rare),
                 }
             )
