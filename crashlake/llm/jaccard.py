@@ -7,6 +7,10 @@ bucket are verified on their full n-gram sets, so no link is false.
 Candidate pairs never become rows. A large bucket is cut into blocks, and a task compares two blocks, a tile, with
 a matrix product. A pair belongs to the first band in which it meets, so it is verified once, and a text is sent
 only to the tiles in which it has such a pair.
+
+Tiles alone would make a huge group of near copies quadratic. So the texts of crowded buckets are first verified
+against one central text each, their pivot. Those close to it form a core, whose own pairs need no tile: the Jaccard
+distance is a metric, so two texts within half the allowed distance of the pivot are linked.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.arrays import hash_strings, mix, offsets_of, ranges, sorted_distinct
@@ -33,6 +37,8 @@ from crashlake.operators.joins import lookup
 from crashlake.sources.scratch import settle
 
 _TILE = ("band", "bucket", "low", "high")
+_TEXT = ["doc_id", "version"]
+_ROUNDING = 1e-12
 _SIGNING_BYTES = 1 << 19
 _MATRIX_CELLS = 1 << 22
 _ROWS_PER_BATCH = 10_000
@@ -42,7 +48,7 @@ _ROWS_PER_BATCH = 10_000
 class Similarity:
     """Links need ``threshold`` on n-grams of ``words`` words. One just at the threshold is found with ``recall``.
 
-    A block holds about ``block_texts`` texts or ``block_bytes`` bytes. These two shape the work, not the result.
+    A block holds about ``block_texts`` texts or ``block_bytes`` bytes. These two shape the work and cost no link.
     """
 
     words: int = 5
@@ -93,6 +99,8 @@ class JaccardJoin:
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "bytes", "bands")).alias("first")
         )
         self._representatives = settle(distinct.select("digest", "copies", "first.*"), "representatives")
+        self._entries = _shared_bands(self._representatives)
+        self._crowded = self._entries.where(self._blocks(F.col("size"), F.col("volume")) > 1)
 
     def membership(self) -> DataFrame:
         """``doc_id, representative``: the smallest id among the documents with the same words."""
@@ -106,7 +114,8 @@ class JaccardJoin:
         def rows(links: _Links) -> dict[str, np.ndarray]:
             return {"left_id": links.ids[links.left], "right_id": links.ids[links.right], "jaccard": links.jaccard}
 
-        return self._verified(rows, "left_id long, right_id long, jaccard double")
+        alone = self._representatives.withColumn("core", F.col("doc_id"))
+        return self._verified(alone, rows, "left_id long, right_id long, jaccard double")
 
     def classes(self) -> DataFrame:
         """``doc_id, class_id, n_links, kept`` for every document.
@@ -114,48 +123,82 @@ class JaccardJoin:
         A class is what chains of links connect. It is named after its smallest id, the document that is kept.
         ``n_links`` counts the other documents that are similar to this one, copies included.
         """
-        found = settle(self._verified(_summary, "doc_id long, root long, links long"), "verified")
-        roots = smallest_connected(found.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-        links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        texts = self._representatives.join(links, "doc_id", "left").join(roots, "doc_id", "left")
-        texts = texts.select(
-            "digest",
-            F.coalesce("root", "doc_id").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        )
-        class_id = F.coalesce("root", "doc_id")
-        return lookup(self._documents.select("doc_id", "digest"), texts, ["digest"]).select(
-            "doc_id",
-            class_id.alias("class_id"),
-            F.coalesce("links", F.lit(0)).alias("n_links"),
-            (class_id == F.col("doc_id")).alias("kept"),
-        )
-
-    def _seats(self) -> DataFrame:
-        """One row for each tile in which a representative sits, with the hashes of its earlier bands."""
-        entries = self._representatives.select("doc_id", "bytes", F.posexplode("bands").alias("band", "bucket"))
-        load = F.greatest(F.count("*") / self._similarity.block_texts, F.sum("bytes") / self._similarity.block_bytes)
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(load).cast("int").alias("blocks"))
-        shared = settle(buckets.where(F.col("size") > 1).drop("size"), "shared-bands")
-        entries = entries.drop("bytes").join(shared.hint("shuffle_hash"), "bucket")
-        entries = entries.join(self._representatives, "doc_id")
-        entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        block = F.pmod(F.hash("doc_id"), F.col("blocks"))
+        texts = self.cores((1 + self._similarity.threshold) / 2 + _ROUNDING)
+        found = self._linked(texts)
+        outside = found.groupBy("doc_id").agg(F.sum("links").alias("outside"))
+        inside = texts.groupBy("core").agg((F.sum("copies") - 1).alias("inside"))
+        counted = lookup(_with_roots(texts, found).join(outside, "doc_id", "left"), inside, ["core"])
+        links = F.col("inside") + F.coalesce("outside", F.lit(0))
+        return self._of_documents(counted.withColumn("n_links", links), "n_links").fillna({"n_links": 0})
+
+    def groups(self) -> DataFrame:
+        """``classes`` without ``n_links``. That is cheaper, as a core can then take every text linked to its pivot."""
+        texts = self.cores(self._similarity.threshold)
+        return self._of_documents(_with_roots(texts, self._linked(texts)))
+
+    def cores(self, closeness: float) -> DataFrame:
+        """The representatives with their ``core``: their pivot's id if they are that similar to it, else their own."""
+        words = self._similarity.words
+
+        def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [_jaccard(_common_grams(pair.values, words), 0, 1) for pair in batch["pair"]]
+                yield batch.drop_columns("pair").filter(np.array(found) >= closeness)
+
+        chosen = settle(_pivots(self._crowded), "pivots").hint("shuffle_hash")
+        pivots = chosen.select("pivot.*").distinct().hint("shuffle_hash")
+        pivots = self._texts.join(pivots, _TEXT).groupBy(F.col("doc_id").alias("core")).agg(F.min("text").alias("hub"))
+        members = self._texts.join(chosen, _TEXT).select("doc_id", F.col("pivot.doc_id").alias("core"), "text")
+        pairs = lookup(members, pivots.hint("merge"), ["core"], "inner")
+        pairs = pairs.select("doc_id", "core", F.array("text", "hub").alias("pair"))
+        cores = settle(pairs.mapInArrow(close, "doc_id long, core long").distinct(), "cores")
+        texts = self._representatives.join(cores.hint("shuffle_hash"), "doc_id", "left")
+        return texts.withColumn("core", F.coalesce("core", "doc_id"))
+
+    def seats(self, texts: DataFrame) -> DataFrame:
+        """One row for each tile in which one of ``texts``, a result of ``cores``, sits.
+
+        The largest core of a bucket gets the last blocks to itself, and no tile has two of those. ``earlier`` holds
+        a text's core and the hashes of its earlier bands: a pair that agrees in one of them is already dealt with.
+        """
+        cores = self._crowded.join(texts.select("doc_id", "core"), "doc_id").groupBy("bucket", "core").agg(*_load())
+        largest = cores.groupBy("bucket").agg(F.max(F.struct("size", "volume", "core")).alias("main"))
+        entries = lookup(self._entries, largest, ["bucket"]).join(texts.drop("bytes", "version"), "doc_id")
+
+        size, volume = (F.coalesce(F.col("main")[name], F.lit(0)) for name in ("size", "volume"))
+        inner, outer = self._blocks(size, volume), self._blocks(F.col("size") - size, F.col("volume") - volume)
+        inside, draw = F.col("core") == F.col("main.core"), F.hash("doc_id")
+        block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        entries = entries.withColumns({"block": block, "partners": F.when(inside, outer).otherwise(outer + inner)})
+        other = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+        entries = entries.where(F.col("partners") > 0).withColumn("other", other)
         return entries.select(
             "band",
             "bucket",
-            F.least(block, "other").alias("low"),
-            F.greatest(block, "other").alias("high"),
-            "doc_id",
-            "version",
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+            *_TEXT,
             "copies",
-            block.alias("block"),
-            F.slice("bands", 1, F.col("band")).alias("earlier"),
+            "block",
+            F.concat(F.array("core"), F.slice("bands", 1, F.col("band"))).alias("earlier"),
         )
 
-    def _verified(self, rows: Callable[[_Links], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    def _blocks(self, size: Column, volume: Column) -> Column:
+        load = F.greatest(size / self._similarity.block_texts, volume / self._similarity.block_bytes)
+        return F.ceil(load).cast("int")
+
+    def _of_documents(self, texts: DataFrame, *more: str) -> DataFrame:
+        """Hand the ``root`` and further columns of each representative on to all its documents."""
+        found = lookup(self._documents.select("doc_id", "digest"), texts.select("digest", "root", *more), ["digest"])
+        class_id = F.coalesce("root", "doc_id")
+        return found.select("doc_id", class_id.alias("class_id"), *more, (class_id == F.col("doc_id")).alias("kept"))
+
+    def _linked(self, texts: DataFrame) -> DataFrame:
+        return settle(self._verified(texts, _summary, "doc_id long, root long, links long"), "verified")
+
+    def _verified(self, texts: DataFrame, rows: Callable[[_Links], dict[str, np.ndarray]], schema: str) -> DataFrame:
         """What ``rows`` makes of the links of every tile."""
-        similarity, seats = self._similarity, self._seats()
+        similarity, seats = self._similarity, self.seats(texts)
         seat_columns = seats.columns
 
         def needed_seats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +212,7 @@ class JaccardJoin:
             ids, copies = members["doc_id"].to_numpy(), members["copies"].to_numpy()
             for seated, owned in tiles:
                 left, right = np.nonzero(owned)
-                common = _common_grams(members["text"][seated], similarity.words)
-                jaccard = common[left, right] / (common[left, left] + common[right, right] - common[left, right])
+                jaccard = _jaccard(_common_grams(members["text"][seated], similarity.words), left, right)
                 similar = jaccard >= similarity.threshold
                 yield rows(_Links(ids[seated], copies[seated], left[similar], right[similar], jaccard[similar]))
 
@@ -178,10 +220,36 @@ class JaccardJoin:
             return _in_batches(found for batch in batches for found in verify(batch))
 
         needed = settle(_tiles(seats).mapInArrow(needed_seats, seats.schema.toNullable()), "seats")
-        with_texts = self._texts.join(needed.hint("shuffle_hash"), ["doc_id", "version"])
+        with_texts = self._texts.join(needed.hint("shuffle_hash"), _TEXT)
         return _tiles(with_texts).mapInArrow(verify_all, schema)
 
 
+def _load() -> tuple[Column, Column]:
+    return F.count("*").alias("size"), F.sum("bytes").alias("volume")
+
+
+def _shared_bands(representatives: DataFrame) -> DataFrame:
+    """A row per text and bucket in which it is not alone, with that bucket's ``size`` in texts and ``volume``."""
+    entries = representatives.select(*_TEXT, "bytes", F.posexplode("bands").alias("band", "bucket"))
+    shared = settle(entries.groupBy("bucket").agg(*_load()).where(F.col("size") > 1), "shared-bands")
+    return settle(entries.join(shared.hint("shuffle_hash"), "bucket"), "band-entries")
+
+
+def _pivots(entries: DataFrame) -> DataFrame:
+    """Each text's ``pivot``, unless it is its own: the text in its buckets that meets others most often."""
+    weights = entries.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    central = entries.join(weights, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", *_TEXT)).alias("pivot"))
+    chosen = lookup(entries, central, ["bucket"]).groupBy(_TEXT).agg(F.max("pivot").dropFields("weight").alias("pivot"))
+    return chosen.where(F.col("doc_id") != F.col("pivot.doc_id"))
+
+
+def _with_roots(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``root``, the smallest id that a text is connected to through cores and the links found in tiles."""
+    roots = smallest_connected(found.select("doc_id", "root").union(texts.select("doc_id", "core")))
+    rooted = texts.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
+
 def _grams(values: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of all texts as rows of ``values``, and how many each text has. Short texts are padded with 0."""
     lengths = np.diff(offsets)
@@ -233,7 +301,7 @@ def _open_tiles(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Iterator[tuple[s
     for name in _TILE:
         members = members.append_column(name, batch[name].take(batch["members"].value_parent_indices()))
     blocks, earlier = members["block"].to_numpy(), members["earlier"].flatten().to_numpy()
-    earlier_offsets = offsets_of(members["band"].to_numpy())
+    earlier_offsets = offsets_of(members["band"].to_numpy() + 1)
     bounds = pairwise(offsets_of(batch["members"].value_lengths().to_numpy()).tolist())
 
     def owned(first: int, last: int, one_block: bool) -> np.ndarray:
@@ -266,6 +334,10 @@ def _common_grams(texts: pa.Array, size: int) -> np.ndarray:
     return common
 
 
+def _jaccard(common: np.ndarray, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+    return common[left, right] / (common[left, left] + common[right, right] - common[left, right])
+
+
 def _summary(links: _Links) -> dict[str, np.ndarray]:
     """For each linked member of a tile, the smallest id that it is connected to and how many documents it links."""
     source, target = np.append(links.left, links.right), np.append(links.right, links.left)

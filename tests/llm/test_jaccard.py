@@ -56,6 +56,31 @@ def test_a_large_group_in_small_tiles_loses_and_doubles_no_link(spark):
     assert_same_rows(join.pairs().collect(), between_representatives)
 
 
+def variants(seed, count, edits, words=300):
+    """Versions of one text, each with that many words replaced."""
+    random, original = Random(f"{seed} {edits}"), prose(seed, words).split()
+    for _ in range(count):
+        changed = random.sample(range(words), edits)
+        yield " ".join(prose(random.random(), 1) if at in changed else word for at, word in enumerate(original))
+
+
+def test_cores_with_a_fringe_give_the_classes_and_links_of_comparing_all(spark):
+    texts = [*variants(1, 60, 1), *variants(1, 30, 4), *variants(1, 30, 7), *variants(2, 40, 1), prose(3, 300), None]
+    texts += texts[:70:7]
+    join = JaccardJoin(documents_of(spark, [*enumerate(texts), *enumerate(texts[:60])]), Similarity(block_texts=8))
+    expected = all_classes(dict(enumerate(texts)))
+    assert rows_of(join.classes()) == expected
+    assert rows_of(join.groups()) == [(number, group, kept) for number, group, _, kept in expected]
+
+
+def test_a_tight_group_is_one_core_and_needs_almost_no_tiles(spark):
+    join = JaccardJoin(documents_of(spark, variants(1, 400, 1)), Similarity(block_texts=8))
+    cores = join.cores(0.9)
+    assert cores.select("core").distinct().count() == 1
+    without_cores = cores.withColumn("core", cores["doc_id"])
+    assert join.seats(cores).count() < join.seats(without_cores).count() / 100
+
+
 def test_odd_rows_have_defined_results(spark):
     long, start = prose(1, 100_000), prose(2, 2000)
     texts = [None, "", " ", "Two words", "two\nwords", "two", "a b c d e f g h", "a b c d e f g h i"]
