@@ -12,6 +12,7 @@ from crashlake.plans.models import experiments
 from crashlake.plans.models.families import Boosting
 from crashlake.plans.models.training import Trained
 from crashlake.plans.service import access_log, prediction_log
+from crashlake.plans.traffic import city, roads
 from crashlake.sources.literal import literal_frame
 from crashlake.streaming import metrics
 from tests.support import assert_same_rows, raw_table, rows_of
@@ -108,6 +109,35 @@ def test_injury_codes_are_counted_side_by_side(spark):
     assert rows_of(raw.injury_codes_by_year(persons)) == [(2023, 2, 0, 0, 0, 1, 2, 2, "02|9")]
 
 
+def test_only_null_is_missing_and_only_minus_one_is_not_given(spark):
+    cells = [{"lum": code} for code in (None, "", "-1", " -1", "-10", "1", "1", "1")]
+    tables = {"caracteristiques": raw_table(spark, "caracteristiques", cells), "lieux": raw_table(spark, "lieux", [])}
+    sentinels = raw.sentinel_rates(tables).where("column_name IN ('lum', 'vma')")
+    assert rows_of(sentinels) == [("caracteristiques", "lum", 8, 2, 0.25), ("lieux", "vma", 0, 0, None)]
+
+    filled = (f"'1' AS {name}" for name in (*raw.ROAD_CODES, "nb_vehicules"))
+    nulls = raw.null_rates(tables["caracteristiques"].selectExpr("*", *filled))
+    expected = [("atm", 8, 8, 1), ("lum", 8, 1, 0.125), ("vma", 8, 0, 0)]
+    assert rows_of(nulls.where("column_name IN ('atm', 'lum', 'vma')")) == expected
+
+
+def test_each_step_of_the_city_funnel_loses_one_accident(spark):
+    edits = [{}, {"hrmn": "09:10"}, {"hrmn": "10:10"}, {"lat": "48,95"}, {"hrmn": "25:00"}, {"dep": "13"}]
+    usual = {"dep": "75", "jour": "2", "mois": "1", "hrmn": "08:59", "lat": "48,85", "lon": "2,35"}
+    lines = raw_table(spark, "caracteristiques", ({"num_acc": str(n), **edit} for n, edit in enumerate(edits)), **usual)
+    sensors = raw_table(spark, "sensors", [{"iu_ac": "7", "geo_point_2d": "48.8501, 2.35"}])
+    readings = [{"t_1h": "2023-01-02 08:00:00", "q": "410"}, {"t_1h": "2023-01-02 09:00:00"}]
+    funnel = city.match_funnel(lines, sensors, raw_table(spark, "sensor_hours", readings, iu_ac="7"))
+    assert rows_of(funnel) == [(2023, 5, 4, 3, 2, 1, 0.75, 0.5, 0.25)]
+
+
+def test_the_road_funnel_counts_lines_but_an_accident_on_two_sections_once(spark):
+    edits = [{}, {"pr": "13"}, {"num_acc": "2"}, {"num_acc": "3", "voie": "RUE HAUTE"}, {"num_acc": "4", "catr": "4"}]
+    lines = raw_table(spark, "lieux", edits, num_acc="1", catr="1", voie="7", pr="12")
+    matches = literal_frame(spark, [(2023, "1"), (2023, "1")], "millesime int, num_acc string")
+    assert_same_rows(roads.match_funnel(lines, matches).collect(), [(2023, 5, 4, 3, 1, 0.6, 0.2, 1 / 3)])
+
+
 def test_coarser_places_leave_fewer_accidents_alone(spark):
     edits = [{"lat": "48,50"}, {"lat": " 48.5"}, {}, {"com": "b"}, {"jour": "2"}, {"num_acc": "0", "dep": "13"}]
     usual = {"com": "a", "dep": "75", "an": "2023", "mois": "1", "jour": "1", "hrmn": "08:00"}
