@@ -90,8 +90,8 @@ class JaccardJoin:
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()):
         self._similarity = similarity
-        self._texts = whole_texts(documents).dropna(subset="doc_id").withColumn("version", F.xxhash64("text"))
-        signed = _sign(self._texts, similarity).groupBy("doc_id")
+        texts = whole_texts(documents).dropna(subset="doc_id").withColumn("version", F.xxhash64("text"))
+        signed = _sign(texts, similarity).groupBy("doc_id")
         signed = signed.agg(F.min(F.struct("version", "digest", "bytes", "bands")).alias("text"))
         self._documents = settle(signed.select("doc_id", "text.*"), "signatures")
         distinct = self._documents.dropna(subset="digest").groupBy("digest")
@@ -101,6 +101,8 @@ class JaccardJoin:
         self._representatives = settle(distinct.select("digest", "copies", "first.*"), "representatives")
         self._entries = _shared_bands(self._representatives)
         self._crowded = self._entries.where(self._blocks(F.col("size"), F.col("volume")) > 1)
+        candidates = self._entries.select(_TEXT).distinct().hint("shuffle_hash")
+        self._texts = settle(texts.join(candidates, _TEXT, "left_semi"), "candidate-texts")
 
     def membership(self) -> DataFrame:
         """``doc_id, representative``: the smallest id among the documents with the same words."""
