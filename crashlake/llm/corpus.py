@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.sources.scratch import settle
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -31,13 +33,29 @@ def held_out(folds: int, fold: int = 2) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def whole_text() -> Column:
+    """The column ``text``. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def whole_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id``, ``text`` and the given columns. Null text is empty, and bytes that are not UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
+    """``doc_id``, the ``whole_text`` as ``text``, and the given columns."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """One row per ``doc_id``: that with the smallest hash of its text, then of all columns. Rows without an id go.
+
+    The ids are checked first, so no text is shuffled if they are unique already.
+    """
+    documents = documents.dropna(subset="doc_id")
+    if documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return documents
+    order = F.struct(F.xxhash64(whole_text()), F.xxhash64(F.struct("*").cast("string")))
+    rows = documents.select("doc_id", F.struct("*").alias("row"), order.alias("order"))
+    return settle(rows.groupBy("doc_id").agg(F.min_by("row", "order").alias("row")).select("row.*"), "documents")
 
 
 def retain(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``chosen``, each once and with all its columns. Rows without an id go."""
-    ids = chosen.select("doc_id").hint("merge")
-    return documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(documents.schema)
+    """The rows whose ``doc_id`` is in ``chosen``, with all their columns."""
+    return documents.join(chosen.select("doc_id").hint("merge"), "doc_id", "left_semi").to(documents.schema)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.arrays import offsets_of, ranges, run_sums, spans, string_bytes
 from crashlake.llm.corpus import whole_texts
-from crashlake.llm.words import END, count_words, index_words, portions
+from crashlake.llm.words import END, count_words, index_words, of_text, portions
 from crashlake.sources.scratch import settle
 
 UNDETERMINED = "und"
@@ -207,19 +207,32 @@ def identify(documents: DataFrame, model: LanguageIdentifier, min_score: float =
     the language that sorts first. A text that is null or has no letter is ``und``, scores 0 and is rejected. A model
     that knows no language calls all texts ``und`` and rejects no others. Repeated rows and null ids pass through.
     """
-    size = (32 << 20) // max(len(model.languages), 4)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, size):
-            language, score = model.best(portion["text"])
-            has_letter = pc.match_substring_regex(portion["text"], r"\pL").to_numpy(zero_copy_only=False)
-            yield pa.record_batch(
-                {
-                    "doc_id": portion["doc_id"],
-                    "lang_pred": np.where(has_letter, language, UNDETERMINED),
-                    "score": score * has_letter,
-                    "accepted": has_letter & (score >= (min_score if model.languages else 0)),
-                }
-            )
+        for portion in portions(batches, _portion_bytes(model)):
+            yield pa.record_batch({"doc_id": portion["doc_id"], **_verdicts(portion["text"], model, min_score)})
 
     return whole_texts(documents).mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_accepted(documents: DataFrame, model: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
+    """The rows that ``identify`` accepts, with all their columns. Each is judged where it is read."""
+
+    def accepted(texts: pa.Array) -> pa.Array:
+        return pa.array(_verdicts(texts, model, min_score)["accepted"])
+
+    return documents.where(of_text(accepted, "boolean", _portion_bytes(model)))
+
+
+def _portion_bytes(model: LanguageIdentifier) -> int:
+    return (32 << 20) // max(len(model.languages), 4)
+
+
+def _verdicts(texts: pa.Array, model: LanguageIdentifier, min_score: float) -> dict[str, np.ndarray]:
+    language, score = model.best(texts)
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    return {
+        "lang_pred": np.where(has_letter, language, UNDETERMINED),
+        "score": score * has_letter,
+        "accepted": has_letter & (score >= (min_score if model.languages else 0)),
+    }

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.arrays import hash_strings
 from crashlake.llm.corpus import whole_texts
-from crashlake.llm.words import portions, split_words
+from crashlake.llm.words import of_text, portions, split_words
 from crashlake.sources.literal import literal_frame
 from crashlake.sources.scratch import materialize
 
 # The fit holds one number per combination of levels, so three marginals make about a million at most.
 MAX_LEVELS = 100
+TOPICS = 8
 _CONTENT_WORD_BYTES = 8
 _SWEEPS, _TOLERANCE, _MAX_FACTOR = 500, 1e-9, 1e12
 
@@ -72,7 +73,16 @@ class Marginal:
             used_up |= wanted > available
 
 
-def profile_documents(documents: DataFrame, topics: int = 8) -> DataFrame:
+def _topics_and_tokens(texts: pa.Array, topics: int) -> tuple[pa.Array, np.ndarray]:
+    words, offsets = split_words(texts)
+    content = pc.binary_length(words).to_numpy() >= _CONTENT_WORD_BYTES
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))[content]
+    group = (hash_strings(words.filter(content)) % topics).astype(np.int64)
+    uses = np.bincount(text * topics + group, minlength=len(texts) * topics).reshape(-1, topics)
+    return pa.array(uses.argmax(axis=1), pa.int32(), mask=~uses.any(axis=1)), np.diff(offsets)
+
+
+def profile_documents(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``doc_id, source, lang, topic, n_tokens`` for every row of a corpus that has no topics or token counts yet.
 
     Tokens are the words of the whole text; null has none. Long words are hashed into ``topics`` groups, and the
@@ -81,13 +91,8 @@ def profile_documents(documents: DataFrame, topics: int = 8) -> DataFrame:
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
-            words, offsets = split_words(portion["text"])
-            content = pc.binary_length(words).to_numpy() >= _CONTENT_WORD_BYTES
-            text = np.repeat(np.arange(len(portion)), np.diff(offsets))[content]
-            group = (hash_strings(words.filter(content)) % topics).astype(np.int64)
-            uses = np.bincount(text * topics + group, minlength=len(portion) * topics).reshape(-1, topics)
-            topic = pa.array(uses.argmax(axis=1), pa.int32(), mask=~uses.any(axis=1))
-            yield portion.drop_columns("text").append_column("topic", topic).append_column("n_tokens", np.diff(offsets))
+            topic, tokens = _topics_and_tokens(portion["text"], topics)
+            yield portion.drop_columns("text").append_column("topic", topic).append_column("n_tokens", tokens)
 
     texts = whole_texts(documents, *(F.col(name).cast("string") for name in ("source", "lang")))
     profiles = texts.mapInArrow(describe, "doc_id long, source string, lang string, topic int, n_tokens long")
@@ -141,10 +146,22 @@ class Mixture:
         The draw is a hash of ``doc_id`` and ``seed``, so it is the same after a lost task and for a repeated row,
         and rows without an id share one draw. A level without any token is never sampled.
         """
+        return self._with_draws(self._profiles, seed)
+
+    def keep_sampled(self, documents: DataFrame, topics: int = TOPICS, seed: int = 42) -> DataFrame:
+        """The rows that ``sample`` draws, with all their columns, if the profiles came from ``profile_documents``.
+
+        The topic is worked out again where a row is read, which is cheaper than shuffling texts to their profiles.
+        """
+        topic = of_text(lambda texts: _topics_and_tokens(texts, topics)[0], "int")
+        rows = documents.select(F.struct("*").alias("row"), "doc_id", "source", "lang", topic.alias("topic"))
+        return self._with_draws(rows, seed).where("sampled").select("row.*")
+
+    def _with_draws(self, rows: DataFrame, seed: int) -> DataFrame:
         factors = (F.get(F.lit(factor.tolist()), code) for factor, code in zip(self._factors, self._codes, strict=True))
         draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 11) / float(1 << 53)
         probability = F.least(math.prod(factors), F.lit(1.0))
-        return self._profiles.withColumns({"probability": probability, "sampled": draw < probability})
+        return rows.withColumns({"probability": probability, "sampled": draw < probability})
 
     def report(self, seed: int = 42) -> DataFrame:
         """Per marginal and level, the tokens wanted, available, expected and sampled. The pooled rest is null."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.arrays import offsets_of, spans, string_bytes
-from crashlake.llm.corpus import whole_texts
+from crashlake.llm.corpus import whole_text, whole_texts
 
 PORTION_BYTES = 8 << 20
 # No word is empty, so the empty string can stand for the end of a text.
@@ -34,6 +34,15 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> It
             yield batch[first:last]
 
 
+def of_text(function: Callable[[pa.Array], pa.Array], kind: str, size: int = PORTION_BYTES) -> Column:
+    """A column of type ``kind`` that ``function`` computes from whole texts, about ``size`` bytes at a time."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[first:last]) for first, last in spans(string_bytes(texts)[1], size)])
+
+    return F.arrow_udf(apply, kind)(whole_text())
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and the offsets of the texts among them."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))

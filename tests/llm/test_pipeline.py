@@ -3,9 +3,12 @@
 import hashlib
 
 import corpus_pipeline
-from crashlake.llm.corpus import read_corpus
+from crashlake.llm.corpus import distinct_documents, read_corpus
+from crashlake.llm.language import identify
+from crashlake.llm.queries import language_identifier, training_mixture
 from crashlake.sources.scratch import materialize
 from tests.llm.support import documents_of, prose, with_clashing_columns
+from tests.support import plan_of, rows_of
 
 
 def stage_results(spark, docs):
@@ -28,6 +31,25 @@ def test_each_stage_removes_its_own_kind_of_row_and_changes_no_other(spark):
         assert result.dtypes == documents.dtypes and set(result.collect()) <= set(documents.collect())
 
 
+def test_language_and_mixing_keep_what_their_operators_choose_without_a_shuffle(spark, small_dir):
+    documents = read_corpus(spark, small_dir, "documents")
+    choices = {
+        corpus_pipeline.keep_known_languages: identify(documents, language_identifier(documents)).where("accepted"),
+        corpus_pipeline.mix_sources: training_mixture(documents).sample().where("sampled"),
+    }
+    for stage, chosen in choices.items():
+        kept = stage(spark, documents, small_dir)
+        assert "Exchange" not in plan_of(kept)
+        assert rows_of(kept.select("doc_id")) == rows_of(chosen.select("doc_id"))
+
+
+def test_the_row_that_stands_for_a_shared_id_does_not_depend_on_their_order(spark):
+    rows = [(1, "one", "en"), (1, "uno", "es"), (1, None, None), (2, "two", "en"), (2, "two", "de"), (None, "none")]
+    forward, backward = (rows_of(distinct_documents(documents_of(spark, order))) for order in (rows, rows[::-1]))
+    assert forward == backward and [row[0] for row in forward] == [1, 2]
+    assert {row[:3] for row in forward} <= set(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert [result.count() for result in stage_results(spark, documents_of(spark, []))] == [0] * 5
 
