@@ -1,40 +1,45 @@
 """From raw documents to the token ids of a deduplicated training mixture.
 
 Every stage takes all that the one before it kept. All but the last return those rows unchanged, with any further
-columns, each document once: repeated rows are merged and rows without a ``doc_id`` go. Null text counts as empty,
-texts of any length are processed whole, and no documents give no rows.
+columns, each document once: rows without a ``doc_id`` go, and of rows that share one, a stage judges that whose text
+has the smallest hash. Null text counts as empty, texts of any length are processed whole, and no documents give no
+rows. Only the two deduplicating stages shuffle texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.llm.corpus import read_corpus, retain
+from crashlake.llm.corpus import distinct_documents, read_corpus, retain
 from crashlake.llm.exact_dedup import exact_copies
 from crashlake.llm.jaccard import JaccardJoin
-from crashlake.llm.language import identify
+from crashlake.llm.language import keep_accepted
 from crashlake.llm.queries import language_identifier, tokenized, training_mixture
 from crashlake.sources.scratch import settle
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of ``docs``, and drop texts without a letter or without one clearly likeliest language."""
-    return retain(docs, identify(docs, language_identifier(docs)).where("accepted"))
+    docs = distinct_documents(docs)
+    return keep_accepted(docs, language_identifier(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A-Z, keep the one with the largest id."""
+    docs = distinct_documents(docs)
     return retain(docs, exact_copies(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group connected by a similarity of 0.8 on five-word shingles, keep the smallest id."""
-    return retain(docs, JaccardJoin(docs).classes().where("kept"))
+    docs = distinct_documents(docs)
+    return retain(docs, JaccardJoin(docs).groups().where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that their tokens meet the target shares by source, language and topic."""
-    return retain(docs, training_mixture(docs).sample().where("sampled"))
+    docs = distinct_documents(docs)
+    return training_mixture(docs).keep_sampled(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
