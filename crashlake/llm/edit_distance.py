@@ -29,6 +29,11 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     return let(letters, lambda both: _band_holds(both[0], both[1], edits))
 
 
+def common_start(left: Column, right: Column) -> Column:
+    """The number of code points that both texts start with."""
+    return F.length(left) - F.length(_without_common(F.array(left, right), F.left, F.right)[0])
+
+
 def _without_common(pair: Column, end: Callable, other_end: Callable) -> Column:
     def strip(texts: Column, shortest: Column) -> Column:
         def extend(agreed: Column, power: Column) -> Column:

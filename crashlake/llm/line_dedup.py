@@ -6,7 +6,8 @@ lines of a fitting length could share with it (Li et al., "Pass-Join", 2011). On
 fetched as text and verified.
 
 A line goes as soon as one earlier partner is found, so no pairs are ever written. A bucket crowded by a template
-is divided by a second, lossless signature, and whatever remains large is spread over tasks in tiles.
+is divided by a second, lossless signature. One that is still large is indexed anew, on the segments of what its
+lines do not have in common, as often as that pays. Whatever then remains large is spread over tasks in tiles.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.binding import let
 from crashlake.llm.corpus import whole_texts
-from crashlake.llm.edit_distance import within_edits
-from crashlake.operators.joins import lookup
+from crashlake.llm.edit_distance import common_start, within_edits
+from crashlake.operators.joins import lookup, union_all
 from crashlake.sources.scratch import settle
 
 CROWD = 64
 TILE = 1024
 _WIDTH_STEP = 8
+# A bucket is indexed anew if its parts hold at most so many times its pairs. That is a little over 1, because a
+# segment of fixed text between two varying fields divides nothing, but is out of the way the next time.
+_PAIR_GROWTH = 1.2
 _VISIBLE = r"[^\x20\x09-\x0D]"
 # The hash of the text tells apart rows that share an id or have none.
 _DOCUMENT = ("doc_id", "version")
@@ -44,7 +48,7 @@ def drop_repeated_lines(
     texts = whole_texts(documents).withColumn("version", F.hash("text"))
     distinct = settle(_first_of_equal_lines(texts, edits, min_length), "distinct-lines")
     entries = settle(_with_lines(_shared_keys(distinct, edits), texts, edits, crowd), "line-candidates")
-    near = settle(_with_earlier_partner(entries, edits, tile), "near-lines")
+    near = settle(_with_earlier_partner(divide_buckets(entries, edits, tile), edits, tile), "near-lines")
 
     marked = distinct.select(*_PLACE, F.lit(False).alias("near")).unionByName(near.withColumn("near", F.lit(True)))
     verdicts = marked.groupBy(*_DOCUMENT).agg(
@@ -66,6 +70,26 @@ def drop_repeated_lines(
     return lookup(texts, verdicts, _DOCUMENT).select("doc_id", F.inline(F.array(let(_lines(), rebuild))))
 
 
+def divide_buckets(entries: DataFrame, edits: int, tile: int) -> DataFrame:
+    """Replace the buckets of ``entries`` (``key, size, line, indexed``) that exceed ``tile`` lines by smaller ones.
+
+    Lines within ``edits`` of each other stay so when they lose their common ends, or the segment that the edits
+    left intact. So their rests share a segment again, and every such pair meets in one of the new buckets.
+    """
+    fits = F.col("size") <= tile
+    final, large = [entries.where(fits)], entries.where(~fits).drop("size")
+    level = settle(large.join(_shared_buckets(large), "key"), "large-buckets").withColumn("rest", F.col("line"))
+    while not (large := level.where(~fits)).isEmpty():
+        parts = _index_rests(large, edits)
+        buckets = _shared_buckets(parts, "parent", "parent_size")
+        growth = buckets.groupBy("parent").agg(F.sum((F.col("size") / F.col("parent_size")) ** 2).alias("growth"))
+        whole = settle(growth.where(F.col("growth") > _PAIR_GROWTH), "whole-buckets")
+        final += [level.where(fits), large.join(whole.withColumnRenamed("parent", "key"), "key", "left_semi")]
+        smaller = buckets.join(whole, "parent", "left_anti").select("key", "size")
+        level = settle(parts.drop("parent", "parent_size").join(smaller, "key"), "large-buckets")
+    return union_all(part.select(entries.columns) for part in (*final, level))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
@@ -81,47 +105,85 @@ def _first_of_equal_lines(texts: DataFrame, edits: int, min_length: int) -> Data
     return keyed.groupBy("digest").agg(F.min("entry").alias("entry")).select("entry.*")
 
 
-def _keys(line: Column, length: Column, edits: int, min_length: int) -> Column:
-    """First the ``edits + 1`` keys of the line's segments, then the further keys that it probes.
-
-    The segments' width follows the line's length. The first half of them is laid out from its start and the rest
-    from its end. A line probes the index of lines no longer than itself, which use its own width or one other.
-    """
+def _widths(length: Column, edits: int, min_length: int) -> tuple[Column, Column]:
+    """The width of a line's segments, and that of the shortest line whose index it probes, which may be the same."""
 
     def width_for(size: Column) -> Column:
         width = (size / (edits + 1)).cast("int")
         return F.when(width < 3 * _WIDTH_STEP, width).otherwise(width - width % _WIDTH_STEP)
 
-    def key(width: Column, segment: int, shift: int) -> Column:
-        start = segment * width if 2 * segment <= edits else length - (edits + 1 - segment) * width
-        return F.xxhash64(width, F.lit(segment), line.substr(start + (shift + 1), width))
+    return width_for(length), width_for(F.greatest(length - edits, F.lit(min_length)))
+
 
-    probes = [
-        (segment, shift)
+def _probes(edits: int) -> list[tuple[Column, Column]]:
+    """Every ``segment`` with each ``shift`` that the edits can give it. The unshifted ones come first."""
+    return [
+        (F.lit(segment), F.lit(shift))
         for shift in sorted(range(-edits, edits + 1), key=abs)
         for segment in range(edits + 1)
         if abs(shift) <= min(segment, edits - segment)
     ]
-    own, shorter = width_for(length), width_for(F.greatest(length - edits, F.lit(min_length)))
-    own_keys, shorter_keys = (F.array(*(key(width, *probe) for probe in probes)) for width in (own, shorter))
+
+
+def _start(length: Column, width: Column, segment: Column, shift: Column, edits: int) -> Column:
+    """The first half of the segments is laid out from the start of the line and the rest from its end."""
+    return F.when(2 * segment <= edits, segment * width).otherwise(length - (edits + 1 - segment) * width) + (shift + 1)
+
+
+def _keys(line: Column, length: Column, edits: int, min_length: int) -> Column:
+    """First the ``edits + 1`` keys of the line's segments, then the further keys that it probes."""
+
+    def key(width: Column, segment: Column, shift: Column) -> Column:
+        return F.xxhash64(width, segment, line.substr(_start(length, width, segment, shift, edits), width))
+
+    own, shorter = _widths(length, edits, min_length)
+    own_keys, shorter_keys = (F.array(*(key(width, *probe) for probe in _probes(edits))) for width in (own, shorter))
     more = F.when(shorter < own, shorter_keys).otherwise(F.array().cast("array<long>"))
     return F.when(length >= min_length, F.concat(own_keys, more))
 
 
+def _shared_buckets(entries: DataFrame, *more: str) -> DataFrame:
+    """The ``key`` and ``size`` of every bucket in which an indexed line meets another."""
+    buckets = entries.groupBy("key", *more).agg(F.count("*").alias("size"), F.bool_or("indexed").alias("found"))
+    return settle(buckets.where(F.col("found") & (F.col("size") > 1)).drop("found"), "shared-segments")
+
+
 def _shared_keys(distinct: DataFrame, edits: int) -> DataFrame:
     """The keys under which a line meets another, with the number of lines there."""
     keys = distinct.select(*_PLACE, F.posexplode("keys").alias("rank", "key"))
     keys = keys.select(*_PLACE, "key", (F.col("rank") <= edits).alias("indexed"))
-    buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("found"))
-    shared = settle(buckets.where(F.col("found") & (F.col("size") > 1)).drop("found"), "shared-segments")
-    return keys.join(shared.hint("shuffle_hash"), "key")
+    return keys.join(_shared_buckets(keys).hint("shuffle_hash"), "key")
+
+
+def _index_rests(entries: DataFrame, edits: int) -> DataFrame:
+    """Cut the ends that its whole bucket shares off each ``rest``, and file it under its probes, without them."""
+    rest, length = F.col("rest"), F.length("rest")
+    # What the first and the last text in sorted order start with, all do.
+    head, tail = (common_start(F.min(text), F.max(text)) for text in (rest, F.reverse(rest)))
+    ends = entries.groupBy("key").agg(head.alias("head"), F.least(head + tail, F.min(length)).alias("both"))
+    trimmed = entries.join(settle(ends, "common-ends"), "key")
+    trimmed = trimmed.withColumn("rest", rest.substr(F.col("head") + 1, length - F.col("both"))).drop("head", "both")
+
+    probes = F.array(*(F.struct(segment.alias("segment"), shift.alias("shift")) for segment, shift in _probes(edits)))
+    widths = F.posexplode(F.array_distinct(F.array(*_widths(length, edits, 0)))).alias("narrowed", "width")
+    probed = trimmed.select("*", widths).select("*", F.inline(probes))
+    width, segment, shift = F.col("width"), F.col("segment"), F.col("shift")
+    start = _start(length, width, segment, shift, edits)
+    filed = {
+        "parent": F.col("key"),
+        "parent_size": F.col("size"),
+        "key": F.xxhash64("key", width, segment, rest.substr(start, width)),
+        "rest": F.overlay(rest, F.lit(""), start, width),
+        "indexed": F.col("indexed") & (F.col("narrowed") == 0) & (shift == 0),
+    }
+    return probed.withColumns(filed).drop("size", "narrowed", "width", "segment", "shift")
 
 
 def _with_lines(shared: DataFrame, texts: DataFrame, edits: int, crowd: int) -> DataFrame:
     """Fetch the text of the lines, and replace the key of a crowded bucket by the keys of its parts.
 
     Deal the alphabet into 2k + 1 classes. An edit touches two at most, so lines within k edits are equal in the
-    characters of at least one class.
+    characters of at least one class. Lines of such buckets also get a ``sketch``, which spares most verifications.
     """
     by_line = shared.repartition(*_DOCUMENT).groupBy(*_PLACE)
     by_line = by_line.agg(F.collect_list(F.struct("key", "indexed", "size")).alias("keys"))
@@ -137,20 +199,29 @@ def _with_lines(shared: DataFrame, texts: DataFrame, edits: int, crowd: int) ->
             lambda kind: F.xxhash64(kind, F.filter(letters, lambda letter: F.ascii(letter) % classes == kind)),
         )
 
+    def signatures(letters: Column) -> Column:
+        return F.array(F.struct(projections(letters).alias("parts"), _sketch(letters).alias("sketch")))
+
     lines = lookup(texts, wanted.hint("shuffle_hash"), _DOCUMENT, "inner")
     lines = lines.select(*_DOCUMENT, F.inline(let(_lines(), fetch)))
-    parts = F.when(F.array_max("keys.size") > crowd, let(F.split("line", ""), projections))
-    entries = lines.withColumn("parts", parts).select(*_PLACE, "line", "parts", F.inline("keys"))
+    signed = F.when(F.array_max("keys.size") > crowd, let(F.split("line", ""), signatures))
+    entries = lines.select("*", F.inline_outer(signed)).select(*_PLACE, "line", "parts", "sketch", F.inline("keys"))
     entries = entries.withColumn("part", F.explode_outer(F.when(F.col("size") > crowd, F.col("parts"))))
-    return entries.select(*_PLACE, "line", "indexed", "size", F.xxhash64("key", "part").alias("key"))
+    return entries.select(*_PLACE, "line", "sketch", "indexed", "size", F.xxhash64("key", "part").alias("key"))
+
+
+def _sketch(letters: Column) -> Column:
+    """A long in which every pair of neighbouring letters has flipped one bit. An edit changes four bits at most."""
+
+    def bit(letter: Column, index: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(letter, F.get(letters, index + 1)))
+
+    return F.aggregate(F.transform(letters, bit), F.lit(0).cast("long"), lambda sketch, flip: sketch.bitwiseXOR(flip))
 
 
 def _with_earlier_partner(entries: DataFrame, edits: int, tile: int) -> DataFrame:
     """The places of the lines that lie within ``edits`` of an earlier line of one of their buckets."""
-    large = entries.where(F.col("size") > tile)
-    tile_counts = large.groupBy("key").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
-    small = entries.where(F.col("size") <= tile).withColumn("tiles", F.lit(1))
-    entries = small.unionByName(lookup(large, tile_counts, ["key"]))
+    entries = entries.withColumn("tiles", F.ceil(F.col("size") / tile).cast("int"))
     entries = entries.withColumns({"place": F.struct(*_PLACE), "length": F.length("line")}).drop(*_PLACE, "size")
 
     earlier = entries.withColumn("tile", F.pmod(F.hash("place"), F.col("tiles"))).alias("earlier")
@@ -158,6 +229,7 @@ def _with_earlier_partner(entries: DataFrame, edits: int, tile: int) -> DataFram
     meet = F.expr("earlier.key = later.key AND earlier.tile = later.tile")
     shorter_is_indexed = F.expr("IF(earlier.length <= later.length, earlier.indexed, later.indexed)")
     lengths_fit = F.abs(F.col("earlier.length") - F.col("later.length")) <= edits
-    candidate = lengths_fit & shorter_is_indexed & (F.col("earlier.place") < F.col("later.place"))
+    sketches_fit = F.expr("coalesce(bit_count(earlier.sketch ^ later.sketch), 0)") <= 4 * edits
+    candidate = sketches_fit & lengths_fit & shorter_is_indexed & (F.col("earlier.place") < F.col("later.place"))
     verified = F.when(candidate, within_edits(F.col("earlier.line"), F.col("later.line"), edits))
     return later.join(earlier.hint("merge"), meet & verified, "left_semi").select("place.*")

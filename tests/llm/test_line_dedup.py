@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm import line_dedup
 from crashlake.llm.edit_distance import within_edits
-from crashlake.llm.line_dedup import drop_repeated_lines
+from crashlake.llm.line_dedup import divide_buckets, drop_repeated_lines
 from crashlake.sources.literal import literal_frame
 from crashlake.sources.scratch import settle
 from tests.llm.support import documents_of, prose, runs_python, with_clashing_columns
@@ -60,6 +60,26 @@ def test_removes_what_comparing_all_lines_removes(spark, edits, crowd, tile):
     assert sum(row[-1] for row in expected) > 50
 
 
+@pytest.mark.parametrize("template", ["Your parcel has the tracking number {}{}.", "{} was then shipped as {} by air"])
+def test_dividing_the_buckets_of_a_template_loses_no_partner(spark, template):
+    random = Random(7)
+    fields = [["".join(random.choices("0123é😀", k=random.randint(2, 5))) for _ in range(2)] for _ in range(500)]
+    lines = list(dict.fromkeys(template.format(*values) for values in fields))
+    lines = list(dict.fromkeys(lines + [mistyped(random, line, 2) for line in lines[:5]]))
+    expected = [(at, int(any(is_within(line, other, 2) for other in lines[:at]))) for at, line in enumerate(lines)]
+    assert rows_of(drop_repeated_lines(documents_of(spark, lines), crowd=8, tile=32), "doc_id", "n_near") == expected
+    assert 50 < sum(near for _, near in expected) < 450
+
+
+def test_the_lines_of_a_large_template_meet_few_others(spark):
+    line = "concat('Your parcel has the tracking number ', pmod(xxhash64(id), 1000000000000), '.') AS line"
+    entries = spark.range(20_000).selectExpr("id", line, "0L AS key", "20000L AS size", "true AS indexed")
+    buckets = divide_buckets(entries, edits=2, tile=1024).groupBy("key")
+    buckets = buckets.agg(F.count("*").alias("n"), F.count_if("indexed").alias("indexed"))
+    largest, meetings, candidates = buckets.selectExpr("max(n)", "sum(n * n)", "sum(n * indexed)").first()
+    assert largest < 100 and meetings < 20_000**2 / 50 and candidates < 20_000**2 / 500
+
+
 def test_odd_rows_have_defined_results_without_any_python_step(spark, monkeypatch):
     steps = []
     monkeypatch.setattr(line_dedup, "settle", lambda frame, label: steps.append(frame) or settle(frame, label))
