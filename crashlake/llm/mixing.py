@@ -1,9 +1,9 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic all at once.
 
-Iterative proportional fitting (Deming and Stephan, 1940) finds one factor per level of each marginal. A document's
-probability is the product of the factors of its levels, and at most 1, as no document is taken twice. The fit needs
-only the token totals of the level combinations, and the factors are applied as literals, so no document is
-shuffled and a dominant source costs nothing extra.
+Raking finds one factor per level of each marginal. A document's probability is the product of the factors of its
+levels, and at most 1, as no document is taken twice. The fit needs only the token totals of the level combinations.
+A few factors are applied as literals, so no document is shuffled and a dominant source costs nothing extra. Those of
+a marginal with many levels, such as one per web host, are joined.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.arrays import hash_strings
 from crashlake.llm.corpus import whole_texts
+from crashlake.llm.raking import MEMORY_BYTES, fit_factors
 from crashlake.llm.words import of_text, portions, split_words
-from crashlake.sources.literal import literal_frame
+from crashlake.operators.joins import lookup, union_all
 from crashlake.sources.scratch import materialize
 
-# The fit holds one number per combination of levels, so three marginals make about a million at most.
-MAX_LEVELS = 100
 TOPICS = 8
 _CONTENT_WORD_BYTES = 8
-_SWEEPS, _TOLERANCE, _MAX_FACTOR = 500, 1e-9, 1e12
+_ROUNDING = 1e-9
+_LEVEL_KEY = ["marginal", "level"]
 
 
 @dataclass(frozen=True)
@@ -36,16 +36,17 @@ class Marginal:
     """The wanted token shares by one column, in which null counts as the empty string.
 
     ``shares`` fixes those of some levels. The others divide the rest in proportion to their tokens raised to
-    ``exponent``: 1 keeps their proportions, 0 makes them equal. Beyond the ``max_levels`` largest, they count as one.
+    ``exponent``: 1 keeps their proportions, 0 makes them equal. The factors of up to ``max_levels`` levels are written
+    into the plan and more are joined, with the same result.
     """
 
     column: str
     shares: Mapping[str, float] = field(default_factory=dict)
     exponent: float = 1.0
-    max_levels: int = MAX_LEVELS
+    max_levels: int = 100
 
     def __post_init__(self) -> None:
-        if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + _TOLERANCE:
+        if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + _ROUNDING:
             raise ValueError(f"the shares of {self.column} must not be negative or add up to more than 1")
 
     @property
@@ -53,24 +54,41 @@ class Marginal:
         """Each row's level."""
         return F.coalesce(F.col(self.column).cast("string"), F.lit(""))
 
-    def levels(self, profiles: DataFrame) -> list[str]:
-        """The levels that get a factor of their own."""
-        totals = profiles.groupBy(self.level.alias("level")).agg(F.sum("n_tokens").alias("tokens"))
-        largest = totals.orderBy(F.desc("tokens"), "level").take(self.max_levels)
-        return sorted({*self.shares, *(row.level for row in largest)})
-
-    def targets(self, levels: Sequence[str], available: np.ndarray, budget: float) -> np.ndarray:
-        """Tokens wanted of the pooled rest and of each level. What one cannot supply, the others make up."""
-        fixed = np.array([np.nan, *(self.shares.get(level, np.nan) for level in levels)])
-        free = np.where(np.isnan(fixed) & (available > 0), available**self.exponent, 0)
-        weights = np.nan_to_num(fixed) + free / (free.sum() or 1) * max(1 - np.nansum(fixed), 0)
-        used_up = np.zeros(len(weights), bool)
+    def targets(self, totals: DataFrame, fraction: float) -> DataFrame:
+        """``level, target`` for ``totals`` (``level, tokens``). What one level cannot supply, the others make up."""
+        tokens, fixed = F.col("tokens"), _value_of(F.col("level"), self.shares)
+        supply = totals.agg(F.sum(tokens)).first()[0] or 1
+        free = F.when(fixed.isNull() & (tokens > 0), (tokens / supply) ** self.exponent).otherwise(0.0)
+        rest = max(1 - sum(self.shares.values()), 0) / (totals.agg(_exact_sum(free)).first()[0] or 1)
+        weight, scale = F.coalesce(fixed, free * rest), 0.0
         while True:
-            scale = (budget - available[used_up].sum()) / (weights[~used_up].sum() or 1)
-            wanted = np.where(used_up, available, weights * scale)
-            if (wanted <= available).all():
-                return wanted
-            used_up |= wanted > available
+            used_up = weight * scale > tokens
+            taken, left = totals.agg(F.sum(F.when(used_up, tokens)), _exact_sum(F.when(~used_up, weight))).first()
+            raised = (fraction * supply - (taken or 0)) / left if left else scale
+            if raised <= scale:
+                return totals.select("level", F.least(weight * scale, tokens).alias("target"))
+            scale = raised
+
+    def with_factor(self, rows: DataFrame, factors: DataFrame) -> DataFrame:
+        """Multiply the ``probability`` of every row by the factor of its level."""
+        if len(few := factors.select("level", "factor").take(self.max_levels + 1)) <= self.max_levels:
+            rows = rows.withColumn("_factor", _value_of(self.level, dict(few)))
+        else:
+            table = factors.select(F.col("level").alias("_level"), F.col("factor").alias("_factor"))
+            rows = lookup(rows.withColumn("_level", self.level), table, ["_level"])
+        scaled = F.col("probability") * F.coalesce("_factor", F.lit(0.0))
+        return rows.withColumn("probability", scaled).drop("_level", "_factor")
+
+
+def _value_of(level: Column, values: Mapping[str, float]) -> Column:
+    """Null for a level that ``values`` does not name."""
+    place = F.array_position(F.lit(list(values)).cast("array<string>"), level).cast("int")
+    return F.get(F.lit([float(value) for value in values.values()]).cast("array<double>"), place - 1)
+
+
+def _exact_sum(shares: Column) -> Column:
+    """A sum that does not depend on the order of the rows."""
+    return F.sum(shares.cast("decimal(38, 26)")).cast("double")
 
 
 def _topics_and_tokens(texts: pa.Array, topics: int) -> tuple[pa.Array, np.ndarray]:
@@ -99,46 +117,28 @@ def profile_documents(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
     return materialize(profiles, "profiles")
 
 
-def rake(cells: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The factors per marginal and level. Combination ``i`` has ``tokens[i]`` and the levels ``cells[:][i]``."""
-    factors = [np.ones(len(wanted)) for wanted in targets]
-    for _ in range(_SWEEPS):
-        gap = 0.0
-        for levels, factor, wanted in zip(cells, factors, targets, strict=True):
-            rates = np.minimum(math.prod(each[own] for each, own in zip(factors, cells, strict=True)), 1)
-            reached = np.bincount(levels, tokens * rates, len(wanted))
-            gap = max(gap, np.abs(reached - wanted).max())
-            step = np.divide(wanted, reached, out=np.zeros_like(wanted), where=reached > 0)
-            np.minimum(factor * step, _MAX_FACTOR, out=factor)
-        if gap <= _TOLERANCE * tokens.sum():
-            break
-    return factors
-
-
 class Mixture:
     """Probabilities that draw ``fraction`` of the tokens of ``profiles`` in the shares of all ``marginals``.
 
     ``profiles`` has ``doc_id``, ``n_tokens`` (null is 0) and the marginals' columns. Where the targets contradict
-    each other, the last marginal is met best and ``report`` shows the gaps.
+    each other, the last marginal is met best and ``report`` shows the gaps. Every level has a target and a factor of
+    its own, however many there are. ``memory_bytes`` decides where they are fitted, not what they are.
     """
 
-    def __init__(self, profiles: DataFrame, marginals: Sequence[Marginal], fraction: float):
+    def __init__(
+        self, profiles: DataFrame, marginals: Sequence[Marginal], fraction: float, memory_bytes: int = MEMORY_BYTES
+    ):
         if not 0 <= fraction <= 1:
             raise ValueError("fraction must lie between 0 and 1")
-        self._profiles, self._marginals = profiles, marginals
-        self._levels = [marginal.levels(profiles) for marginal in marginals]
-        self._codes = [
-            F.array_position(F.lit(levels).cast("array<string>"), marginal.level).cast("int")
-            for marginal, levels in zip(marginals, self._levels, strict=True)
-        ]
-        table = profiles.groupBy(*self._codes).agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).toArrow()
-        *cells, tokens = (column.to_numpy() for column in table.columns)
-        self._targets = [
-            marginal.targets(levels, np.bincount(cell, tokens, len(levels) + 1).astype(float), fraction * tokens.sum())
-            for marginal, levels, cell in zip(marginals, self._levels, cells, strict=True)
-        ]
-        order = np.lexsort(cells)
-        self._factors = rake([cell[order] for cell in cells], tokens[order], self._targets)
+        named = {f"level_{number}": marginal for number, marginal in enumerate(marginals)}
+        cells = profiles.groupBy(*(marginal.level.alias(name) for name, marginal in named.items()))
+        cells = materialize(cells.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens")), "mixture-cells")
+        targets = {
+            name: marginal.targets(cells.groupBy(name).sum("tokens").toDF("level", "tokens"), fraction)
+            for name, marginal in named.items()
+        }
+        self._profiles = profiles
+        self._fitted = list(zip(marginals, fit_factors(cells, targets, memory_bytes), strict=True))
 
     def sample(self, seed: int = 42) -> DataFrame:
         """Every profile with its ``probability`` and whether it is ``sampled``.
@@ -158,25 +158,24 @@ class Mixture:
         return self._with_draws(rows, seed).where("sampled").select("row.*")
 
     def _with_draws(self, rows: DataFrame, seed: int) -> DataFrame:
-        factors = (F.get(F.lit(factor.tolist()), code) for factor, code in zip(self._factors, self._codes, strict=True))
+        rows = rows.withColumn("probability", F.lit(1.0))
+        for marginal, factors in self._fitted:
+            rows = marginal.with_factor(rows, factors)
         draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 11) / float(1 << 53)
-        probability = F.least(math.prod(factors), F.lit(1.0))
+        probability = F.least("probability", F.lit(1.0))
         return rows.withColumns({"probability": probability, "sampled": draw < probability})
 
     def report(self, seed: int = 42) -> DataFrame:
-        """Per marginal and level, the tokens wanted, available, expected and sampled. The pooled rest is null."""
-        wanted = [
-            (marginal.column, code, level, float(target))
-            for marginal, levels, targets in zip(self._marginals, self._levels, self._targets, strict=True)
-            for code, (level, target) in enumerate(zip([None, *levels], targets, strict=True))
-        ]
-        schema = "marginal string, code int, level string, target_tokens double"
-        codes = F.map_from_arrays(F.lit([marginal.column for marginal in self._marginals]), F.array(*self._codes))
-        each_marginal = F.explode(codes).alias("marginal", "code")
-        rows = self.sample(seed).select("n_tokens", "probability", "sampled", each_marginal)
-        totals = rows.groupBy("marginal", "code").agg(
+        """Per marginal and level, the tokens wanted, available, expected and sampled."""
+        wanted = union_all(
+            factors.select(F.lit(marginal.column).alias("marginal"), "level", F.col("target").alias("target_tokens"))
+            for marginal, factors in self._fitted
+        )
+        levels = F.map_concat(*(F.create_map(F.lit(marginal.column), marginal.level) for marginal, _ in self._fitted))
+        rows = self.sample(seed).select("n_tokens", "probability", "sampled", F.explode(levels).alias(*_LEVEL_KEY))
+        totals = rows.groupBy(*_LEVEL_KEY).agg(
             F.sum("n_tokens").alias("available_tokens"),
             F.sum(F.col("n_tokens") * F.col("probability")).alias("expected_tokens"),
             F.sum(F.col("n_tokens") * F.col("sampled").cast("int")).alias("sampled_tokens"),
         )
-        return literal_frame(rows.sparkSession, wanted, schema).join(totals, ["marginal", "code"]).drop("code")
+        return wanted.join(totals, _LEVEL_KEY)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlake.llm import queries
-from crashlake.llm.mixing import Marginal, Mixture, profile_documents, rake
+from crashlake.llm.mixing import Marginal, Mixture, profile_documents
+from crashlake.llm.raking import rake
 from tests.llm.support import documents_of, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -50,6 +51,18 @@ def test_others_make_up_for_a_level_that_is_too_small_or_absent(profiles):
     assert sample.selectExpr("sum(n_tokens * probability) / sum(n_tokens)").first()[0] == pytest.approx(0.5)
 
 
+def test_each_of_many_sources_meets_its_own_target_wherever_it_is_fitted(profiles):
+    hosts = profiles.withColumn("source", F.expr("if(doc_id < 20000, 'hot', concat('host', doc_id DIV 70))"))
+    marginals = Marginal("lang", {"en": 0.5}), Marginal("source", exponent=0)
+    in_memory, on_cluster = Mixture(hosts, marginals, 0.05), Mixture(hosts, marginals, 0.05, memory_bytes=0)
+    budget = 0.05 * hosts.agg(F.sum("n_tokens")).first()[0]
+    reached = [row.expected_tokens for row in on_cluster.report().orderBy("marginal").collect()]
+    assert reached == pytest.approx([budget / 2] * 2 + [budget / 574] * 574)
+    here, there = (mixture.sample().toArrow().sort_by("doc_id") for mixture in (in_memory, on_cluster))
+    np.testing.assert_allclose(here["probability"], there["probability"], rtol=1e-9)
+    assert len(here) == 60_000 and here["sampled"].equals(there["sampled"])
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None, "en", "void"), (2, "", None, None), (3, "a b", None, None), (3, "a b", None, None)]
     rows += [(None, "a", "en", "web"), (4, "lengthier " * 300_000, "en", "web")]
