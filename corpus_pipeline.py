@@ -8,6 +8,10 @@ rows. Only the two deduplicating stages shuffle texts.
 
 from __future__ import annotations
 
+import argparse
+import json
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.llm.corpus import distinct_documents, read_corpus, retain
@@ -15,7 +19,9 @@ from crashlake.llm.exact_dedup import exact_copies
 from crashlake.llm.jaccard import JaccardJoin
 from crashlake.llm.language import keep_accepted
 from crashlake.llm.queries import language_identifier, tokenized, training_mixture
-from crashlake.sources.scratch import settle
+from crashlake.session import build_session
+from crashlake.sources import files
+from crashlake.sources.scratch import releasing_shuffles, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +62,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    docs = read_corpus(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under ``out`` and read again from there.
+
+    A finished stage leaves the receipt ``<stage>.json``, which names its folder and counts its rows. A later call
+    with the same ``out`` takes the documents to be unchanged and goes on after the last receipt. What a stopped stage
+    had written is never read. Without ``out`` the results lie in the shared folder until the application exits.
+    """
+    out = out or scratch_folder(spark, "pipeline")
+    docs, origin = read_corpus(spark, sf_dir, "documents"), sf_dir.rstrip("/")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        if not files.exists(spark, f"{out}/{name}.json"):
+            _store(stage(spark, docs, sf_dir), out, name, origin)
+        receipt = json.loads(files.read_text(spark, f"{out}/{name}.json"))
+        if receipt["input"] != origin:
+            raise ValueError(f"{name} in {out} was made from {receipt['input']}, not from {origin}; use a new folder")
+        docs, origin = spark.read.parquet(f"{out}/{receipt['folder']}"), receipt["folder"]
     return docs
+
+
+def _store(result: DataFrame, out: str, name: str, origin: str) -> None:
+    spark, folder = result.sparkSession, f"{name}-{uuid4().hex}"
+    with releasing_shuffles(spark):
+        result.write.parquet(f"{out}/{folder}")
+    receipt = {"input": origin, "folder": folder, "rows": spark.read.parquet(f"{out}/{folder}").count()}
+    files.publish_text(spark, out, f"{name}.json", json.dumps(receipt))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="where the stages are stored; give it again to resume")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.out)

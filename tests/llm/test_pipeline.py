@@ -1,6 +1,10 @@
 """The corpus pipeline."""
 
 import hashlib
+import json
+
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from crashlake.llm.corpus import distinct_documents, read_corpus
@@ -59,3 +63,26 @@ def test_the_run_gives_distinct_texts_that_decode_to_themselves(spark, small_dir
     result = corpus_pipeline.run(spark, small_dir).collect()
     assert len(texts) / 5 < len(result) == len({texts[row.doc_id].lower() for row in result})
     assert all(row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest() for row in result)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stages(*conditions):
+        def keeping(condition):
+            return lambda spark, docs, folder: started.append(condition) or docs.where(condition)
+
+        return list(zip(("first", "second"), map(keeping, conditions), strict=True))
+
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id % 2 = 0", failing))
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id % 2 = 0", "doc_id % 3 = 0"))
+    result = rows_of(corpus_pipeline.run(spark, small_dir, str(tmp_path)))
+
+    assert started == ["doc_id % 2 = 0", failing, "doc_id % 3 = 0"]
+    assert result == rows_of(read_corpus(spark, small_dir, "documents").where("doc_id % 6 = 0"))
+    assert json.loads((tmp_path / "second.json").read_text())["rows"] == len(result) > 0
+    with pytest.raises(ValueError, match="use a new folder"):
+        corpus_pipeline.run(spark, medium_dir, str(tmp_path))
