@@ -188,3 +188,51 @@ class TestService:
             ("2026-05", "1", "Inconnu", 1, 1, 1, 0.75),
             ("2026-06", "1", "Inconnu", 2, 1, 0.5, 0.5),
         ]
+
+
+class TestSevereShares:
+    """Five accidents, of which the first and the last are severe."""
+
+    @pytest.fixture
+    def frame(self, spark):
+        rows = [
+            (2022, "train", "75", True, True, True),
+            (2022, "train", "75", True, False, False),
+            (2022, "train", "01", True, False, False),
+            (2022, "train", "01", False, False, False),
+            (2023, "test", "01", False, False, True),
+        ]
+        schema = "millesime int, split string, departement string, agglomeration boolean, flag_pieton boolean"
+        return literal_frame(spark, rows, f"{schema}, is_grave boolean")
+
+    def test_years_and_zones_cover_all_accidents_and_departments_only_the_city(self, frame):
+        assert rows_of(severity.by_year_and_zone(frame)) == [
+            ("agglomeration", "false", 2, 1, 1 / 2),
+            ("agglomeration", "true", 3, 1, 1 / 3),
+            ("departement", "75", 2, 1, 1 / 2),
+            ("millesime", "2022", 4, 1, 1 / 4),
+            ("millesime", "2023", 1, 1, 1),
+        ]
+
+    def test_a_flag_splits_the_accidents_in_two(self, frame):
+        shares = rows_of(severity.by_flag(frame, ("flag_pieton",)))
+        assert shares == [("flag_pieton", False, 4, 1, 1 / 4), ("flag_pieton", True, 1, 1, 1)]
+
+    def test_weights_balance_the_classes_and_an_absent_class_has_none(self, frame):
+        assert rows_of(severity.by_split(frame)) == [
+            ("test", 1, 1, 1, 1 / 2, None, 0),
+            ("train", 4, 1, 1 / 4, 2, 2 / 3, 3),
+        ]
+
+
+def test_only_minus_one_is_a_feature_that_is_not_given(spark):
+    others = (f"1 AS {name}" for name in accidents.CODED_COLUMNS if name != "meteo")
+    frame = literal_frame(spark, [(-1,), (0,), (1,), (None,)], "meteo int").selectExpr("meteo", *others)
+    assert rows_of(severity.feature_sentinel_rates(frame).where("sentinel_count > 0")) == [("meteo", 4, 1, 1 / 4)]
+
+
+def test_traffic_means_and_medians_skip_missing_readings_and_unlabelled_accidents(spark):
+    rows = [(True, 10, 100, 1), (True, 20, 200, None), (True, 60, 900, 4), (False, 5, None, 7), (None, 1, 1, 1)]
+    schema = "is_grave boolean, dist_m double, {} double, {} double".format(*city.MEASURES)
+    summary = city.traffic_by_severity(literal_frame(spark, rows, schema).selectExpr("2023 AS millesime", "*"))
+    assert rows_of(summary) == [(2023, False, 1, 5, None, None, 7, 7), (2023, True, 3, 30, 400, 200, 2.5, 2.5)]
