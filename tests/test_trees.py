@@ -1,10 +1,12 @@
 """Single regression trees."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from crashlake.operators import trees
 from crashlake.operators.trees import Grower, Shape
 
 
@@ -45,3 +47,42 @@ def test_an_unseen_level_goes_with_the_larger_side(sign):
     levels = np.array([[0.0], [0], [0], [1]])
     tree, _ = Grower(levels, 1).grow(sign * levels[:, 0], np.ones(4), Shape(1, 1, 1), np.random.default_rng(1))
     assert tree.predict(np.array([[0.0], [1], [7]])) == pytest.approx([0, sign, 0])
+
+
+def test_growing_needs_no_array_with_an_entry_per_row_and_slot():
+    generator = np.random.default_rng(1)
+    vectors, target = generator.integers(9, size=(200_000, 23)).astype(float), generator.random(200_000)
+    grower, weights = Grower(vectors, 13), np.ones(len(target))
+    tracemalloc.start()
+    try:
+        grower.grow(target, weights, Shape(4, 5, 23), generator)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < vectors.nbytes
+
+
+@pytest.mark.parametrize("limit", [("_ROWS_AT_ONCE", 50), ("_MAX_TABLE", 0)])
+@pytest.mark.parametrize("shape", [Shape(12, 1, 4), Shape(12, 7, 1, 1.0, (3,))])
+def test_a_tree_depends_neither_on_blocks_nor_on_tables(rows, monkeypatch, limit, shape):
+    vectors, target, weights = rows
+    vectors = np.column_stack([vectors, weights > 1])
+
+    def grown():
+        tree, fitted = Grower(vectors, 1).grow(weights * target, weights, shape, np.random.default_rng(1))
+        return *tree, fitted
+
+    expected = grown()
+    monkeypatch.setattr(trees, *limit)
+    np.testing.assert_equal(grown(), expected)
+
+
+@pytest.mark.parametrize("count", [1, 40, 3000])
+def test_trees_add_up_as_they_predict_one_by_one(rows, monkeypatch, count):
+    monkeypatch.setattr(trees, "_ROWS_AT_ONCE", 700)
+    vectors, target, weights = rows
+    grower, generator = Grower(vectors, 1), np.random.default_rng(1)
+    grown = [grower.grow(weights * target, weights, Shape(depth, 2, 2), generator)[0] for depth in (0, 1, 5, 29)]
+    unseen = (vectors + [2, 0.05, -0.3])[:count]
+    unseen[::9, 2] = np.nan
+    assert np.array_equal(trees.sum_of_trees(grown, unseen), sum(tree.predict(unseen) for tree in grown))
