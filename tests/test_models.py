@@ -42,7 +42,7 @@ from crashlake.sources.literal import literal_frame
 from crashlake.sources.scratch import materialize
 from crashlake.sources.tables import read_table, stream_table
 from crashlake.streaming.scoring import ExplainingStream, ScoringStream
-from tests.support import assert_same_rows, deliver_in_pieces, rows_of
+from tests.support import assert_same_rows, deliver_in_pieces, plan_of, rows_of
 
 SMALL_BOOSTING = Boosting(trees=8, learning_rate=0.5)
 SMALL_FOREST = Forest(trees=5, max_depth=3)
@@ -253,6 +253,12 @@ class TestSearch:
         ]
         assert_same_rows(ensembles.score_recipes(training, recipes, rows).collect(), expected)
 
+    def test_rows_are_copied_to_the_tasks_in_packets(self, many_rows):
+        trials = ensembles.score_recipes(prepare(many_rows, MANY_ROWS), [SMALL_FOREST, SMALL_BOOSTING], many_rows)
+        copying = [line for line in plan_of(trials).splitlines() if "Generate explode" in line]
+        assert copying and not any("vector" in line for line in copying)
+        assert rows_of(trials.groupBy("recipe").count()) == [(0, 30_000), (1, 30_000)]
+
     def test_the_full_search_finds_a_good_draw_for_each_tree_family(self, spark, matrix, medium_dir):
         trials = queries.tune_tree_models(spark, medium_dir).toPandas()
         severe_share = matrix.where("split = 'train'").toPandas().is_grave.mean()
