@@ -259,6 +259,17 @@ class TestSearch:
         assert copying and not any("vector" in line for line in copying)
         assert rows_of(trials.groupBy("recipe").count()) == [(0, 30_000), (1, 30_000)]
 
+    def test_tree_families_share_their_folds_and_keep_their_own_trials(self, many_rows, monkeypatch):
+        folded, encoded = many_rows.where("id < 2000").withColumn("fold", F.expr("int(id % 4)")), []
+        boosted = [SMALL_BOOSTING, replace(SMALL_BOOSTING, trees=2)]
+        alone = search.search(folded, MANY_ROWS, boosted)
+        monkeypatch.setattr(search, "prepare", lambda *given: encoded.append(given) or prepare(*given))
+        found = search.search_families(folded, MANY_ROWS, [SMALL_FOREST, *boosted])
+        assert len(encoded) == len(search.FOLDS)
+        assert [each.best for each in found.values()] == [SMALL_FOREST, alone.best]
+        assert_same_rows(found[Boosting.family].trials.collect(), alone.trials.collect())
+        assert Boosting(446, 14).effort > Forest(285, 22, 7, "all").effort > Boosting(103, 5).effort
+
     def test_the_full_search_finds_a_good_draw_for_each_tree_family(self, spark, matrix, medium_dir):
         trials = queries.tune_tree_models(spark, medium_dir).toPandas()
         severe_share = matrix.where("split = 'train'").toPandas().is_grave.mean()
