@@ -24,11 +24,20 @@ logger = logging.getLogger(__name__)
 # The feed writes an absurdly high speed when a site measured none.
 NO_MEASUREMENT_FROM_KMH = 200
 UNKNOWN_OPERATOR = "Inconnu"
+XML_BYTES_AT_ONCE = 2 << 20
 
 
 def reading_snapshots(spark: SparkSession) -> AbstractContextManager[None]:
-    """For actions and streams that scan snapshots. Spark's usual 4,096 rows at a time would be gigabytes of XML."""
-    return configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": "128"})
+    """For actions and streams that scan snapshots. Spark's usual 4,096 rows at a time would be gigabytes of XML.
+
+    A Python worker holds several copies of the batch that it parses, so batches are cut by bytes. A document that is
+    larger than that still arrives whole.
+    """
+    settings = {
+        "spark.sql.parquet.columnarReaderBatchSize": "128",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(XML_BYTES_AT_ONCE),
+    }
+    return configured(spark, settings)
 
 
 def _measurement_texts(payload: str) -> Column:

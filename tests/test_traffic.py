@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crashlake.functions.geo import lambert93_to_degrees
 from crashlake.functions.sql import decimal
@@ -93,6 +95,28 @@ def test_a_later_element_never_stands_in_for_the_first(spark):
     assert rows_of(measured) == [(0, 1, None, datetime(2026, 5, 31, 22, 30), 1.5, None), (0, 2, None, None, None, None)]
 
 
+class TestFeedMemory:
+    DOCUMENT = f"<a>{'x' * 500_000}</a>"
+
+    @pytest.fixture(autouse=True)
+    def batch_bytes_as_site(self, monkeypatch):
+        @F.arrow_udf("long")
+        def batch_bytes(documents: pa.Array) -> pa.Array:
+            return pa.repeat(documents.nbytes, len(documents))
+
+        def texts(payload):
+            others = (F.lit("").alias(name) for name in ("time", "flow", "speed"))
+            return F.array(F.struct(batch_bytes(payload).cast("string").alias("site"), *others))
+
+        monkeypatch.setattr(feed, "_measurement_texts", texts)
+
+    def test_a_table_is_parsed_a_few_megabytes_at_a_time(self, spark, tmp_path):
+        snapshots = spark.range(0, 40, 1, 1).select(F.col("id").alias("snapshot_id"))
+        snapshots.withColumn("payload", F.lit(self.DOCUMENT)).write.parquet(f"{tmp_path}/site_snapshots.parquet")
+        sizes = [int(row.site_id) for row in queries.snapshot_measurements(spark, str(tmp_path)).collect()]
+        assert len(sizes) == 40 and max(sizes) < 4_000_000
+
+
 class TestFeedAgainstAnotherParser:
     @pytest.fixture
     def expected(self, hostile_dir):
