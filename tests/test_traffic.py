@@ -105,8 +105,9 @@ class TestFeedMemory:
             return pa.repeat(documents.nbytes, len(documents))
 
         def texts(payload):
-            others = (F.lit("").alias(name) for name in ("time", "flow", "speed"))
-            return F.array(F.struct(batch_bytes(payload).cast("string").alias("site"), *others))
+            size, others = batch_bytes(payload), (F.lit("").alias(name) for name in ("time", "speed"))
+            flow_if_small = F.when(size < 4_000_000, "1").alias("flow")
+            return F.array(F.struct(size.cast("string").alias("site"), flow_if_small, *others))
 
         monkeypatch.setattr(feed, "_measurement_texts", texts)
 
@@ -116,6 +117,13 @@ class TestFeedMemory:
         sizes = [int(row.site_id) for row in queries.snapshot_measurements(spark, str(tmp_path)).collect()]
         assert len(sizes) == 40 and max(sizes) < 4_000_000
 
+    def test_coverage_parses_a_folder_a_few_megabytes_at_a_time(self, spark, tmp_path):
+        for number in range(40):
+            (tmp_path / f"{number}.xml").write_text(self.DOCUMENT)
+        snapshots = traffic_files.read_site_snapshots(spark, str(tmp_path)).coalesce(1)
+        lines = raw_table(spark, "site_lines", [{"raw_line": site_line("z", "header")}])
+        assert rows_of(feed.site_coverage(snapshots, lines).by_operator, "measurements", "flow_share") == [(40, 1.0)]
+
 
 class TestFeedAgainstAnotherParser:
     @pytest.fixture
