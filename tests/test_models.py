@@ -396,6 +396,11 @@ class TestExperiments:
         sizes = matrix.where("split = 'test'").agg(*counts).first()
         assert rows_of(grid, "test_rows", "test_severe", "city_severe") == [tuple(sizes)] * 4
 
+    def test_the_grid_stores_no_features_with_its_scores_but_the_place(self, spark, matrix):
+        stored = spark.read.parquet(*experiments.feature_threshold_grid(matrix, SMALL_BOOSTING).inputFiles())
+        assert set(stored.columns) & set(ENRICHED.columns) == {"departement", "agglomeration"}
+        assert stored.count() == 2 * matrix.where("split IN ('valid', 'test')").count()
+
     def test_raw_models_keep_every_row(self, spark, medium_dir):
         dataset = with_sparse_traffic(raw_baseline_dataset(spark, medium_dir), city_matches(spark, medium_dir))
         raw = materialize(experiments.raw_matrix(dataset), "raw")
