@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 from datetime import datetime
 from itertools import combinations
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -348,6 +349,22 @@ class TestOversight:
             assert (year.n, year.tp, year.fp) == (len(rows), flagged.sum(), (~flagged).sum())
             assert year.avg_precision == pytest.approx(precision)
 
+    def test_the_backtest_loads_its_star_while_the_model_is_fitted(self, spark, small_dir, monkeypatch):
+        both_begun = Barrier(2, timeout=30)
+
+        def together(action):
+            def run(*given, **named):
+                both_begun.wait()
+                return action(*given, **named)
+
+            return run
+
+        monkeypatch.setattr(queries, "DEPLOYED", SMALL_BOOSTING)
+        monkeypatch.setattr(queries, "train", together(train))
+        monkeypatch.setattr(queries.Star, "replace_years", together(queries.Star.replace_years))
+        sizes = accident_frame(spark, small_dir).where("millesime >= 2022").groupBy("millesime").count()
+        assert rows_of(queries.staged_model_backtest(spark, small_dir), "millesime", "n") == rows_of(sizes)
+
     def test_drift_is_reported_by_falling_index(self, matrix, staged):
         report = oversight.drift_report(matrix, staged).toPandas()
         assert len(report) == 23 and report.psi.is_monotonic_decreasing
