@@ -40,7 +40,8 @@ class LatestMeasurements:
         """Upsert one micro-batch. A stale measurement never replaces a newer one."""
         arrived = feed.measurements(snapshots).dropna(subset=["site_id", "measured_at"])
         arrived = arrived.withColumn("avg_speed_kmh", F.when(feed.has_plausible_speed(), F.col("avg_speed_kmh")))
-        known = self.table.read().select(*arrived.columns).unionByName(arrived)
+        # A union runs in the session of its left side, and only the stream's session keeps the XML batches small.
+        known = arrived.unionByName(self.table.read().select(*arrived.columns))
         newest = first_per_key(known, ["site_id"], [F.desc("measured_at"), F.desc("snapshot_id"), F.desc("seq")])
         self.table.replace(newest.join(self.sites, "site_id", "left"), notes={"batch_id": batch_id})
 

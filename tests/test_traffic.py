@@ -15,9 +15,11 @@ from crashlake.functions.geo import lambert93_to_degrees
 from crashlake.functions.sql import decimal
 from crashlake.plans.traffic import city, feed, queries, roads, sensors, sql
 from crashlake.plans.traffic.located import first_lines
+from crashlake.plans.traffic.sites import site_reference
 from crashlake.sources import traffic_files
 from crashlake.sources.delimited import read_lines
-from crashlake.sources.tables import read_table
+from crashlake.sources.tables import read_table, stream_table
+from crashlake.streaming.traffic import LatestMeasurements
 from tests.support import assert_same_rows, haversine_m, plan_of, raw_table, rows_of, run_sql
 
 
@@ -124,6 +126,18 @@ class TestFeedMemory:
         lines = raw_table(spark, "site_lines", [{"raw_line": site_line("z", "header")}])
         assert rows_of(feed.site_coverage(snapshots, lines).by_operator, "measurements", "flow_share") == [(40, 1.0)]
 
+    def test_a_new_and_a_resumed_stream_parse_a_few_megabytes_at_a_time(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(feed, "parse_iso_utc", lambda _: F.expr("timestamp_ntz '2026-06-01'"))
+        sites = site_reference(raw_table(spark, "site_lines", [{"raw_line": site_line("z", "header")}]))
+        for delivered in (40, 80):
+            snapshots = spark.range(delivered - 40, delivered, 1, 1).select(F.col("id").alias("snapshot_id"))
+            snapshots = snapshots.withColumn("payload", F.lit(self.DOCUMENT))
+            snapshots.write.mode("append").parquet(f"{tmp_path}/site_snapshots.parquet")
+            latest = LatestMeasurements(spark, str(tmp_path / "feed"), sites)
+            latest.start(stream_table(spark, str(tmp_path), "site_snapshots")).awaitTermination()
+            sizes, newest = zip(*rows_of(latest.read(), "site_id", "snapshot_id"), strict=True)
+            assert max(newest) == delivered - 1 and max(map(int, sizes)) < 4_000_000
+
 
 class TestFeedAgainstAnotherParser:
     @pytest.fixture
